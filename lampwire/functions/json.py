@@ -28,10 +28,42 @@ JSON_MAP = "map<string,string>"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+# A UTF-16 surrogate pair written as two \\u escapes, not preceded by an odd
+# number of backslashes (which would make the first backslash a literal one).
+_SURROGATE_PAIR = (r"(?<=(?<!\\)(?:\\\\){0,16})"
+                   r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}")
+_NESTED = "^(OBJECT|ARRAY)"
+
+
 def _strict_map(value: Column) -> Column:
     return F.from_json(value, JSON_MAP, STRICT)
 
 
+def _combine_surrogates(text: Column) -> Column:
+    """Replace escaped surrogate pairs by the characters they encode.
+
+    Spark writes nested JSON text through a generator that escapes characters
+    outside the Basic Multilingual Plane (emoji and the like) as two ``\\u``
+    escapes; decoding them keeps nested values byte-for-byte as written.
+    """
+    parts = F.split(text, _SURROGATE_PAIR, -1)
+    escapes = F.regexp_extract_all(text, F.lit(_SURROGATE_PAIR), 0)
+    chars = F.transform(escapes, lambda e: F.from_json(
+        F.concat(F.lit('["'), e, F.lit('"]')), "array<string>")[0])
+    return F.array_join(F.zip_with(parts, chars, lambda p, c: F.concat(p, F.coalesce(c, F.lit("")))), "")
+
+
+def _as_written(text: Column, kind: Column) -> Column:
+    """Nested object/array text with supplementary characters unescaped; other values unchanged."""
+    return F.when(text.rlike(r"\\u[dD][89abAB]") & F.schema_of_variant(kind).rlike(_NESTED),
+                  _combine_surrogates(text)).otherwise(text)
+
+
+def _field_map(value: Column) -> Column:
+    kinds = F.from_json(value, "map<string,variant>", STRICT)
+    return F.transform_values(_strict_map(value), lambda k, v: _as_written(v, kinds[k]))
+
+
 def is_json_object(value: Column, allow_duplicate_keys: bool = False) -> Column:
     """True when ``value`` is exactly one strict JSON object; false otherwise (also for null)."""
     wrapped_one = F.json_array_length(F.concat(F.lit("["), value, F.lit("]")))
@@ -49,7 +81,7 @@ def json_fields(value: Column) -> Column:
 
     Null unless the payload is exactly one strict JSON object without repeated keys.
     """
-    return F.when(is_json_object(value), _strict_map(value))
+    return F.when(is_json_object(value), _field_map(value))
 
 
 def object_struct(value: Column, names, allow_duplicate_keys: bool = True) -> Column:
@@ -59,7 +91,11 @@ def object_struct(value: Column, names, allow_duplicate_keys: bool = True) -> Co
     exactly (case-sensitive); values are text as in ``json_fields``.
     """
     schema = "struct<" + ",".join(f"`{n}`:string" for n in names) + ">"
-    return F.when(is_json_object(value, allow_duplicate_keys), F.from_json(value, schema, STRICT))
+    kinds_schema = "struct<" + ",".join(f"`{n}`:variant" for n in names) + ">"
+    parsed = F.from_json(value, schema, STRICT)
+    kinds = F.from_json(value, kinds_schema, STRICT)
+    fixed = F.struct(*[_as_written(parsed[n], kinds[n]).alias(n) for n in names])
+    return F.when(is_json_object(value, allow_duplicate_keys), fixed)
 
 
 def object_has_key(value: Column, name: str) -> Column:

@@ -1,210 +1,166 @@
-"""Skew-safe ordered scans: running counts, last-seen values and running maxima per key.
+"""Skew-safe ordered scans: positions, last-seen values and running maxima per key.
 
 A window ``partitionBy(key).orderBy(...)`` puts every row of a key into one
-task.  On the bus one device or one topic partition can hold a third of all
-rows, so per-key sequences are computed as a parallel prefix scan instead:
-
-1. range-partition the rows on ``(key, order)``: the sampled range bounds cut
-   a hot key's sequence into consecutive chunks, one per task, of even size;
-2. scan each chunk locally in order (``mapInPandas`` over the sorted chunk,
-   vectorised per Arrow batch, state carried across batches);
-3. summarise each (chunk, key) with a partial aggregate (a handful of values),
-   and compute with a small window what every key carried into each chunk;
-4. only the first key of a chunk can carry anything in, so the carry table
-   has at most one row per chunk -- a proven bound -- and is broadcast back.
-
-The range exchange is an explicit-count repartition, which adaptive execution
-neither coalesces nor splits, so partition ids are stable chunk ids; its
-bounds are fixed once per shuffle dependency (also across task retries), and
-both consumers of the chunk scan read that one reused exchange.
+task.  On the bus one device or one broker partition can hold a third of all
+rows, so per-key sequences are computed as a two-level prefix scan:
+
+1. count rows per key (a partial aggregate); keys with more than
+   ``rows_per_piece`` rows are hot;
+2. for hot keys only, approximate quantiles of the first order column cut the
+   key's sequence into contiguous pieces of roughly ``rows_per_piece`` rows
+   (the split table has one row per hot key -- at most N / rows_per_piece --
+   and is broadcast after a size check);
+3. windows run per (key, piece), so no task holds more than about one piece;
+4. each hot piece is summarised (count, last non-null value, maximum), a
+   small window over those summaries gives what earlier pieces carry into
+   each piece, and the carries join back on (key, piece).
+
+Pieces are defined by the data, not by partition ids or sampling, so every
+consumer of the plan and every task retry sees the same pieces.  Only
+built-in window and aggregate functions are used.
 """
 
 from __future__ import annotations
 
-import sys
+import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CHUNK = "_chunk"
-
-# The chunk scan runs in Python workers; ship this module's code with the task
-# so executors need only pandas and numpy, not an installed copy of lampwire.
-try:
-    from pyspark import cloudpickle as _cloudpickle
-    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
-except (ImportError, AttributeError, ValueError):
-    pass
-
-
-def _equal_prev(values: np.ndarray) -> np.ndarray:
-    """For positions 1..n-1: value equals the previous one (nulls equal nulls)."""
-    a, b = values[1:], values[:-1]
-    na_a, na_b = pd.isna(a), pd.isna(b)
-    with np.errstate(invalid="ignore"):
-        eq = np.asarray(a == b, dtype=bool)
-    return (eq & ~na_a & ~na_b) | (na_a & na_b)
-
-
-def _same_key(key_a, key_b) -> bool:
-    if key_a is None or key_b is None:
-        return False
-    for x, y in zip(key_a, key_b):
-        if pd.isna(x) and pd.isna(y):
-            continue
-        if pd.isna(x) or pd.isna(y) or x != y:
-            return False
-    return True
-
-
-def _local_scan_fn(keys, last_specs, max_specs, seq_col):
-    from pyspark import TaskContext
-
-    def run(batches):
-        chunk = TaskContext.get().partitionId()
-        prev_key = None
-        carry_n = 0
-        carry_last = {out: None for out in last_specs}
-        carry_max = {out: None for out in max_specs}
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            pdf = pdf.reset_index(drop=True)
-            change = np.ones(n, dtype=bool)
-            if n > 1:
-                same = np.ones(n - 1, dtype=bool)
-                for k in keys:
-                    same &= _equal_prev(pdf[k].to_numpy(dtype=object))
-                change[1:] = ~same
-            first_key = tuple(pdf.loc[0, k] for k in keys)
-            continuing = _same_key(prev_key, first_key)
-            change[0] = True
-            seg = np.cumsum(change) - 1
-            cont = (seg == 0) if continuing else np.zeros(n, dtype=bool)
-            grouped_pos = pd.Series(np.arange(n)).groupby(seg)
-            lseq = grouped_pos.cumcount().to_numpy() + 1
-            if continuing:
-                lseq = lseq + np.where(cont, carry_n, 0)
-            out = {CHUNK: np.full(n, chunk, dtype=np.int32), "_lseq": lseq.astype(np.int64)}
-            for out_col, src in last_specs.items():
-                s = pdf[src]
-                before = s.groupby(seg).shift(1).groupby(seg).ffill()
-                if continuing and carry_last[out_col] is not None:
-                    before = before.where(~(cont & before.isna()), carry_last[out_col])
-                out[out_col] = before
-            for out_col, src in max_specs.items():
-                s = pdf[src]
-                before = s.groupby(seg).cummax().groupby(seg).shift(1)
-                if continuing and carry_max[out_col] is not None:
-                    cm = carry_max[out_col]
-                    mask = cont & (before.isna() | (before < cm))
-                    before = before.where(~mask, cm)
-                out[out_col] = before
-            # carry the last segment's state into the next batch
-            last_seg = seg == seg[-1]
-            seg_cont = continuing and seg[-1] == 0
-            prev_key = tuple(pdf.loc[n - 1, k] for k in keys)
-            carry_n = int(lseq[-1])
-            for out_col, src in last_specs.items():
-                vals = pdf[src][last_seg].dropna()
-                if len(vals):
-                    carry_last[out_col] = vals.iloc[-1]
-                elif not seg_cont:
-                    carry_last[out_col] = None
-            for out_col, src in max_specs.items():
-                vals = pdf[src][last_seg].dropna()
-                m = vals.max() if len(vals) else None
-                if seg_cont and carry_max[out_col] is not None:
-                    m = carry_max[out_col] if m is None else max(m, carry_max[out_col])
-                carry_max[out_col] = m
-            result = pdf.copy()
-            for c, v in out.items():
-                result[c] = v
-            yield result
-
-    return run
+from lampwire.operators.joins import broadcast_if_small
+
+PIECE = "_piece"
+ROWS_PER_PIECE_CONF = "lampwire.scan.rowsPerPiece"
+DEFAULT_ROWS_PER_PIECE = 2_000_000
+MAX_PIECES = 20_000
+
+
+def _sortable_number(df: DataFrame, name: str) -> Column:
+    """A numeric column ordered like ``name`` (timestamps as epoch microseconds)."""
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")),
+                                F.col(name).cast("timestamp_ntz"))
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(F.col(name)).cast("long")
+    if isinstance(dtype, T.NumericType):
+        return F.col(name)
+    return None
+
+
+def _null_safe_on(left_keys: list[str], right_prefix: str) -> Column:
+    cond = None
+    for k in left_keys:
+        c = F.col(k).eqNullSafe(F.col(f"{right_prefix}{k}"))
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def _with_pieces(df: DataFrame, keys: list[str], order: list[str],
+                 rows_per_piece: int) -> tuple[DataFrame, bool]:
+    """Add ``_piece`` (0 for ordinary keys, contiguous ranges of the first order
+    column for hot keys) and ``_hot``; also tell whether any key is hot."""
+    num = _sortable_number(df, order[0])
+    counts = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
+              .where(F.col("_cnt") > rows_per_piece))
+    largest = counts.agg(F.max("_cnt")).first()[0]
+    if largest is None or num is None:
+        return df.withColumn(PIECE, F.lit(0)).withColumn("_hot", F.lit(False)), False
+    pieces = min(MAX_PIECES, math.ceil(largest / rows_per_piece))
+    fractions = [i / pieces for i in range(1, pieces)]
+    accuracy = max(10_000, 20 * pieces)
+    hot = broadcast_if_small(counts.select(*[F.col(k).alias(f"_h_{k}") for k in keys]))
+    hot_rows = df.join(hot, _null_safe_on(keys, "_h_"), "left_semi")
+    splits = (hot_rows.groupBy(*keys)
+              .agg(F.percentile_approx(num, fractions, accuracy).alias("_splits"))
+              .select(*[F.col(k).alias(f"_s_{k}") for k in keys], "_splits"))
+    joined = df.join(broadcast_if_small(splits), _null_safe_on(keys, "_s_"), "left")
+    piece = F.coalesce(F.size(F.filter(F.col("_splits"), lambda s: s <= num)), F.lit(0))
+    return (joined.withColumn(PIECE, piece).withColumn("_hot", F.col("_splits").isNotNull())
+            .drop("_splits", *[f"_s_{k}" for k in keys])), True
 
 
 def running_scan(df: DataFrame, keys: list[str], order: list[str],
                  last_before: dict[str, str] | None = None,
                  max_before: dict[str, str] | None = None,
                  seq_col: str | None = None,
-                 chunks: int | None = None) -> DataFrame:
-    """Add per-key running columns in ``order`` (ascending, assumed unique within a key).
+                 rows_per_piece: int | None = None) -> DataFrame:
+    """Add per-key running columns in ``order`` (ascending, unique within a key).
 
     * ``seq_col``: 1-based position of the row within its key;
     * ``last_before[out] = src``: the last non-null ``src`` of strictly earlier rows;
     * ``max_before[out] = src``: the largest ``src`` of strictly earlier rows.
 
-    Null keys form a key of their own.  Output rows come back in no promised order.
+    Null keys form a key of their own.  ``rows_per_piece`` (default from the
+    ``lampwire.scan.rowsPerPiece`` setting) bounds the rows one window task
+    handles for a single key.
     """
     last_before = dict(last_before or {})
     max_before = dict(max_before or {})
     spark = df.sparkSession
-    n_chunks = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_chunks, *keys, *order).sortWithinPartitions(*keys, *order)
-
-    fields = list(df.schema.fields)
-    src_type = {f.name: f.dataType for f in fields}
-    out_fields = fields + [T.StructField(CHUNK, T.IntegerType()), T.StructField("_lseq", T.LongType())]
-    out_fields += [T.StructField(o, src_type[s]) for o, s in last_before.items()]
-    out_fields += [T.StructField(o, src_type[s]) for o, s in max_before.items()]
-    local = ranged.mapInPandas(_local_scan_fn(keys, last_before, max_before, seq_col),
-                               T.StructType(out_fields))
-
-    # (chunk, key) summaries from the same scan output: both consumers read one
-    # (reused) range exchange, so they see identical chunks
+    if rows_per_piece is None:
+        rows_per_piece = int(spark.conf.get(ROWS_PER_PIECE_CONF, str(DEFAULT_ROWS_PER_PIECE)))
+    base_cols = df.columns
+    rows, any_hot = _with_pieces(df, keys, order, rows_per_piece)
+
+    w = Window.partitionBy(*keys, PIECE).orderBy(*order)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    local_cols = [F.col(c) for c in base_cols] + [F.col(PIECE)]
+    local_cols.append(F.row_number().over(w).alias("_lseq"))
+    for out_col, src in last_before.items():
+        local_cols.append(F.last(src, ignorenulls=True).over(before).alias(out_col))
+    for out_col, src in max_before.items():
+        local_cols.append(F.max(src).over(before).alias(out_col))
+    local = rows.select(*local_cols)
+    if not any_hot:
+        return local.select(*[F.col(c) for c in base_cols],
+                            *([F.col("_lseq").alias(seq_col)] if seq_col else []),
+                            *[F.col(o) for o in last_before], *[F.col(o) for o in max_before])
+
     order_struct = F.struct(*[F.col(c) for c in order])
     aggs = [F.count(F.lit(1)).alias("_n")]
     for out_col, src in last_before.items():
-        aggs.append(F.max_by(F.col(src), F.when(F.col(src).isNotNull(), order_struct)).alias(f"_s_{out_col}"))
+        aggs.append(F.max_by(F.col(src), F.when(F.col(src).isNotNull(), order_struct)).alias(f"_v_{out_col}"))
     for out_col, src in max_before.items():
-        aggs.append(F.max(F.col(src)).alias(f"_s_{out_col}"))
-    summary = local.groupBy(CHUNK, *keys).agg(*aggs)
-    w = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry_cols = [F.sum("_n").over(w).alias("_carry_n")]
+        aggs.append(F.max(F.col(src)).alias(f"_v_{out_col}"))
+    summary = rows.where(F.col("_hot")).groupBy(*keys, PIECE).agg(*aggs)
+    pw = Window.partitionBy(*keys).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    carry_cols = [F.sum("_n").over(pw).alias("_carry_n")]
     for out_col in last_before:
-        carry_cols.append(F.last(f"_s_{out_col}", ignorenulls=True).over(w).alias(f"_c_{out_col}"))
+        carry_cols.append(F.last(f"_v_{out_col}", ignorenulls=True).over(pw).alias(f"_c_{out_col}"))
     for out_col in max_before:
-        carry_cols.append(F.max(f"_s_{out_col}").over(w).alias(f"_c_{out_col}"))
-    # only a chunk's first key can have rows in earlier chunks: at most one row per chunk
-    carry = (summary.select(CHUNK, *keys, *carry_cols)
-             .where(F.col("_carry_n").isNotNull())
-             .select(*[F.col(c).alias(f"_k_{c}") for c in [CHUNK, *keys]],
-                     *[c for c in ["_carry_n", *[f"_c_{o}" for o in last_before],
-                                   *[f"_c_{o}" for o in max_before]]]))
-    cond = F.col(CHUNK) == F.col(f"_k_{CHUNK}")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-    joined = local.join(F.broadcast(carry), cond, "left")
-    result_cols = [F.col(f.name) for f in fields]
+        carry_cols.append(F.max(f"_v_{out_col}").over(pw).alias(f"_c_{out_col}"))
+    carry = (summary.select(*keys, PIECE, *carry_cols).where(F.col(PIECE) > 0)
+             .select(*[F.col(c).alias(f"_k_{c}") for c in [*keys, PIECE]],
+                     "_carry_n", *[f"_c_{o}" for o in last_before], *[f"_c_{o}" for o in max_before]))
+    cond = _null_safe_on([*keys, PIECE], "_k_")
+    joined = local.join(broadcast_if_small(carry), cond, "left")
+
+    result = [F.col(c) for c in base_cols]
     if seq_col:
-        result_cols.append((F.col("_lseq") + F.coalesce(F.col("_carry_n"), F.lit(0))).alias(seq_col))
+        result.append((F.col("_lseq") + F.coalesce(F.col("_carry_n"), F.lit(0))).alias(seq_col))
     for out_col in last_before:
-        result_cols.append(F.coalesce(F.col(out_col), F.col(f"_c_{out_col}")).alias(out_col))
+        result.append(F.coalesce(F.col(out_col), F.col(f"_c_{out_col}")).alias(out_col))
     for out_col in max_before:
-        result_cols.append(F.greatest(F.col(out_col), F.col(f"_c_{out_col}")).alias(out_col))
-    return joined.select(*result_cols)
+        result.append(F.greatest(F.col(out_col), F.col(f"_c_{out_col}")).alias(out_col))
+    return joined.select(*result)
 
 
 def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
-                      percentiles: dict[str, float], tie_col: str | None = None) -> DataFrame:
+                      percentiles: dict[str, float], rows_per_piece: int | None = None) -> DataFrame:
     """Exact percentiles with linear interpolation between closest ranks, per group.
 
     Position ``p * (count - 1)`` in ascending order, interpolated between the
-    neighbouring ranks.  Ranks come from ``running_scan``, so no group is ever
-    gathered into a single task; only the two rows around each target rank are
-    kept before the final aggregate.  Null values are ignored.
+    neighbouring ranks.  Ranks come from ``running_scan``, so no group is
+    gathered into a single task; only the rows at the target ranks survive
+    to the final aggregate.  Null values are ignored.
     """
-    vals = df.where(F.col(value_col).isNotNull())
-    order = [value_col] + ([tie_col] if tie_col else [])
-    ranked = running_scan(vals.select(*group_cols, *order), group_cols, order, seq_col="_rank")
+    vals = df.where(F.col(value_col).isNotNull()).select(*group_cols, value_col)
+    ranked = running_scan(vals, group_cols, [value_col], seq_col="_rank", rows_per_piece=rows_per_piece)
     counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
-    with_n = _join_counts(ranked, counts, group_cols)
+    renamed = counts.select(*[F.col(g).alias(f"_g_{g}") for g in group_cols], "_cnt")
+    with_n = ranked.join(broadcast_if_small(renamed), _null_safe_on(group_cols, "_g_"), "inner").drop(*[f"_g_{g}" for g in group_cols])
 
     def position(p):
         return F.lit(float(p)) * (F.col("_cnt") - 1)
@@ -230,12 +186,3 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
         lo, hi = F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
         cols.append((lo + (hi - lo) * frac).alias(name))
     return out.select(*cols)
-
-
-def _join_counts(ranked: DataFrame, counts: DataFrame, group_cols: list[str]) -> DataFrame:
-    renamed = counts.select(*[F.col(g).alias(f"_g_{g}") for g in group_cols], "_cnt")
-    cond = None
-    for g in group_cols:
-        c = F.col(g).eqNullSafe(F.col(f"_g_{g}"))
-        cond = c if cond is None else cond & c
-    return ranked.join(renamed, cond, "inner").drop(*[f"_g_{g}" for g in group_cols])

@@ -139,7 +139,7 @@ def notification_feed(spark: SparkSession, folder: str,
     """The web page's notifications: each record's ``body`` as the message shown."""
     from lampwire.operators import notifications
     recs = rec.distinct_records(sources.scan_topic(sources.bus_records(spark, folder), topic))
-    return notifications.notification_messages(recs)
+    return notifications.notification_feed(recs)
 
 
 def export_lines(spark: SparkSession, folder: str, topic: str = schemas.LINES_TOPIC) -> DataFrame:
