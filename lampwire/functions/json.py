@@ -6,8 +6,8 @@ after the first value.  A payload counts as a JSON object here only when it is
 exactly one strict JSON object with no repeated key:
 
 * ``from_json`` with single quotes and NaN switched off rejects non-standard
-  tokens, and ``try_parse_json`` additionally rejects repeated keys (skipped
-  where a job lets the last of repeated keys win);
+  tokens, and distinct ``json_object_keys`` reject repeated top-level keys
+  (skipped where a job lets the last of repeated keys win);
 * wrapping the text as ``[v]`` and ``[v,0]`` and asking ``json_array_length``
   for 1 and 2 elements proves nothing follows the first value (a stray ``]``
   ends the wrapped array early, a stray ``,`` adds elements, anything else is
@@ -54,9 +54,13 @@ def _combine_surrogates(text: Column) -> Column:
 
 
 def _as_written(text: Column, kind: Column) -> Column:
-    """Nested object/array text with supplementary characters unescaped; other values unchanged."""
-    return F.when(text.rlike(r"\\u[dD][89abAB]") & F.schema_of_variant(kind).rlike(_NESTED),
-                  _combine_surrogates(text)).otherwise(text)
+    """Nested object/array text with supplementary characters unescaped; other values unchanged.
+
+    The value's kind is only looked up for the rare texts holding such an escape.
+    """
+    nested = F.coalesce(F.schema_of_variant(kind).rlike(_NESTED), F.lit(False))
+    return F.when(text.rlike(r"\\u[dD][89abAB]"),
+                  F.when(nested, _combine_surrogates(text)).otherwise(text)).otherwise(text)
 
 
 def _field_map(value: Column) -> Column:
@@ -72,7 +76,8 @@ def is_json_object(value: Column, allow_duplicate_keys: bool = False) -> Column:
           & (wrapped_one == 1) & (wrapped_two == 2)
           & _strict_map(value).isNotNull())
     if not allow_duplicate_keys:
-        ok = ok & F.try_parse_json(value).isNotNull()
+        keys = F.json_object_keys(value)
+        ok = ok & (F.size(F.array_distinct(keys)) == F.size(keys))
     return F.coalesce(ok, F.lit(False))
 
 
@@ -110,8 +115,7 @@ def object_keys(value: Column) -> Column:
 
 def fields_json(fields: Column) -> Column:
     """Render a string map as a JSON object with keys in code point order (escaped, valid JSON)."""
-    return F.when(fields.isNotNull(),
-                  F.to_json(F.map_from_entries(F.array_sort(F.map_entries(fields)))))
+    return F.to_json(F.map_from_entries(F.array_sort(F.map_entries(fields))))
 
 
 def drop_keys(fields: Column, keys: list[str] | tuple[str, ...]) -> Column:

@@ -22,25 +22,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+# Characters up to U+0020, trimmed from both ends of keys and values.
+_CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
 
 
 def _clean(part: Column) -> Column:
-    return F.translate(F.regexp_replace(part, _TRIM, ""), '"', "")
+    return F.translate(F.btrim(part, F.lit(_CONTROL_AND_SPACE)), '"', "")
 
 
 def lenient_entries(value: Column) -> Column:
     """Array of struct(key, value), sorted by key, one per key (last occurrence wins)."""
     pieces = F.split(F.translate(value, "{}", ""), ",", -1)
-    parts = F.transform(pieces, lambda p: F.split(F.regexp_replace(p, r":+\z", ""), ":", -1))
+    # only pieces with a colon can split into two parts
+    with_colon = F.filter(pieces, lambda p: F.instr(p, ":") > 0)
+    parts = F.transform(with_colon, lambda p: F.split(F.rtrim(p, F.lit(":")), ":", -1))
     pairs = F.filter(parts, lambda a: F.size(a) == 2)
     tagged = F.transform(pairs, lambda a, i: F.struct(
         _clean(F.element_at(a, 1)).alias("key"),
         (-i).alias("neg_pos"),
         _clean(F.element_at(a, 2)).alias("value")))
-    ordered = F.array_sort(tagged)
-    firsts = F.filter(ordered, lambda e, i: F.when(i == 0, F.lit(True))
-                      .otherwise(F.element_at(ordered, i)["key"] != e["key"]))
+    # bind the sorted array once (a one-element array's lambda variable), so the
+    # neighbour lookup does not re-evaluate the whole chain per element
+    firsts = F.transform(F.array(F.array_sort(tagged)), lambda ordered: F.filter(
+        ordered, lambda e, i: F.when(i == 0, F.lit(True))
+        .otherwise(F.element_at(ordered, i)["key"] != e["key"])))[0]
     return F.transform(firsts, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
 
 
@@ -50,10 +55,10 @@ def extract_fields(value: Column) -> Column:
 
 
 def render_entries(entries: Column) -> Column:
-    """Router-style text: '{' + '"k":"v"' pairs joined by ',' + '}', nothing escaped."""
+    """Router-style text: '{' + '"k":"v"' pairs joined by ',' + '}', nothing escaped; null stays null."""
     body = F.array_join(F.transform(entries, lambda e: F.concat(
         F.lit('"'), e["key"], F.lit('":"'), e["value"], F.lit('"'))), ",")
-    return F.when(entries.isNotNull(), F.concat(F.lit("{"), body, F.lit("}")))
+    return F.concat(F.lit("{"), body, F.lit("}"))
 
 
 def render_fields(fields: Column) -> Column:
@@ -67,4 +72,4 @@ def strip_fields_lenient(value: Column, fields=("content",)) -> Column:
     if fields:
         drop = F.array(*[F.lit(k) for k in fields])
         entries = F.filter(entries, lambda e: ~F.array_contains(drop, e["key"]))
-    return F.when(value.isNotNull(), render_entries(entries))
+    return render_entries(entries)

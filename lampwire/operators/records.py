@@ -23,21 +23,21 @@ def msg_id(topic: Column | str = "topic", partition: Column | str = "partition",
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per broker position (topic, partition, offset).
 
-    Landed copies are whole-row repeats, so any copy is the record.  This is a
-    hash aggregate on the position with map-side partial aggregation, so
-    repeats collapse before the shuffle; positions are near-unique, so no key
-    is hot.  On a stream it keeps one state entry per position.
+    Landed copies are whole-row repeats, so in batch this is ``distinct`` over
+    the selected columns: a hash aggregate keyed by the row (no sort, unlike
+    keeping the first of each position), combined map-side so repeats collapse
+    before the shuffle; positions are near-unique, so no key is hot.  On a
+    stream it is a deduplication on the position, one state entry each.
     """
-    return records.dropDuplicates(POSITION)
+    if records.isStreaming:
+        return records.dropDuplicates(POSITION)
+    return records.distinct()
 
 
 def dedupe_records(records: DataFrame) -> DataFrame:
     """Distinct records with the number of landed copies of each position."""
-    return (records.groupBy(*POSITION)
-            .agg(F.first("timestamp").alias("timestamp"), F.first("key").alias("key"),
-                 F.first("value").alias("value"), F.first("device_id").alias("device_id"),
-                 F.count(F.lit(1)).alias("copies"))
-            .select(*POSITION, "timestamp", "key", "value", "device_id", "copies"))
+    cols = [*POSITION, "timestamp", "key", "value", "device_id"]
+    return records.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).select(*cols, "copies")
 
 
 def expire_records(records: DataFrame, as_of: dt.datetime | str = "2024-03-31 00:00:00",

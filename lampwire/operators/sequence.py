@@ -8,8 +8,8 @@ rows, so per-key sequences are computed as a two-level prefix scan:
    ``rows_per_piece`` rows are hot;
 2. for hot keys only, approximate quantiles of the first order column cut the
    key's sequence into contiguous pieces of roughly ``rows_per_piece`` rows
-   (the split table has one row per hot key -- at most N / rows_per_piece --
-   and is broadcast after a size check);
+   (the split table has one row per hot key -- at most N / rows_per_piece,
+   counted by the same small job -- and is broadcast when within the limit);
 3. windows run per (key, piece), so no task holds more than about one piece;
 4. each hot piece is summarised (count, last non-null value, maximum), a
    small window over those summaries gives what earlier pieces carry into
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lampwire.operators.joins import broadcast_if_small
+from lampwire.operators.joins import BROADCAST_ROW_LIMIT
 
 PIECE = "_piece"
 ROWS_PER_PIECE_CONF = "lampwire.scan.rowsPerPiece"
@@ -58,27 +58,33 @@ def _null_safe_on(left_keys: list[str], right_prefix: str) -> Column:
 
 
 def _with_pieces(df: DataFrame, keys: list[str], order: list[str],
-                 rows_per_piece: int) -> tuple[DataFrame, bool]:
+                 rows_per_piece: int) -> tuple[DataFrame, int]:
     """Add ``_piece`` (0 for ordinary keys, contiguous ranges of the first order
-    column for hot keys) and ``_hot``; also tell whether any key is hot."""
+    column for hot keys) and ``_hot``.  Returns the rows and an upper bound on
+    the number of (hot key, piece) pairs, 0 when no key is hot.
+
+    One small job finds the largest key and the number of hot keys; every
+    table joined back afterwards is then of known size.
+    """
     num = _sortable_number(df, order[0])
     counts = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
               .where(F.col("_cnt") > rows_per_piece))
-    largest = counts.agg(F.max("_cnt")).first()[0]
+    largest, n_hot = counts.agg(F.max("_cnt"), F.count(F.lit(1))).first()
     if largest is None or num is None:
-        return df.withColumn(PIECE, F.lit(0)).withColumn("_hot", F.lit(False)), False
+        return df.withColumn(PIECE, F.lit(0)).withColumn("_hot", F.lit(False)), 0
     pieces = min(MAX_PIECES, math.ceil(largest / rows_per_piece))
     fractions = [i / pieces for i in range(1, pieces)]
     accuracy = max(10_000, 20 * pieces)
-    hot = broadcast_if_small(counts.select(*[F.col(k).alias(f"_h_{k}") for k in keys]))
-    hot_rows = df.join(hot, _null_safe_on(keys, "_h_"), "left_semi")
+    small = n_hot <= BROADCAST_ROW_LIMIT
+    hot = counts.select(*[F.col(k).alias(f"_h_{k}") for k in keys])
+    hot_rows = df.join(F.broadcast(hot) if small else hot, _null_safe_on(keys, "_h_"), "left_semi")
     splits = (hot_rows.groupBy(*keys)
               .agg(F.percentile_approx(num, fractions, accuracy).alias("_splits"))
               .select(*[F.col(k).alias(f"_s_{k}") for k in keys], "_splits"))
-    joined = df.join(broadcast_if_small(splits), _null_safe_on(keys, "_s_"), "left")
+    joined = df.join(F.broadcast(splits) if small else splits, _null_safe_on(keys, "_s_"), "left")
     piece = F.coalesce(F.size(F.filter(F.col("_splits"), lambda s: s <= num)), F.lit(0))
     return (joined.withColumn(PIECE, piece).withColumn("_hot", F.col("_splits").isNotNull())
-            .drop("_splits", *[f"_s_{k}" for k in keys])), True
+            .drop("_splits", *[f"_s_{k}" for k in keys])), n_hot * pieces
 
 
 def running_scan(df: DataFrame, keys: list[str], order: list[str],
@@ -102,7 +108,8 @@ def running_scan(df: DataFrame, keys: list[str], order: list[str],
     if rows_per_piece is None:
         rows_per_piece = int(spark.conf.get(ROWS_PER_PIECE_CONF, str(DEFAULT_ROWS_PER_PIECE)))
     base_cols = df.columns
-    rows, any_hot = _with_pieces(df, keys, order, rows_per_piece)
+    rows, hot_pieces = _with_pieces(df, keys, order, rows_per_piece)
+    any_hot = hot_pieces > 0
 
     w = Window.partitionBy(*keys, PIECE).orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -135,7 +142,8 @@ def running_scan(df: DataFrame, keys: list[str], order: list[str],
              .select(*[F.col(c).alias(f"_k_{c}") for c in [*keys, PIECE]],
                      "_carry_n", *[f"_c_{o}" for o in last_before], *[f"_c_{o}" for o in max_before]))
     cond = _null_safe_on([*keys, PIECE], "_k_")
-    joined = local.join(broadcast_if_small(carry), cond, "left")
+    # at most one carry row per hot piece, a count known from the first job
+    joined = local.join(F.broadcast(carry) if hot_pieces <= BROADCAST_ROW_LIMIT else carry, cond, "left")
 
     result = [F.col(c) for c in base_cols]
     if seq_col:
@@ -160,7 +168,9 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
     ranked = running_scan(vals, group_cols, [value_col], seq_col="_rank", rows_per_piece=rows_per_piece)
     counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
     renamed = counts.select(*[F.col(g).alias(f"_g_{g}") for g in group_cols], "_cnt")
-    with_n = ranked.join(broadcast_if_small(renamed), _null_safe_on(group_cols, "_g_"), "inner").drop(*[f"_g_{g}" for g in group_cols])
+    # one row per group: adaptive execution broadcasts it when small and
+    # splits skewed partitions of the ranked side otherwise
+    with_n = ranked.join(renamed, _null_safe_on(group_cols, "_g_"), "inner").drop(*[f"_g_{g}" for g in group_cols])
 
     def position(p):
         return F.lit(float(p)) * (F.col("_cnt") - 1)

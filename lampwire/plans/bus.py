@@ -71,21 +71,23 @@ def redaction_leaks(spark: SparkSession, folder: str, fields=("content",)) -> Da
         sources.bus_records(spark, folder).where(F.col("topic").isin(*schemas.ARCHIVED_TOPICS))
         .select(*rec.POSITION, "value")).where(F.col("value").isNotNull())
     json_map = jf.drop_keys(jf.json_fields(F.col("value")), list(fields))
-    entries = lf.lenient_entries(F.col("value"))
     drop = F.array(*[F.lit(k) for k in fields])
-    kept = F.filter(entries, lambda e: ~F.array_contains(drop, e["key"]))
+    kept = F.filter(lf.lenient_entries(F.col("value")), lambda e: ~F.array_contains(drop, e["key"]))
     both = recs.select(rec.msg_id().alias("msg_id"), json_map.alias("_jm"), kept.alias("_le"))
-    lenient_map = F.map_from_entries(F.col("_le"))
+    # set algebra on keys and (key, value) pairs; no lambda looks up another column
+    json_entries = F.array_sort(F.map_entries(F.col("_jm")))
     json_keys = F.coalesce(F.map_keys(F.col("_jm")), F.array().cast("array<string>"))
-    extra = F.array_sort(F.filter(F.col("_le"), lambda e: ~F.array_contains(json_keys, e["key"])))
-    changed = F.filter(F.col("_le"), lambda e: F.array_contains(json_keys, e["key"]) &
-                       ~F.try_element_at(F.col("_jm"), e["key"]).eqNullSafe(e["value"]))
+    len_keys = F.transform(F.col("_le"), lambda e: e["key"])
+    shared = F.array_intersect(len_keys, json_keys)
+    no_entries = F.array().cast("array<struct<key:string,value:string>>")
+    same = F.transform(F.array_intersect(F.col("_le"), F.coalesce(json_entries, no_entries)),
+                       lambda e: e["key"])
     out = both.select(
         "msg_id",
         jf.fields_json(F.col("_jm")).alias("json_value"),
         lf.render_entries(F.col("_le")).alias("lenient_value"),
-        F.transform(extra, lambda e: e["key"]).alias("extra_keys"),
-        F.transform(changed, lambda e: e["key"]).alias("changed_keys"),
+        F.array_except(len_keys, json_keys).alias("extra_keys"),
+        F.array_sort(F.array_except(shared, same)).alias("changed_keys"),
         F.size(F.col("_le")).alias("_n_len"),
         F.coalesce(F.size(F.map_keys(F.col("_jm"))), F.lit(-1)).alias("_n_json"))
     differs = ((F.size("extra_keys") > 0) | (F.size("changed_keys") > 0)
