@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lampwire.functions import json as jf
+from lampwire.operators.records import project_once
 
 DOCUMENT_FIELDS = ("source", "light", "content")
 
@@ -26,8 +27,8 @@ def to_document(value: Column) -> Column:
 
 def archive_documents(save_rows: DataFrame) -> DataFrame:
     """One document row per message reaching the save topic -- append-only, no dedup by payload."""
-    return (save_rows.select("msg_id", "device_id", "timestamp", to_document(F.col("value")).alias("d"))
-            .select("msg_id", "device_id", "timestamp",
+    docs = project_once(save_rows, "msg_id", "device_id", "timestamp", to_document(F.col("value")).alias("d"))
+    return (docs.select("msg_id", "device_id", "timestamp",
                     *[F.col(f"d.{n}").alias(n) for n in DOCUMENT_FIELDS],
                     F.col("d.fields").alias("fields"), F.col("d.error").alias("error")))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lampwire import schemas
 from lampwire.functions import json as jf
 from lampwire.functions.time import MICROS_PER_DAY, micros, utc_micros
+from lampwire.operators.records import project_once
 from lampwire.operators.sequence import running_scan
 
 MESSAGE_ORDER = ["timestamp", "offset", "msg_id"]
@@ -47,7 +48,7 @@ def actuator_actions(light_rows: DataFrame, source_key: str = "source",
     staged = parsed.select("msg_id", "device_id", "timestamp", "offset", *extra,
                            src.alias("_src"), light.alias("_light"), error.alias("error"))
     ok = F.col("error").isNull()
-    return staged.select(
+    return project_once(staged,
         "msg_id", "device_id", "timestamp", "offset",
         F.when(ok, F.col("_src")).alias("source"),
         F.when(ok, F.col("_light")).alias("light"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lampwire.functions import json as jf
-from lampwire.operators.records import msg_id
+from lampwire.operators.records import msg_id, project_once
 
 
 def notification_messages(records: DataFrame, key: str = "body") -> DataFrame:
@@ -20,7 +20,7 @@ def notification_messages(records: DataFrame, key: str = "body") -> DataFrame:
     body = jf.object_struct(value, [key])[key]
     has = jf.object_has_key(value, key)
     error = F.when(~ok, F.lit("not_json")).when(~has, F.lit("missing_body"))
-    return records.select("partition", "offset", "timestamp",
+    return project_once(records, "partition", "offset", "timestamp",
                           F.when(ok & has, body).alias("message"), error.alias("error"),
                           msg_id().alias("_id"), value.alias("_raw"))
 

@@ -49,3 +49,15 @@ def expire_records(records: DataFrame, as_of: dt.datetime | str = "2024-03-31 00
     """
     cutoff = F.timestamp_add("HOUR", F.lit(-int(hours)), utc_timestamp(as_of))
     return records.where(F.col("timestamp") >= cutoff)
+
+
+def project_once(df: DataFrame, *cols) -> DataFrame:
+    """``select(*cols)`` that later filters cannot see through.
+
+    Catalyst pushes a filter below a projection by copying the aliased
+    expressions into the condition, so filtering on an expensive computed
+    column (a parsed payload, say) would evaluate it twice.  Projecting
+    through a one-element ``inline`` keeps the filter above the computation;
+    the generator is code-generated and adds no shuffle.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))

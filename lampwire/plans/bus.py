@@ -73,7 +73,7 @@ def redaction_leaks(spark: SparkSession, folder: str, fields=("content",)) -> Da
     json_map = jf.drop_keys(jf.json_fields(F.col("value")), list(fields))
     drop = F.array(*[F.lit(k) for k in fields])
     kept = F.filter(lf.lenient_entries(F.col("value")), lambda e: ~F.array_contains(drop, e["key"]))
-    both = recs.select(rec.msg_id().alias("msg_id"), json_map.alias("_jm"), kept.alias("_le"))
+    both = rec.project_once(recs, rec.msg_id().alias("msg_id"), json_map.alias("_jm"), kept.alias("_le"))
     # set algebra on keys and (key, value) pairs; no lambda looks up another column
     json_entries = F.array_sort(F.map_entries(F.col("_jm")))
     json_keys = F.coalesce(F.map_keys(F.col("_jm")), F.array().cast("array<string>"))
@@ -82,8 +82,8 @@ def redaction_leaks(spark: SparkSession, folder: str, fields=("content",)) -> Da
     no_entries = F.array().cast("array<struct<key:string,value:string>>")
     same = F.transform(F.array_intersect(F.col("_le"), F.coalesce(json_entries, no_entries)),
                        lambda e: e["key"])
-    out = both.select(
-        "msg_id",
+    out = rec.project_once(
+        both, "msg_id",
         jf.fields_json(F.col("_jm")).alias("json_value"),
         lf.render_entries(F.col("_le")).alias("lenient_value"),
         F.array_except(len_keys, json_keys).alias("extra_keys"),
