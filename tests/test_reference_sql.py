@@ -16,3 +16,9 @@ for module in (bus, devices, edge, ops):
 @pytest.mark.parametrize("name", sorted(reference_sql.QUERIES))
 def test_matches_reference_sql(spark, sf001, name):
     assert_same(JOBS[name](spark, sf001), sf001, reference_sql.QUERIES[name])
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql.QUERIES))
+def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+    """The small copy with nulls, repeated rows and repeated keys."""
+    assert_same(JOBS[name](spark, odd), odd, reference_sql.QUERIES[name])
