@@ -15,7 +15,7 @@ from lampwire import schemas
 from lampwire.functions import json as jf
 from lampwire.functions.time import MICROS_PER_DAY, micros, utc_micros
 from lampwire.operators.records import project_once
-from lampwire.operators.sequence import running_scan
+from lampwire.operators.sequence import materialized, running_scan
 
 MESSAGE_ORDER = ["timestamp", "offset", "msg_id"]
 KNOWN_ACTIONS = ("on", "off", "blink")
@@ -121,11 +121,11 @@ def torch_on_time(actions: DataFrame, end: dt.datetime | str = "2024-04-01 00:00
     aggregate) runs until ``end``.  Spells are cut at UTC midnights and summed.
     """
     end_us = utc_micros(end)
-    moves = (delivered(actions).where(F.col("action").isin(*KNOWN_ACTIONS))
-             .select("device_id", "msg_id", "timestamp", "offset", "action",
-                     micros("timestamp").alias("_t")))
+    moves = materialized(delivered(actions).where(F.col("action").isin(*KNOWN_ACTIONS))
+                         .select("device_id", "msg_id", "timestamp", "offset", "action",
+                                 micros("timestamp").alias("_t")))
     paired = running_scan(moves, ["device_id"], MESSAGE_ORDER,
-                          last_before={"_prev_t": "_t", "_prev_action": "action"})
+                          last_before={"_prev_t": "_t", "_prev_action": "action"}, materialize=False)
     closed = (paired.where(F.col("_prev_t").isNotNull())
               .select("device_id", F.col("_prev_t").alias("start"),
                       F.col("_prev_action").alias("action"), F.col("_t").alias("stop")))

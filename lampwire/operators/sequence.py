@@ -87,11 +87,22 @@ def _with_pieces(df: DataFrame, keys: list[str], order: list[str],
             .drop("_splits", *[f"_s_{k}" for k in keys])), n_hot * pieces
 
 
+def materialized(df: DataFrame, materialize: bool | None = None) -> DataFrame:
+    """``df`` checkpointed into the session's checkpoint folder (reliable, lineage cut).
+
+    ``materialize=None`` checkpoints only when a checkpoint folder is set.
+    """
+    if materialize is None:
+        materialize = bool(df.sparkSession.sparkContext.getCheckpointDir())
+    return df.checkpoint(eager=True) if materialize else df
+
+
 def running_scan(df: DataFrame, keys: list[str], order: list[str],
                  last_before: dict[str, str] | None = None,
                  max_before: dict[str, str] | None = None,
                  seq_col: str | None = None,
-                 rows_per_piece: int | None = None) -> DataFrame:
+                 rows_per_piece: int | None = None,
+                 materialize: bool | None = None) -> DataFrame:
     """Add per-key running columns in ``order`` (ascending, unique within a key).
 
     * ``seq_col``: 1-based position of the row within its key;
@@ -100,7 +111,10 @@ def running_scan(df: DataFrame, keys: list[str], order: list[str],
 
     Null keys form a key of their own.  ``rows_per_piece`` (default from the
     ``lampwire.scan.rowsPerPiece`` setting) bounds the rows one window task
-    handles for a single key.
+    handles for a single key.  The input is read twice (sizing, then the
+    scan); with ``materialize`` (the default when the session has a
+    checkpoint folder) it is first checkpointed there, so the upstream work
+    -- scanning and parsing the landed tables -- runs once.
     """
     last_before = dict(last_before or {})
     max_before = dict(max_before or {})
@@ -108,6 +122,7 @@ def running_scan(df: DataFrame, keys: list[str], order: list[str],
     if rows_per_piece is None:
         rows_per_piece = int(spark.conf.get(ROWS_PER_PIECE_CONF, str(DEFAULT_ROWS_PER_PIECE)))
     base_cols = df.columns
+    df = materialized(df, materialize)
     rows, hot_pieces = _with_pieces(df, keys, order, rows_per_piece)
     any_hot = hot_pieces > 0
 
@@ -164,8 +179,9 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
     gathered into a single task; only the rows at the target ranks survive
     to the final aggregate.  Null values are ignored.
     """
-    vals = df.where(F.col(value_col).isNotNull()).select(*group_cols, value_col)
-    ranked = running_scan(vals, group_cols, [value_col], seq_col="_rank", rows_per_piece=rows_per_piece)
+    vals = materialized(df.where(F.col(value_col).isNotNull()).select(*group_cols, value_col))
+    ranked = running_scan(vals, group_cols, [value_col], seq_col="_rank", rows_per_piece=rows_per_piece,
+                          materialize=False)
     counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
     renamed = counts.select(*[F.col(g).alias(f"_g_{g}") for g in group_cols], "_cnt")
     # one row per group: adaptive execution broadcasts it when small and
