@@ -56,6 +56,13 @@ def actuator_actions(light_rows: DataFrame, source_key: str = "source",
         "error", *extra)
 
 
+def command_error(value: Column, source_key: str = "source", light_key: str = "light") -> Column:
+    """Why a command payload cannot act on a device: 'not_json', 'missing_field' or null."""
+    f = jf.object_struct(value, [source_key, light_key])
+    return (F.when(f.isNull(), F.lit("not_json"))
+             .when(f[source_key].isNull() | f[light_key].isNull(), F.lit("missing_field")))
+
+
 def delivered(actions: DataFrame) -> DataFrame:
     """Commands the device acted on: parsed without error and addressed to a device."""
     return actions.where(F.col("error").isNull() & F.col("device_id").isNotNull())

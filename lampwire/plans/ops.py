@@ -104,50 +104,52 @@ def payload_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
     Stages: the bridge (undecodable payloads), the archive (saved values that
     are not objects), the actuators (unparseable commands) and the
-    notification reader.  Routing runs once and feeds the two routed stages.
+    notification reader.  Routing runs once: one projection over the routed
+    save-topic and light-topic rows yields both routed stages.
     """
     bridge_part = bridge.bridge_rejects(sources.read_table(spark, folder, "device_messages")).select(
         F.lit("bridge_in").alias("stage"), F.col("landing_id").cast("string").alias("id"),
         F.col("error").alias("reason"), "raw")
-    routed = bus.routed(spark, folder)
-    save = routed.where(F.col("topic") == schemas.SAVE_TOPIC)
-    docs = save.select("msg_id", "value", arch.to_document(F.col("value"))["error"].alias("reason"))
-    archive_part = docs.where(F.col("reason").isNotNull()).select(
-        F.lit("archive").alias("stage"), F.col("msg_id").alias("id"), "reason", F.col("value").alias("raw"))
-    light = routed.where(F.col("topic") == schemas.LIGHT_TOPIC)
-    actuator_part = (cmd.actuator_actions(light, keep_value=True).where(F.col("error").isNotNull())
-                     .select(F.lit("actuator").alias("stage"), F.col("msg_id").alias("id"),
-                             F.col("error").alias("reason"), F.col("value").alias("raw")))
+    routed = bus.routed(spark, folder).where(F.col("topic").isin(schemas.SAVE_TOPIC, schemas.LIGHT_TOPIC))
+    is_save = F.col("topic") == schemas.SAVE_TOPIC
+    reason = F.when(is_save, arch.to_document(F.col("value"))["error"]).otherwise(cmd.command_error(F.col("value")))
+    staged = rec.project_once(
+        routed, F.when(is_save, F.lit("archive")).otherwise(F.lit("actuator")).alias("stage"),
+        F.col("msg_id").alias("id"), reason.alias("reason"), F.col("value").alias("raw"))
+    routed_part = staged.where(F.col("reason").isNotNull())
     notes = notifications.notification_messages(
         rec.distinct_records(sources.scan_topic(_records(spark, folder), schemas.NOTIFICATION_TOPIC)))
     note_part = notes.where(F.col("error").isNotNull()).select(
         F.lit("notification").alias("stage"), F.col("_id").alias("id"), F.col("error").alias("reason"),
         F.col("_raw").alias("raw"))
-    return bridge_part.unionByName(archive_part).unionByName(actuator_part).unionByName(note_part)
+    return bridge_part.unionByName(routed_part).unionByName(note_part)
 
 
 def audit_tap(spark: SparkSession, folder: str) -> DataFrame:
     """Messages and bad messages crossing each boundary of the bus.
 
-    One aggregate over the routed rows yields every chain topic stage, the
-    archive stage and the egress stage at once; the bridge stage is one
-    aggregate over the device messages.
+    One aggregate over the routed rows, per topic, counts rows, null values
+    and non-object values; each chain topic's row is its own stage, and the
+    save and light-control rows also give the archive and egress stages.  The
+    bridge stage is one aggregate over the device messages.
     """
     routed = bus.routed(spark, folder)
-    per_topic = routed.groupBy(F.col("topic").alias("stage")).agg(
-        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("value").isNull()).alias("bad"))
-    save = F.col("topic") == schemas.SAVE_TOPIC
-    light = F.col("topic") == schemas.LIGHT_TOPIC
-    edges = routed.agg(
-        F.count_if(save).alias("archive_n"),
-        F.count_if(save & ~is_json_object(F.col("value"), allow_duplicate_keys=True)).alias("archive_bad"),
-        F.count_if(light).alias("out_n"),
-        F.count_if(light & F.col("value").isNull()).alias("out_bad"))
-    edge_rows = edges.select(F.inline(F.array(
-        F.struct(F.lit("archive").alias("stage"), F.col("archive_n").alias("messages"), F.col("archive_bad").alias("bad")),
-        F.struct(F.lit("bridge_out").alias("stage"), F.col("out_n").alias("messages"), F.col("out_bad").alias("bad")))))
+    per_topic = routed.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("value").isNull()).alias("nulls"),
+        F.count_if(~is_json_object(F.col("value"), allow_duplicate_keys=True)).alias("not_objects"))
+
+    def stage(name, bad):
+        return F.struct(F.lit(name).alias("stage"), F.col("messages"), bad.alias("bad"))
+
+    stages = F.array(
+        stage(None, F.col("nulls")),
+        F.when(F.col("topic") == schemas.SAVE_TOPIC, stage("archive", F.col("not_objects"))),
+        F.when(F.col("topic") == schemas.LIGHT_TOPIC, stage("bridge_out", F.col("nulls"))))
+    routed_stages = (per_topic.select("topic", F.inline(F.filter(stages, lambda x: x.isNotNull())))
+                     .select(F.coalesce(F.col("stage"), F.col("topic")).alias("stage"), "messages", "bad"))
     ingest = bridge.bridge_ingest(sources.read_table(spark, folder, "device_messages"))
     bridge_row = ingest.agg(F.count(F.lit(1)).alias("messages"),
                             F.count_if(F.col("error").isNotNull()).alias("bad")).select(
         F.lit("bridge_in").alias("stage"), "messages", "bad")
-    return per_topic.unionByName(edge_rows).unionByName(bridge_row)
+    return routed_stages.unionByName(bridge_row)

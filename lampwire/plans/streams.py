@@ -45,18 +45,11 @@ def notification_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).select("partition", "offset", "timestamp", "message", "error")
 
 
-def latest_batch(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the highest ``batch=<id>`` folder under ``path``."""
-    df = spark.read.parquet(path)
-    last = df.agg(F.max("batch").alias("_b"))
-    return df.join(F.broadcast(last), df.batch == last._b).drop("batch", "_b")
-
-
 def device_state_stream(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "device-state-stream")
     out = os.path.join(base, "state")
     router.device_state_updates(sources.stream_bus_records(spark, folder), out, os.path.join(base, "checkpoint"))
-    return latest_batch(spark, out).select("device_id", "source", "light", "torch_on", "commands")
+    return router.current_device_state(spark, out)
 
 
 def resume_routing(spark: SparkSession, folder: str, cut: str = "2024-03-16 00:00:00") -> DataFrame:

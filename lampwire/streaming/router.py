@@ -77,8 +77,10 @@ def device_state_updates(records: DataFrame, out_dir: str, checkpoint: str, avai
 
     The state is a streaming aggregate keyed by device: ``max_by`` on the
     message order (so late records take their place by timestamp) plus a
-    count.  Each batch writes the full state table to ``out_dir/batch=<id>``;
-    the highest batch folder is the current state.
+    count, kept in the state store across batches and restarts.  In update
+    mode each batch emits only the devices it changed, written to
+    ``out_dir/batch=<id>``; ``current_device_state`` reads the latest row of
+    every device.
     """
     light = routing.topic_rows(routed_stream(records), schemas.LIGHT_TOPIC)
     state = commands.device_state(commands.actuator_actions(light))
@@ -86,6 +88,14 @@ def device_state_updates(records: DataFrame, out_dir: str, checkpoint: str, avai
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
 
-    q = (start(state, checkpoint, available_now).outputMode("complete")
+    q = (start(state, checkpoint, available_now).outputMode("update")
          .foreachBatch(write).start())
     return run_to_end(q) if available_now else q
+
+
+def current_device_state(spark, out_dir: str) -> DataFrame:
+    """Each device's row from the newest batch that changed it (a partial aggregate)."""
+    updates = spark.read.parquet(out_dir)
+    latest = F.max_by(F.struct("source", "light", "torch_on", "commands"), F.col("batch"))
+    return (updates.groupBy("device_id").agg(latest.alias("_s"))
+            .select("device_id", "_s.source", "_s.light", "_s.torch_on", "_s.commands"))

@@ -96,9 +96,7 @@ def test_device_state_stream_ignores_arrival_order(spark, tmp_path):
     for upto in (1, 3):
         _land(spark, base, upto)
         router.device_state_updates(_stream(spark, base), out, ck)
-    latest = spark.read.parquet(out)
-    last = latest.agg(F.max("batch")).first()[0]
-    got = latest.where(F.col("batch") == last).drop("batch")
+    got = router.current_device_state(spark, out)
     light = routing.topic_rows(routing.route_records(_batch(spark)), schemas.LIGHT_TOPIC)
     expected = commands.device_state(commands.actuator_actions(light))
     cols = ["device_id", "source", "light", "torch_on", "commands"]
