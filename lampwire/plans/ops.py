@@ -153,3 +153,45 @@ def audit_tap(spark: SparkSession, folder: str) -> DataFrame:
                             F.count_if(F.col("error").isNotNull()).alias("bad")).select(
         F.lit("bridge_in").alias("stage"), "messages", "bad")
     return routed_stages.unionByName(bridge_row)
+
+
+def topic_retention_audit(spark: SparkSession, folder: str, as_of: str = "2024-03-31 00:00:00") -> DataFrame:
+    """Per declared topic: records already past that topic's own retention as of ``as_of``.
+
+    Distinct records are counted per topic in one partial aggregate against
+    each topic's cutoff (``as_of`` minus its ``retention_hours``); the
+    declared-topic table is configuration-sized and broadcast after a check.
+    """
+    from lampwire.functions.time import utc_timestamp
+    from lampwire.operators.joins import broadcast_if_small
+    declared = broadcast_if_small(sources.read_table(spark, folder, "declared_topics").select(
+        F.col("topic").alias("_dt"), "retention_hours",
+        F.timestamp_add("HOUR", -F.col("retention_hours"), utc_timestamp(as_of)).alias("cutoff")))
+    recs = rec.distinct_records(_records(spark, folder).select(*rec.POSITION, "timestamp"))
+    joined = recs.join(declared, recs["topic"] == declared["_dt"])
+    expired = F.col("timestamp") < F.col("cutoff")
+    return (joined.groupBy("topic", "retention_hours", "cutoff")
+            .agg(F.count(F.lit(1)).alias("records"), F.count_if(expired).alias("expired"),
+                 F.min(F.when(expired, F.col("timestamp"))).alias("oldest_expired")))
+
+
+def route_config_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Configured routes that cannot work as provisioned.
+
+    A route is listed when its source topic is undeclared or carries no
+    landed traffic, or when its destination topic is not declared (routed
+    topics are written by the router, so they need no landed traffic).
+    """
+    routes = sources.read_table(spark, folder, "topic_routes")
+    audit = monitoring.topic_audit(_records(spark, folder), sources.read_table(spark, folder, "declared_topics"))
+    status = audit.select(F.col("topic").alias("_t"), F.col("status").alias("_s"), F.col("n").alias("_n"))
+    src = status.select(F.col("_t").alias("_st"), F.col("_s").alias("src_status"), F.col("_n").alias("src_records"))
+    dst = status.select(F.col("_t").alias("_dt"), F.col("_s").alias("dst_status"), F.col("_n").alias("dst_records"))
+    joined = (routes.join(src, routes["src_topic"] == src["_st"], "left")
+              .join(dst, routes["dst_topic"] == dst["_dt"], "left"))
+    src_status = F.coalesce(F.col("src_status"), F.lit("undeclared"))
+    dst_status = F.coalesce(F.col("dst_status"), F.lit("undeclared"))
+    return (joined.select("route_id", "src_topic", "dst_topic", "enabled", src_status.alias("src_status"),
+                          dst_status.alias("dst_status"),
+                          F.coalesce(F.col("src_records"), F.lit(0)).alias("src_records"))
+            .where((F.col("src_status") != "ok") | (F.col("dst_status") == "undeclared")))
