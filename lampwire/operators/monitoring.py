@@ -86,3 +86,18 @@ def audit_counts(stages: dict[str, tuple[DataFrame, object]]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def audit_rows(stages: dict[str, tuple[DataFrame, object, object]]) -> DataFrame:
+    """One audit row per message and boundary: ``{stage: (rows, id_column, bad_condition)}``.
+
+    The rows are what an audit table stores (stage, id, bad); ``audit_counts``
+    is their summary.
+    """
+    parts = [rows.select(F.lit(stage).alias("stage"), F.col(id_col).cast("string").alias("id"),
+                         F.coalesce(bad, F.lit(False)).alias("bad"))
+             for stage, (rows, id_col, bad) in stages.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

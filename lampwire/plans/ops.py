@@ -195,3 +195,17 @@ def route_config_drift(spark: SparkSession, folder: str) -> DataFrame:
                           dst_status.alias("dst_status"),
                           F.coalesce(F.col("src_records"), F.lit(0)).alias("src_records"))
             .where((F.col("src_status") != "ok") | (F.col("dst_status") == "undeclared")))
+
+
+def audit_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit table behind ``audit_tap``: one row per message and boundary it crosses."""
+    routed = bus.routed(spark, folder)
+    ingest = bridge.bridge_ingest(sources.read_table(spark, folder, "device_messages"))
+    save = routed.where(F.col("topic") == schemas.SAVE_TOPIC)
+    light = routed.where(F.col("topic") == schemas.LIGHT_TOPIC)
+    stages = {"bridge_in": (ingest, "landing_id", F.col("error").isNotNull())}
+    for topic in schemas.CHAIN:
+        stages[topic] = (routed.where(F.col("topic") == topic), "msg_id", F.col("value").isNull())
+    stages["archive"] = (save, "msg_id", ~is_json_object(F.col("value"), allow_duplicate_keys=True))
+    stages["bridge_out"] = (light, "msg_id", F.col("value").isNull())
+    return monitoring.audit_rows(stages)

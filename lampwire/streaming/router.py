@@ -63,6 +63,21 @@ def archive_to_collection(records: DataFrame, archive_dir: str, rejects_dir: str
     return run_to_end(q) if available_now else q
 
 
+def fan_out_subscribers(records: DataFrame, out_dirs: dict[str, str], checkpoints: dict[str, str],
+                        available_now: bool = True) -> dict:
+    """Give every subscriber of the save topic its own stream: one query, sink and checkpoint each.
+
+    Subscribers progress independently; each receives every save-topic
+    message (value unchanged, nulls included) exactly once.
+    """
+    saved = routing.topic_rows(routed_stream(records), schemas.SAVE_TOPIC).select("msg_id", "value")
+    queries = {}
+    for name, out in out_dirs.items():
+        q = start(saved, checkpoints[name], available_now).format("parquet").start(out)
+        queries[name] = run_to_end(q) if available_now else q
+    return queries
+
+
 def serve_notifications(records: DataFrame, out_dir: str, checkpoint: str,
                         topic: str = schemas.NOTIFICATION_TOPIC, available_now: bool = True):
     """Notification messages of each new record, written once with the file sink."""

@@ -110,3 +110,17 @@ def test_notification_stream_serves_each_record_once(spark, tmp_path):
         router.serve_notifications(_stream(spark, base), out, ck)
     got = _rows(spark.read.parquet(out), ["offset", "message", "error"])
     assert got == [(0, "saved", None), (1, None, "missing_body")]
+
+
+def test_fan_out_gives_each_subscriber_the_whole_topic(spark, tmp_path):
+    base = str(tmp_path)
+    outs = {s: str(tmp_path / s) for s in ("archive", "strip_hop")}
+    cks = {s: str(tmp_path / f"ck-{s}") for s in outs}
+    _land(spark, base, 2)
+    router.fan_out_subscribers(_stream(spark, base), {"archive": outs["archive"]}, cks)
+    _land(spark, base, 3)
+    router.fan_out_subscribers(_stream(spark, base), outs, cks)
+    expected = _rows(routing.topic_rows(routing.route_records(_batch(spark)), schemas.SAVE_TOPIC),
+                     ["msg_id", "value"])
+    for out in outs.values():
+        assert _rows(spark.read.parquet(out), ["msg_id", "value"]) == expected
