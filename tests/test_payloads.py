@@ -138,3 +138,15 @@ def test_notifications(spark):
     got = {r.offset: (r.message, r.error) for r in notifications.notification_feed(df).collect()}
     assert got == {0: ("saved", None), 1: (None, None), 2: (None, "missing_body"), 3: (None, "not_json"),
                    4: ('{"code":5}', None), 5: (None, "not_json")}
+
+
+def test_rejects_per_stage_equal_each_jobs_error_rows(spark, sf001):
+    from lampwire.plans import bus, devices, edge, ops
+    rejects = {r.stage: r["count"] for r in ops.payload_rejects(spark, sf001).groupBy("stage").count().collect()}
+    expected = {
+        "bridge_in": edge.bridge_ingest_scans(spark, sf001).where("error is not null").count(),
+        "archive": bus.archive_saved_messages(spark, sf001).where("error is not null").count(),
+        "actuator": devices.actuator_actions(spark, sf001).where("error is not null").count(),
+        "notification": bus.notification_feed(spark, sf001).where("error is not null").count(),
+    }
+    assert rejects == {k: v for k, v in expected.items() if v}

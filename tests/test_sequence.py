@@ -47,3 +47,16 @@ def test_exact_percentiles_match_numpy(spark):
         assert r["count"] == len(vals)
         assert abs(r.p50 - np.percentile(vals, 50)) < 1e-9
         assert abs(r.p99 - np.percentile(vals, 99)) < 1e-9
+
+
+def test_hot_key_is_cut_into_bounded_pieces(spark):
+    from lampwire.operators.sequence import PIECE, _with_pieces
+    # made-up skew: one key holds a third of the rows
+    rows = [("hot", i, i) for i in range(3000)] + [(f"k{i % 500}", i, i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "k string, t long, o long")
+    pieces, hot_pieces = _with_pieces(df, ["k"], ["t", "o"], rows_per_piece=200)
+    assert hot_pieces > 0
+    sizes = pieces.groupBy("k", PIECE).count().collect()
+    hot = [r["count"] for r in sizes if r.k == "hot"]
+    assert len(hot) >= 10 and max(hot) <= 2 * 200
+    assert all(r[PIECE] == 0 for r in sizes if r.k != "hot")
