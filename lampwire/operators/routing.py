@@ -65,6 +65,30 @@ def route_records(records: DataFrame, mode: str = "json", fields=("content",),
                            "key", "device_id", F.col("hop_value").alias("value"), *tail)
 
 
+def route_to(records: DataFrame, topic: str, mode: str = "json", fields=("content",),
+             chain=schemas.CHAIN, strip_index: int = schemas.STRIP_HOP_INDEX,
+             dedupe: bool = True) -> DataFrame:
+    """The router's rows on one chain topic, without expanding the other hops.
+
+    Equal to ``topic_rows(route_records(...), topic)``: every record entering
+    at or before ``topic`` gives exactly one row there, so this is a filter
+    and a projection -- the redaction runs only where ``topic`` needs it.
+    """
+    chain = list(chain)
+    idx = chain.index(topic)
+    rows = records.where(F.col("topic").isin(chain[: idx + 1]))
+    if dedupe:
+        rows = distinct_records(rows)
+    if idx < strip_index:
+        value = F.col("value")
+    else:
+        early = F.col("topic").isin(chain[:strip_index])
+        value = F.when(early, strip_value(F.col("value"), mode, fields)).otherwise(F.col("value"))
+    return rows.select(msg_id().alias("msg_id"), F.lit(topic).alias("topic"),
+                       F.col("topic").alias("entry_topic"), "partition", "offset", "timestamp", "key",
+                       "device_id", value.alias("value"))
+
+
 def topic_rows(routed: DataFrame, topic: str) -> DataFrame:
     """The routed rows on one topic (one per msg_id)."""
     return routed.where(F.col("topic") == F.lit(topic))
@@ -95,15 +119,14 @@ def mirror_topics(records: DataFrame, pattern: str = ".*", source_alias: str = "
                        "key", "value", "device_id")
 
 
-def fan_in_light_control(routed: DataFrame, web_commands: DataFrame) -> DataFrame:
+def fan_in_light_control(light_rows: DataFrame, web_commands: DataFrame) -> DataFrame:
     """UNION ALL of routed commands and direct web button writes to light-control-topic.
 
     Routed rows that entered on light-control-topic itself are the direct
     writes' broker copies, so only rows routed in from earlier topics count as
     'routed'.  Direct writes skip the redaction hop.  Nothing is deduplicated.
     """
-    routed_part = (topic_rows(routed, schemas.LIGHT_TOPIC)
-                   .where(F.col("entry_topic") != F.lit(schemas.LIGHT_TOPIC))
+    routed_part = (light_rows.where(F.col("entry_topic") != F.lit(schemas.LIGHT_TOPIC))
                    .select(F.lit("routed").alias("origin"), F.col("msg_id").alias("source_id"),
                            "device_id", F.col("timestamp").alias("time"), "value"))
     direct = (web_commands.where(F.col("topic") == F.lit(schemas.LIGHT_TOPIC))

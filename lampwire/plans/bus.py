@@ -19,7 +19,7 @@ def routed(spark: SparkSession, folder: str, mode: str = "json") -> DataFrame:
 
 def light_control(spark: SparkSession, folder: str, mode: str = "json") -> DataFrame:
     """Rows reaching light-control-topic, one per msg_id."""
-    return routing.topic_rows(routed(spark, folder, mode), schemas.LIGHT_TOPIC)
+    return routing.route_to(sources.bus_records(spark, folder), schemas.LIGHT_TOPIC, mode)
 
 
 def route_topics(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,7 +166,8 @@ def envelope_schema_versions(spark: SparkSession, folder: str,
 
 
 def save_topic_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return routing.topic_rows(routed(spark, folder), schemas.SAVE_TOPIC)
+    """Rows reaching save-data-db-topic (the archive's input), one per msg_id."""
+    return routing.route_to(sources.bus_records(spark, folder), schemas.SAVE_TOPIC)
 
 
 def archive_saved_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +187,7 @@ def fan_out_save_topic(spark: SparkSession, folder: str) -> DataFrame:
 def merge_light_control(spark: SparkSession, folder: str) -> DataFrame:
     from lampwire.operators import producers
     web = producers.web_commands(sources.read_table(spark, folder, "web_requests"))
-    return routing.fan_in_light_control(routed(spark, folder), web)
+    return routing.fan_in_light_control(light_control(spark, folder), web)
 
 
 def map_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -198,14 +198,26 @@ def route_config_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The audit table behind ``audit_tap``: one row per message and boundary it crosses."""
+    """The audit table behind ``audit_tap``: one row per message and boundary it crosses.
+
+    One pass over the routed rows: each row is its topic's stage, and
+    save-topic and light-control rows also stand for the archive and egress
+    stages.  The bridge stage comes from the device messages.
+    """
     routed = bus.routed(spark, folder)
+    save = F.col("topic") == schemas.SAVE_TOPIC
+    light = F.col("topic") == schemas.LIGHT_TOPIC
+    null_value = F.col("value").isNull()
+
+    def row(stage, bad):
+        return F.struct(stage.alias("stage"), F.col("msg_id").alias("id"), bad.alias("bad"))
+
+    stages = F.array(
+        row(F.col("topic"), null_value),
+        F.when(save, row(F.lit("archive"), ~is_json_object(F.col("value"), allow_duplicate_keys=True))),
+        F.when(light, row(F.lit("bridge_out"), null_value)))
+    routed_rows = routed.select(F.inline(F.filter(stages, lambda x: x.isNotNull())))
     ingest = bridge.bridge_ingest(sources.read_table(spark, folder, "device_messages"))
-    save = routed.where(F.col("topic") == schemas.SAVE_TOPIC)
-    light = routed.where(F.col("topic") == schemas.LIGHT_TOPIC)
-    stages = {"bridge_in": (ingest, "landing_id", F.col("error").isNotNull())}
-    for topic in schemas.CHAIN:
-        stages[topic] = (routed.where(F.col("topic") == topic), "msg_id", F.col("value").isNull())
-    stages["archive"] = (save, "msg_id", ~is_json_object(F.col("value"), allow_duplicate_keys=True))
-    stages["bridge_out"] = (light, "msg_id", F.col("value").isNull())
-    return monitoring.audit_rows(stages)
+    bridge_rows = ingest.select(F.lit("bridge_in").alias("stage"), F.col("landing_id").cast("string").alias("id"),
+                                F.col("error").isNotNull().alias("bad"))
+    return routed_rows.unionByName(bridge_rows)

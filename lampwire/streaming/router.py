@@ -47,7 +47,7 @@ def route_by_batch(records: DataFrame, out_dir: str, checkpoint: str, tag: dict
 def archive_to_collection(records: DataFrame, archive_dir: str, rejects_dir: str, checkpoint: str,
                           available_now: bool = True):
     """Append save-topic documents to the archive and error rows to the rejects table."""
-    saved = routing.topic_rows(routed_stream(records), schemas.SAVE_TOPIC)
+    saved = routing.route_to(records, schemas.SAVE_TOPIC)
     docs = archive.archive_documents(saved)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -70,7 +70,7 @@ def fan_out_subscribers(records: DataFrame, out_dirs: dict[str, str], checkpoint
     Subscribers progress independently; each receives every save-topic
     message (value unchanged, nulls included) exactly once.
     """
-    saved = routing.topic_rows(routed_stream(records), schemas.SAVE_TOPIC).select("msg_id", "value")
+    saved = routing.route_to(records, schemas.SAVE_TOPIC).select("msg_id", "value")
     queries = {}
     for name, out in out_dirs.items():
         q = start(saved, checkpoints[name], available_now).format("parquet").start(out)
@@ -97,7 +97,7 @@ def device_state_updates(records: DataFrame, out_dir: str, checkpoint: str, avai
     ``out_dir/batch=<id>``; ``current_device_state`` reads the latest row of
     every device.
     """
-    light = routing.topic_rows(routed_stream(records), schemas.LIGHT_TOPIC)
+    light = routing.route_to(records, schemas.LIGHT_TOPIC)
     state = commands.device_state(commands.actuator_actions(light))
 
     def write(batch: DataFrame, batch_id: int) -> None:
