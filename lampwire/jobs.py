@@ -18,8 +18,8 @@ from lampwire.session import build_session
 
 TOPIC_JOBS = {"route_topics", "route_topics_lenient", "publish_web_commands", "forward_topic",
               "mirror_topics", "ingest_lines"}
-SPLIT_JOBS = {"archive_saved_messages", "actuator_egress", "actuator_actions", "ingest_device_json",
-              "bridge_ingest_scans"}
+SPLIT_JOBS = {"archive_saved_messages": "msg_id", "actuator_egress": "msg_id", "actuator_actions": "msg_id",
+              "ingest_device_json": "landing_id", "bridge_ingest_scans": "landing_id"}
 LINE_JOBS = {"export_lines"}
 
 
@@ -38,7 +38,8 @@ def run(spark, name: str, data: str, out: str, mode: str = "overwrite") -> None:
     if name in LINE_JOBS:
         sinks.write_lines(df, out, mode=mode)
     elif name in SPLIT_JOBS:
-        sinks.write_split(df, os.path.join(out, "ok"), os.path.join(out, "rejects"), mode=mode)
+        sinks.write_split(df, os.path.join(out, "ok"), os.path.join(out, "rejects"), mode=mode,
+                          key=SPLIT_JOBS[name])
     elif name in TOPIC_JOBS:
         sinks.write_topics(df, out, mode=mode)
     else:
@@ -50,7 +51,8 @@ def main(argv=None) -> None:
     parser.add_argument("job")
     parser.add_argument("--data", required=True, help="folder holding the landed tables")
     parser.add_argument("--out", required=True, help="output folder")
-    parser.add_argument("--mode", default="overwrite")
+    parser.add_argument("--mode", default="overwrite",
+                        help="overwrite, or append (append-only jobs then skip rows already stored)")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master)

@@ -13,19 +13,54 @@ from pyspark.sql import functions as F
 
 
 def write_topics(routed: DataFrame, path: str, mode: str = "append") -> None:
-    """Each topic's rows under ``path/topic=<name>`` (the topic each row names, unchecked)."""
-    routed.write.mode(mode).partitionBy("topic").parquet(path)
+    """Each topic's rows under ``path/topic=<name>`` (the topic each row names, unchecked).
+
+    With ``mode="overwrite"`` only the topics present in ``routed`` are
+    replaced (dynamic partition overwrite), so rerunning a job is idempotent
+    and leaves other topics alone.
+    """
+    writer = routed.write.mode(mode).partitionBy("topic")
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
+def _exists(spark, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(jvm_path)
+
+
+def append_new(rows: DataFrame, path: str, key: str) -> None:
+    """Append only rows whose ``key`` is not stored at ``path`` yet.
+
+    Rerunning an append-only job (archive documents, bridged records) after a
+    failure or over overlapping input then neither loses nor repeats rows:
+    stored keys are removed with an anti join before the append.
+    """
+    spark = rows.sparkSession
+    if _exists(spark, path):
+        stored = spark.read.parquet(path).select(F.col(key).alias("_stored")).distinct()
+        rows = rows.join(stored, rows[key] == stored["_stored"], "left_anti")
+    rows.write.mode("append").parquet(path)
 
 
-def write_split(rows: DataFrame, good_path: str, rejects_path: str, mode: str = "append") -> None:
+def write_split(rows: DataFrame, good_path: str, rejects_path: str, mode: str = "append",
+                key: str | None = None) -> None:
     """Rows without ``error`` to ``good_path``, the others to ``rejects_path``.
 
-    The input is persisted for the two writes so it is computed once.
+    With ``key`` and ``mode="append"`` both sides use ``append_new``, so a
+    rerun adds no duplicates.  The input is persisted for the two writes.
     """
     rows = rows.persist()
     try:
-        rows.where(F.col("error").isNull()).write.mode(mode).parquet(good_path)
-        rows.where(F.col("error").isNotNull()).write.mode(mode).parquet(rejects_path)
+        good, bad = rows.where(F.col("error").isNull()), rows.where(F.col("error").isNotNull())
+        if key and mode == "append":
+            append_new(good, good_path, key)
+            append_new(bad, rejects_path, key)
+        else:
+            good.write.mode(mode).parquet(good_path)
+            bad.write.mode(mode).parquet(rejects_path)
     finally:
         rows.unpersist()
 
