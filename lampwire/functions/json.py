@@ -63,6 +63,17 @@ def _as_written(text: Column, kind: Column) -> Column:
                   F.when(nested, _combine_surrogates(text)).otherwise(text)).otherwise(text)
 
 
+def bind(value: Column, fn) -> Column:
+    """``fn(value)`` with ``value`` evaluated once, however often ``fn`` refers to it.
+
+    Catalyst does not share a sub-expression used inside conditional branches,
+    so a parsed struct referenced per field would be parsed per reference;
+    passing it as the lambda variable of a one-element ``transform`` computes
+    it once.
+    """
+    return F.transform(F.array(value), fn)[0]
+
+
 def _field_map(value: Column) -> Column:
     kinds = F.from_json(value, "map<string,variant>", STRICT)
     return F.transform_values(_strict_map(value), lambda k, v: _as_written(v, kinds[k]))
@@ -97,9 +108,9 @@ def object_struct(value: Column, names, allow_duplicate_keys: bool = True) -> Co
     """
     schema = "struct<" + ",".join(f"`{n}`:string" for n in names) + ">"
     kinds_schema = "struct<" + ",".join(f"`{n}`:variant" for n in names) + ">"
-    parsed = F.from_json(value, schema, STRICT)
     kinds = F.from_json(value, kinds_schema, STRICT)
-    fixed = F.struct(*[_as_written(parsed[n], kinds[n]).alias(n) for n in names])
+    fixed = bind(F.from_json(value, schema, STRICT),
+                 lambda parsed: F.struct(*[_as_written(parsed[n], kinds[n]).alias(n) for n in names]))
     return F.when(is_json_object(value, allow_duplicate_keys), fixed)
 
 

@@ -18,11 +18,11 @@ def to_document(value: Column) -> Column:
     counts, the key is listed once at its first place).  Anything else gives
     error 'not_an_object' and null fields.
     """
-    ok = jf.is_json_object(value, allow_duplicate_keys=True)
     parsed = jf.object_struct(value, DOCUMENT_FIELDS)
-    return F.struct(*[F.when(ok, parsed[n]).alias(n) for n in DOCUMENT_FIELDS],
-                    F.when(ok, jf.object_keys(value)).alias("fields"),
-                    F.when(~ok, F.lit("not_an_object")).alias("error"))
+    return jf.bind(parsed, lambda p: F.struct(
+        *[p[n].alias(n) for n in DOCUMENT_FIELDS],
+        F.when(p.isNotNull(), jf.object_keys(value)).alias("fields"),
+        F.when(p.isNull(), F.lit("not_an_object")).alias("error")))
 
 
 def archive_documents(save_rows: DataFrame) -> DataFrame:

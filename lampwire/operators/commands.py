@@ -58,9 +58,9 @@ def actuator_actions(light_rows: DataFrame, source_key: str = "source",
 
 def command_error(value: Column, source_key: str = "source", light_key: str = "light") -> Column:
     """Why a command payload cannot act on a device: 'not_json', 'missing_field' or null."""
-    f = jf.object_struct(value, [source_key, light_key])
-    return (F.when(f.isNull(), F.lit("not_json"))
-             .when(f[source_key].isNull() | f[light_key].isNull(), F.lit("missing_field")))
+    return jf.bind(jf.object_struct(value, [source_key, light_key]), lambda f: (
+        F.when(f.isNull(), F.lit("not_json"))
+         .when(f[source_key].isNull() | f[light_key].isNull(), F.lit("missing_field"))))
 
 
 def delivered(actions: DataFrame) -> DataFrame:
