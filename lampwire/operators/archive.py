@@ -25,6 +25,11 @@ def to_document(value: Column) -> Column:
         F.when(p.isNull(), F.lit("not_an_object")).alias("error")))
 
 
+def archive_error(value: Column) -> Column:
+    """Why a saved payload cannot be archived: 'not_an_object', or null."""
+    return F.when(~jf.is_json_object(value, allow_duplicate_keys=True), F.lit("not_an_object"))
+
+
 def archive_documents(save_rows: DataFrame) -> DataFrame:
     """One document row per message reaching the save topic -- append-only, no dedup by payload."""
     docs = project_once(save_rows, "msg_id", "device_id", "timestamp", to_document(F.col("value")).alias("d"))

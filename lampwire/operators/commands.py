@@ -22,11 +22,12 @@ KNOWN_ACTIONS = ("on", "off", "blink")
 
 
 def dispatch_action(light: Column) -> Column:
-    """Exact match of the light literal: on, off, blink; anything else is 'none'."""
-    return (F.when(light == F.lit(schemas.LIGHT_ON), F.lit("on"))
-             .when(light == F.lit(schemas.LIGHT_OFF), F.lit("off"))
-             .when(light == F.lit(schemas.LIGHT_BLINK), F.lit("blink"))
-             .otherwise(F.lit("none")))
+    """Exact match of the light literal: on, off, blink; anything else (null included) is 'none'.
+
+    A map lookup reads ``light`` once, however expensive the expression is.
+    """
+    actions = F.create_map(*[F.lit(x) for pair in schemas.ACTIONS.items() for x in pair])
+    return F.coalesce(F.try_element_at(actions, light), F.lit("none"))
 
 
 def actuator_actions(light_rows: DataFrame, source_key: str = "source",

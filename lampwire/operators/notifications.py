@@ -16,13 +16,13 @@ def notification_messages(records: DataFrame, key: str = "body") -> DataFrame:
     objects and arrays come back as their JSON text.
     """
     value = F.col("value")
-    ok = jf.is_json_object(value, allow_duplicate_keys=True)
-    body = jf.object_struct(value, [key])[key]
-    has = jf.object_has_key(value, key)
-    error = F.when(~ok, F.lit("not_json")).when(~has, F.lit("missing_body"))
-    return project_once(records, "partition", "offset", "timestamp",
-                          F.when(ok & has, body).alias("message"), error.alias("error"),
-                          msg_id().alias("_id"), value.alias("_raw"))
+    parsed = F.struct(jf.object_struct(value, [key]).alias("p"), jf.object_has_key(value, key).alias("has"))
+    result = jf.bind(parsed, lambda b: F.struct(
+        F.when(b["p"].isNotNull() & b["has"], b["p"][key]).alias("message"),
+        F.when(b["p"].isNull(), F.lit("not_json")).when(~b["has"], F.lit("missing_body")).alias("error")))
+    return project_once(records, "partition", "offset", "timestamp", result.alias("_r"),
+                        msg_id().alias("_id"), value.alias("_raw")).select(
+        "partition", "offset", "timestamp", "_r.message", "_r.error", "_id", "_raw")
 
 
 def notification_feed(records: DataFrame, key: str = "body") -> DataFrame:

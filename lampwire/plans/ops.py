@@ -112,7 +112,7 @@ def payload_rejects(spark: SparkSession, folder: str) -> DataFrame:
         F.col("error").alias("reason"), "raw")
     routed = bus.routed(spark, folder).where(F.col("topic").isin(schemas.SAVE_TOPIC, schemas.LIGHT_TOPIC))
     is_save = F.col("topic") == schemas.SAVE_TOPIC
-    reason = F.when(is_save, arch.to_document(F.col("value"))["error"]).otherwise(cmd.command_error(F.col("value")))
+    reason = F.when(is_save, arch.archive_error(F.col("value"))).otherwise(cmd.command_error(F.col("value")))
     staged = rec.project_once(
         routed, F.when(is_save, F.lit("archive")).otherwise(F.lit("actuator")).alias("stage"),
         F.col("msg_id").alias("id"), reason.alias("reason"), F.col("value").alias("raw"))
