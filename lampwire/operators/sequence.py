@@ -137,7 +137,7 @@ def running_scan(df: DataFrame, keys: list[str], order: list[str],
     local = rows.select(*local_cols)
     if not any_hot:
         return local.select(*[F.col(c) for c in base_cols],
-                            *([F.col("_lseq").alias(seq_col)] if seq_col else []),
+                            *([F.col("_lseq").cast("long").alias(seq_col)] if seq_col else []),
                             *[F.col(o) for o in last_before], *[F.col(o) for o in max_before])
 
     order_struct = F.struct(*[F.col(c) for c in order])
@@ -162,7 +162,7 @@ def running_scan(df: DataFrame, keys: list[str], order: list[str],
 
     result = [F.col(c) for c in base_cols]
     if seq_col:
-        result.append((F.col("_lseq") + F.coalesce(F.col("_carry_n"), F.lit(0))).alias(seq_col))
+        result.append((F.col("_lseq") + F.coalesce(F.col("_carry_n"), F.lit(0))).cast("long").alias(seq_col))
     for out_col in last_before:
         result.append(F.coalesce(F.col(out_col), F.col(f"_c_{out_col}")).alias(out_col))
     for out_col in max_before:
