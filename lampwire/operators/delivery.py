@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lampwire.functions.time import millis_between, whole_millis_between
-from lampwire.operators.sequence import exact_percentiles
+from lampwire.operators.sequence import exact_percentiles, materialized
 
 
 def receipts_by_message(receipts: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def delivery_report(sent: DataFrame, receipts: DataFrame) -> DataFrame:
     """
     per_msg = receipts_by_message(receipts)
     s = sent.select("msg_id", F.col("entry_topic").alias("topic"), "timestamp")
-    joined = s.join(per_msg, "msg_id", "full_outer")
+    # the join feeds both the counts and the percentile ranks: checkpoint it once
+    joined = materialized(s.join(per_msg, "msg_id", "full_outer"))
     is_sent = F.col("timestamp").isNotNull() | F.col("topic").isNotNull()
     counts = joined.groupBy(F.when(is_sent, F.col("topic")).alias("topic")).agg(
         F.count_if(is_sent).alias("sent"),
@@ -46,7 +47,7 @@ def delivery_report(sent: DataFrame, receipts: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(~is_sent, F.col("receipts"))), F.lit(0)).cast("long").alias("unexpected"))
     lat = (joined.where(is_sent & F.col("receipts").isNotNull())
            .select("topic", millis_between(F.col("first_received_at"), F.col("timestamp")).alias("latency_ms")))
-    pct = exact_percentiles(lat, ["topic"], "latency_ms", {"p50_ms": 0.5, "p99_ms": 0.99})
+    pct = exact_percentiles(lat, ["topic"], "latency_ms", {"p50_ms": 0.5, "p99_ms": 0.99}, materialize=False)
     pct = pct.select(F.col("topic").alias("_pt"), "p50_ms", "p99_ms")
     return (counts.join(pct, counts.topic.eqNullSafe(pct._pt), "left")
             .select("topic", "sent", "received", "lost", "duplicated", "unexpected", "p50_ms", "p99_ms"))
@@ -68,8 +69,8 @@ def duplicate_deliveries(receipts: DataFrame) -> DataFrame:
 
 def latency_by_device(sent: DataFrame, receipts: DataFrame) -> DataFrame:
     """Per device: received messages, exact p50/p99 and the worst latency."""
-    lat = latencies(sent, receipts).where(F.col("device_id").isNotNull())
-    pct = exact_percentiles(lat, ["device_id"], "latency_ms", {"p50_ms": 0.5, "p99_ms": 0.99})
+    lat = materialized(latencies(sent, receipts).where(F.col("device_id").isNotNull()))
+    pct = exact_percentiles(lat, ["device_id"], "latency_ms", {"p50_ms": 0.5, "p99_ms": 0.99}, materialize=False)
     worst = lat.groupBy(F.col("device_id").alias("_d")).agg(F.max("latency_ms").alias("max_ms"))
     return (pct.join(worst, pct.device_id == worst._d)
             .select("device_id", F.col("count").alias("received"), "p50_ms", "p99_ms", "max_ms"))

@@ -171,7 +171,8 @@ def running_scan(df: DataFrame, keys: list[str], order: list[str],
 
 
 def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
-                      percentiles: dict[str, float], rows_per_piece: int | None = None) -> DataFrame:
+                      percentiles: dict[str, float], rows_per_piece: int | None = None,
+                      materialize: bool | None = None) -> DataFrame:
     """Exact percentiles with linear interpolation between closest ranks, per group.
 
     Position ``p * (count - 1)`` in ascending order, interpolated between the
@@ -179,7 +180,7 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
     gathered into a single task; only the rows at the target ranks survive
     to the final aggregate.  Null values are ignored.
     """
-    vals = materialized(df.where(F.col(value_col).isNotNull()).select(*group_cols, value_col))
+    vals = materialized(df.where(F.col(value_col).isNotNull()).select(*group_cols, value_col), materialize)
     ranked = running_scan(vals, group_cols, [value_col], seq_col="_rank", rows_per_piece=rows_per_piece,
                           materialize=False)
     counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
