@@ -75,3 +75,18 @@ def write_table(rows: DataFrame, path: str, mode: str = "overwrite", partition_b
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def to_broker(rows: DataFrame, bootstrap_servers: str, checkpoint: str, topic: str | None = None):
+    """Stream rows to the broker: key and value as UTF-8, to ``topic`` or each row's ``topic``.
+
+    Needs Spark's Kafka connector on the classpath.  Delivery is at least
+    once, as with any broker sink; consumers key on ``msg_id``-style ids.
+    """
+    out = rows.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+                      *([] if topic else [F.col("topic")]))
+    writer = (out.writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("checkpointLocation", checkpoint))
+    if topic:
+        writer = writer.option("topic", topic)
+    return writer.start()

@@ -70,3 +70,30 @@ def ingest_lines(texts: DataFrame, topic: str = schemas.LINES_TOPIC,
     return (texts.select(F.col(id_col).alias(id_col), F.posexplode(lines).alias("pos", "value"))
             .select(id_col, (F.col("pos") + 1).cast("int").alias("line_no"),
                     F.lit(topic).alias("topic"), "value"))
+
+
+def broker_records(spark: SparkSession, bootstrap_servers: str, topics: str | None = None,
+                   pattern: str | None = None, starting_offsets: str = "earliest",
+                   **options: str) -> DataFrame:
+    """Stream broker records in the bus record layout (needs Spark's Kafka connector on the classpath).
+
+    Keys and values arrive as bytes and are decoded as UTF-8 (invalid bytes
+    become U+FFFD); ``device_id`` is null because the broker does not carry it.
+    ``startingOffsets`` applies only to a query's first start; after that its
+    checkpoint decides where reading resumes.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("startingOffsets", starting_offsets))
+    if pattern:
+        reader = reader.option("subscribePattern", pattern)
+    else:
+        reader = reader.option("subscribe", topics)
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    raw = reader.load()
+    return raw.select(
+        "topic", "partition", "offset", F.col("timestamp").cast("timestamp_ntz").alias("timestamp"),
+        F.make_valid_utf8(F.col("key").cast("string")).alias("key"),
+        F.make_valid_utf8(F.col("value").cast("string")).alias("value"),
+        F.lit(None).cast("string").alias("device_id"))

@@ -25,10 +25,13 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def start(df: DataFrame, checkpoint: str, available_now: bool = True, **opts):
+def start(df: DataFrame, checkpoint: str, available_now: bool = True, interval: str | None = None, **opts):
+    """A stream writer with its checkpoint and trigger: ``availableNow``, or every ``interval``."""
     writer = df.writeStream.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
+    elif interval:
+        writer = writer.trigger(processingTime=interval)
     for k, v in opts.items():
         writer = writer.option(k, v)
     return writer

@@ -20,15 +20,17 @@ def routed_stream(records: DataFrame, mode: str = "json") -> DataFrame:
 
 
 def route_to_topics(records: DataFrame, out_dir: str, checkpoint: str, mode: str = "json",
-                    available_now: bool = True):
+                    available_now: bool = True,
+                    interval: str | None = None):
     """Write every chain topic's rows to ``out_dir/topic=<name>`` with the file sink."""
-    q = (start(routed_stream(records, mode), checkpoint, available_now)
+    q = (start(routed_stream(records, mode), checkpoint, available_now, interval)
          .format("parquet").partitionBy("topic").start(out_dir))
     return run_to_end(q) if available_now else q
 
 
 def route_by_batch(records: DataFrame, out_dir: str, checkpoint: str, tag: dict | None = None,
-                   mode: str = "json", available_now: bool = True):
+                   mode: str = "json", available_now: bool = True,
+                   interval: str | None = None):
     """Route with ``foreachBatch``: batch ``b`` lands in ``out_dir/batch=b/topic=...``.
 
     ``tag`` adds literal columns (for example the run number).  A retried
@@ -40,12 +42,13 @@ def route_by_batch(records: DataFrame, out_dir: str, checkpoint: str, tag: dict
         out = batch.select("*", *[F.lit(v).alias(k) for k, v in tag.items()])
         out.write.mode("overwrite").partitionBy("topic").parquet(os.path.join(out_dir, f"batch={batch_id}"))
 
-    q = start(routed_stream(records, mode), checkpoint, available_now).foreachBatch(write).start()
+    q = start(routed_stream(records, mode), checkpoint, available_now, interval).foreachBatch(write).start()
     return run_to_end(q) if available_now else q
 
 
 def archive_to_collection(records: DataFrame, archive_dir: str, rejects_dir: str, checkpoint: str,
-                          available_now: bool = True):
+                          available_now: bool = True,
+                          interval: str | None = None):
     """Append save-topic documents to the archive and error rows to the rejects table."""
     saved = routing.route_to(records, schemas.SAVE_TOPIC)
     docs = archive.archive_documents(saved)
@@ -59,12 +62,12 @@ def archive_to_collection(records: DataFrame, archive_dir: str, rejects_dir: str
         finally:
             batch.unpersist()
 
-    q = start(docs, checkpoint, available_now).foreachBatch(write).start()
+    q = start(docs, checkpoint, available_now, interval).foreachBatch(write).start()
     return run_to_end(q) if available_now else q
 
 
 def fan_out_subscribers(records: DataFrame, out_dirs: dict[str, str], checkpoints: dict[str, str],
-                        available_now: bool = True) -> dict:
+                        available_now: bool = True, interval: str | None = None) -> dict:
     """Give every subscriber of the save topic its own stream: one query, sink and checkpoint each.
 
     Subscribers progress independently; each receives every save-topic
@@ -73,21 +76,23 @@ def fan_out_subscribers(records: DataFrame, out_dirs: dict[str, str], checkpoint
     saved = routing.route_to(records, schemas.SAVE_TOPIC).select("msg_id", "value")
     queries = {}
     for name, out in out_dirs.items():
-        q = start(saved, checkpoints[name], available_now).format("parquet").start(out)
+        q = start(saved, checkpoints[name], available_now, interval).format("parquet").start(out)
         queries[name] = run_to_end(q) if available_now else q
     return queries
 
 
 def serve_notifications(records: DataFrame, out_dir: str, checkpoint: str,
-                        topic: str = schemas.NOTIFICATION_TOPIC, available_now: bool = True):
+                        topic: str = schemas.NOTIFICATION_TOPIC, available_now: bool = True,
+                        interval: str | None = None):
     """Notification messages of each new record, written once with the file sink."""
     recs = distinct_records(records.where(F.col("topic") == F.lit(topic)))
-    q = (start(notifications.notification_feed(recs), checkpoint, available_now)
+    q = (start(notifications.notification_feed(recs), checkpoint, available_now, interval)
          .format("parquet").start(out_dir))
     return run_to_end(q) if available_now else q
 
 
-def device_state_updates(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
+def device_state_updates(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+                         interval: str | None = None):
     """Maintain per-device display and torch state as commands stream in.
 
     The state is a streaming aggregate keyed by device: ``max_by`` on the
@@ -103,7 +108,7 @@ def device_state_updates(records: DataFrame, out_dir: str, checkpoint: str, avai
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
 
-    q = (start(state, checkpoint, available_now).outputMode("update")
+    q = (start(state, checkpoint, available_now, interval).outputMode("update")
          .foreachBatch(write).start())
     return run_to_end(q) if available_now else q
 
