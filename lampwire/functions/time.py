@@ -46,12 +46,21 @@ def utc_timestamp(value: dt.datetime | str) -> Column:
 
 
 def micros(ts: Column | str) -> Column:
-    """Microseconds since the epoch of an NTZ timestamp."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), F.col(ts) if isinstance(ts, str) else ts)
+    """Microseconds since the epoch of an NTZ timestamp, read as UTC wall-clock time.
+
+    Built from the date and the time-of-day fields, which do not depend on
+    the session time zone (``timestamp_diff`` does, around daylight-saving
+    changes, even for zone-less input).
+    """
+    t = F.col(ts) if isinstance(ts, str) else ts
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    minutes = (F.hour(t) * 60 + F.minute(t)).cast("long")
+    seconds = F.extract(F.lit("SECOND"), t)
+    return days * F.lit(MICROS_PER_DAY) + minutes * F.lit(60_000_000) + (seconds * 1_000_000).cast("long")
 
 
 def from_micros(us: Column) -> Column:
-    """NTZ timestamp from microseconds since the epoch."""
+    """NTZ timestamp from microseconds since the epoch (zone-free arithmetic on NTZ)."""
     return F.timestamp_add("MICROSECOND", us, _epoch())
 
 

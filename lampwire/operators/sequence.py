@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lampwire.functions.time import micros
 from lampwire.operators.joins import BROADCAST_ROW_LIMIT
 
 PIECE = "_piece"
@@ -39,9 +40,10 @@ MAX_PIECES = 20_000
 def _sortable_number(df: DataFrame, name: str) -> Column:
     """A numeric column ordered like ``name`` (timestamps as epoch microseconds)."""
     dtype = df.schema[name].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")),
-                                F.col(name).cast("timestamp_ntz"))
+    if isinstance(dtype, T.TimestampNTZType):
+        return micros(name)
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(F.col(name))
     if isinstance(dtype, T.DateType):
         return F.unix_date(F.col(name)).cast("long")
     if isinstance(dtype, T.NumericType):
