@@ -57,3 +57,45 @@ def test_forward_keeps_the_multiset_of_keys_and_values(spark, pairs):
     out = routing.forward(df, schemas.SCAN_TOPIC, schemas.SOURCE_DB_TOPIC).collect()
     assert sorted((r.key or "", r.value or "") for r in out) == sorted((k or "", v or "") for k, v in pairs)
     assert all(r.topic == schemas.SOURCE_DB_TOPIC for r in out)
+
+
+def _router_fields(value):
+    """Plain-Python statement of the router's parsing, written from its description."""
+    if value is None:
+        return None
+    fields = {}
+    for piece in value.replace("{", "").replace("}", "").split(","):
+        parts = piece.split(":")
+        while parts and parts[-1] == "":
+            parts.pop()
+        if len(parts) != 2:
+            continue
+
+        def clean(s):
+            i, j = 0, len(s)
+            while i < j and ord(s[i]) <= 0x20:
+                i += 1
+            while j > i and ord(s[j - 1]) <= 0x20:
+                j -= 1
+            return s[i:j].replace('"', "")
+        fields[clean(parts[0])] = clean(parts[1])
+    return fields
+
+
+router_text = st.text(alphabet=st.sampled_from(list('ab"{}:, \t\n\x01é')), max_size=40)
+
+
+@SETTINGS
+@given(st.lists(st.one_of(router_text, st.none()), min_size=1, max_size=10))
+def test_router_parsing_matches_plain_python(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string")
+    got = {r.i: r.f for r in df.select("i", lf.extract_fields(F.col("value")).alias("f")).collect()}
+    rendered = {r.i: r.s for r in df.select("i", lf.strip_fields_lenient(F.col("value"), ()).alias("s")).collect()}
+    for i, v in enumerate(values):
+        expected = _router_fields(v)
+        assert got[i] == expected, (v, got[i], expected)
+        if expected is None:
+            assert rendered[i] is None
+        else:
+            body = ",".join(f'"{k}":"{expected[k]}"' for k in sorted(expected))
+            assert rendered[i] == "{" + body + "}"
