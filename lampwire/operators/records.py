@@ -20,7 +20,7 @@ def msg_id(topic: Column | str = "topic", partition: Column | str = "partition",
                        (F.col(offset) if isinstance(offset, str) else offset).cast("string"))
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
+def distinct_records(records: DataFrame, spread_copies: bool = False) -> DataFrame:
     """One row per broker position (topic, partition, offset).
 
     Landed copies are whole-row repeats, so in batch this is ``distinct`` over
@@ -28,8 +28,19 @@ def distinct_records(records: DataFrame) -> DataFrame:
     keeping the first of each position), combined map-side so repeats collapse
     before the shuffle; positions are near-unique, so no key is hot.  On a
     stream it is a deduplication on the position, one state entry each.
+
+    A stream has no map-side combining, so a record landed very many times in
+    one micro-batch sends all its copies to one task.  ``spread_copies`` adds
+    a first deduplication per (position, input partition), which spreads such
+    copies over many tasks and passes at most one per input partition on to
+    the exact deduplication by position; it costs a second shuffle and state
+    entry per record, so it is meant for sources known to repeat records in
+    bulk.
     """
     if records.isStreaming:
+        if spread_copies:
+            salted = records.withColumn("_source_part", F.spark_partition_id())
+            records = salted.dropDuplicates([*POSITION, "_source_part"]).drop("_source_part")
         return records.dropDuplicates(POSITION)
     return records.distinct()
 

@@ -13,17 +13,21 @@ from lampwire.operators.records import distinct_records
 from lampwire.streaming import run_to_end, start
 
 
-def routed_stream(records: DataFrame, mode: str = "json") -> DataFrame:
-    """Chain rows of a record stream; landed copies are dropped by position state."""
+def routed_stream(records: DataFrame, mode: str = "json", spread_copies: bool = False) -> DataFrame:
+    """Chain rows of a record stream; landed copies are dropped by position state.
+
+    ``spread_copies`` first removes copies per input partition (see
+    ``distinct_records``), for sources that land the same record in bulk.
+    """
     chain = records.where(F.col("topic").isin(*schemas.CHAIN))
-    return routing.route_records(distinct_records(chain), mode=mode, dedupe=False)
+    return routing.route_records(distinct_records(chain, spread_copies), mode=mode, dedupe=False)
 
 
 def route_to_topics(records: DataFrame, out_dir: str, checkpoint: str, mode: str = "json",
                     available_now: bool = True,
-                    interval: str | None = None):
+                    interval: str | None = None, spread_copies: bool = False):
     """Write every chain topic's rows to ``out_dir/topic=<name>`` with the file sink."""
-    q = (start(routed_stream(records, mode), checkpoint, available_now, interval)
+    q = (start(routed_stream(records, mode, spread_copies), checkpoint, available_now, interval)
          .format("parquet").partitionBy("topic").start(out_dir))
     return run_to_end(q) if available_now else q
 

@@ -35,13 +35,16 @@ def main(argv=None) -> None:
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
     parser.add_argument("--trigger", default=None, help="processing-time interval, e.g. '30 seconds'")
     parser.add_argument("--max-files-per-trigger", type=int, default=None)
+    parser.add_argument("--spread-copies", action="store_true",
+                        help="route: first drop copies per input partition (sources that repeat records in bulk)")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     records = landed_records(spark, args.landing, args.max_files_per_trigger)
     once = args.trigger is None
     if args.job == "route":
-        q = router.route_to_topics(records, args.out, args.checkpoint, available_now=once, interval=args.trigger)
+        q = router.route_to_topics(records, args.out, args.checkpoint, available_now=once, interval=args.trigger,
+                                   spread_copies=args.spread_copies)
     elif args.job == "archive":
         q = router.archive_to_collection(records, os.path.join(args.out, "archive"),
                                          os.path.join(args.out, "rejects"), args.checkpoint,

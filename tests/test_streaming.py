@@ -64,6 +64,15 @@ def test_route_stream_restarts_without_loss_or_repeats(spark, tmp_path):
     assert _rows(got, cols) == _rows(routing.route_records(_batch(spark)), cols)
 
 
+def test_route_stream_with_spread_copies(spark, tmp_path):
+    base, out, ck = str(tmp_path), str(tmp_path / "out"), str(tmp_path / "ck")
+    for upto in (2, 3):
+        _land(spark, base, upto)
+        router.route_to_topics(_stream(spark, base), out, ck, spread_copies=True)
+    cols = list(schemas.MESSAGE_COLUMNS)
+    assert _rows(spark.read.parquet(out), cols) == _rows(routing.route_records(_batch(spark)), cols)
+
+
 def test_route_by_batch_tags_runs(spark, tmp_path):
     base, out, ck = str(tmp_path), str(tmp_path / "out"), str(tmp_path / "ck")
     _land(spark, base, 1)
