@@ -25,10 +25,13 @@ def write_topics(routed: DataFrame, path: str, mode: str = "append") -> None:
     writer.parquet(path)
 
 
-def _exists(spark, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
+def _stored(spark, path: str) -> DataFrame | None:
+    """The table at ``path``, or None when nothing has been written there yet."""
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
 def append_new(rows: DataFrame, path: str, key: str) -> None:
@@ -38,9 +41,9 @@ def append_new(rows: DataFrame, path: str, key: str) -> None:
     failure or over overlapping input then neither loses nor repeats rows:
     stored keys are removed with an anti join before the append.
     """
-    spark = rows.sparkSession
-    if _exists(spark, path):
-        stored = spark.read.parquet(path).select(F.col(key).alias("_stored")).distinct()
+    existing = _stored(rows.sparkSession, path)
+    if existing is not None:
+        stored = existing.select(F.col(key).alias("_stored")).distinct()
         rows = rows.join(stored, rows[key] == stored["_stored"], "left_anti")
     rows.write.mode("append").parquet(path)
 
