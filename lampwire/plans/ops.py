@@ -221,3 +221,24 @@ def audit_records(spark: SparkSession, folder: str) -> DataFrame:
     bridge_rows = ingest.select(F.lit("bridge_in").alias("stage"), F.col("landing_id").cast("string").alias("id"),
                                 F.col("error").isNotNull().alias("bad"))
     return routed_rows.unionByName(bridge_rows)
+
+
+def device_receipt_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device, light commands sent after its last logged receipt: devices that went quiet.
+
+    A device that never logged a receipt counts all its commands.  The last
+    receipt per device is one row per device and is broadcast after a size
+    check, so the commands are not shuffled by device for the join (above the
+    limit, adaptive execution splits a hot device's partition); the result is
+    one partial aggregate per device.
+    """
+    from lampwire.operators.joins import broadcast_if_small
+    sent = bus.light_control(spark, folder).where(F.col("device_id").isNotNull())
+    last = (_receipts(spark, folder).where(F.col("device_id").isNotNull())
+            .groupBy(F.col("device_id").alias("_d")).agg(F.max("received_at").alias("last_receipt_at")))
+    joined = sent.join(broadcast_if_small(last), sent["device_id"] == F.col("_d"), "left")
+    after = F.col("last_receipt_at").isNull() | (F.col("timestamp") > F.col("last_receipt_at"))
+    return (joined.where(after)
+            .groupBy("device_id", "last_receipt_at")
+            .agg(F.count(F.lit(1)).alias("unacknowledged"), F.min("timestamp").alias("first_sent_at"),
+                 F.max("timestamp").alias("last_sent_at")))
