@@ -39,13 +39,16 @@ def build_session(master: str | None = None, app_name: str = "lampwire",
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint folder.
 
-    The folder comes from ``spark.checkpoint.dir``; when the session has none
-    (a local test), a folder under the system temp area is registered first.
-    Each call returns a new, unique sub-folder so runs never share state by
-    accident.
+    The folder comes from ``spark.checkpoint.dir``.  Only a local-mode session
+    without one (a test on one machine) falls back to the system temp area;
+    on a cluster a machine-local folder would not be seen by the executors,
+    so the setting is required there.  Each call returns a new, unique
+    sub-folder so runs never share state by accident.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         import tempfile
         base = tempfile.mkdtemp(prefix="lampwire-")
         spark.sparkContext.setCheckpointDir(base)
