@@ -17,7 +17,9 @@ rows, so per-key sequences are computed as a two-level prefix scan:
 
 Pieces are defined by the data, not by partition ids or sampling, so every
 consumer of the plan and every task retry sees the same pieces.  Only
-built-in window and aggregate functions are used.
+built-in window and aggregate functions are used.  Splitting needs a numeric
+or temporal first order column, and cannot divide a run of rows that share
+one value of it (such a run stays in one piece).
 """
 
 from __future__ import annotations
