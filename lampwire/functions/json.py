@@ -75,8 +75,16 @@ def bind(value: Column, fn) -> Column:
 
 
 def _field_map(value: Column) -> Column:
+    """The field map with nested values as written.
+
+    Only payloads holding a character outside the Basic Multilingual Plane
+    (raw or as an escaped surrogate) can need the fix, so the per-entry pass
+    runs for those alone.
+    """
     kinds = F.from_json(value, "map<string,variant>", STRICT)
-    return F.transform_values(_strict_map(value), lambda k, v: _as_written(v, kinds[k]))
+    fixed = F.transform_values(_strict_map(value), lambda k, v: _as_written(v, kinds[k]))
+    wide = value.rlike(r"[\x{10000}-\x{10FFFF}]|\\u[dD][89abAB]")
+    return F.when(wide, fixed).otherwise(_strict_map(value))
 
 
 def is_json_object(value: Column, allow_duplicate_keys: bool = False) -> Column:
