@@ -13,6 +13,7 @@ from lampwire.operators.joins import broadcast_if_small
 WEIGHTS = (5, 2, 1)
 #: Documents that one task rounds together, and residual groups that meet in one node of the tree.
 BUCKET_ROWS, FAN_IN = 20_000, 32
+TRIES = 16
 SETTLED = "doc_id long, source string, size long, bucket long, copies double"
 
 
@@ -74,14 +75,19 @@ def _round_pairs(sizes: np.ndarray, shares: np.ndarray, draws: np.ndarray) -> np
 def _settle(level: int, last: bool, seed: int):
     def settle(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["size", "doc_id"], ascending=[False, True], ignore_index=True)
-        draws = np.random.default_rng([seed, level, *(int(k) for k in key)]).random(len(rows))
+        random = np.random.default_rng([seed, level, *(int(k) for k in key)])
         whole = np.floor(rows["copies"].to_numpy())
         shares = rows["copies"].to_numpy() - whole
         for at in rows.groupby("source", dropna=False, sort=False).indices.values():
-            part = _round_pairs(rows["size"].to_numpy()[at], shares[at], draws[at])
-            if last:
-                part = np.where((part > 0) & (part < 1), draws[at] < part, part)
-            shares[at] = part
+            sizes, best = rows["size"].to_numpy()[at], np.inf
+            for _ in range(TRIES):  # until the document left with a fraction is small beside the others
+                tried = _round_pairs(sizes, shares[at], random.random(len(at)))
+                left = sizes[(tried > 0) & (tried < 1)].sum()
+                if left < best:
+                    part, best = tried, left
+                if left <= sizes.sum() / 100:
+                    break
+            shares[at] = np.where((part > 0) & (part < 1), random.random() < part, part) if last else part
         return rows.assign(copies=whole + shares)[["doc_id", "source", "size", "bucket", "copies"]]
     return settle
 
