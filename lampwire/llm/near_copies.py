@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lampwire.llm.common import stored, table
+from lampwire.llm.hashing import STEP, Shingles, mixed
 from lampwire.operators.joins import broadcast_if_small
 
 #: Documents that share a token before it counts as frequent.
@@ -19,46 +20,6 @@ REACH = 8
 #: Documents in a block, and in a bundle of small clusters, that one task compares.
 BLOCK_DOCS = 512
 
-_STEP = np.uint64(0x9E3779B97F4A7C15)
-_BYTES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
-_BLANK = np.zeros(256, bool)
-_BLANK[[9, 10, 11, 12, 13, 32]] = True
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-class Shingles:
-    """Hashes of a text's sequences of ``words`` words, sorted and distinct."""
-
-    def __init__(self, words: int):
-        self.words = words
-        self._powers(1 << 16)
-
-    def _powers(self, n: int) -> None:
-        self.powers = np.concatenate([[np.uint64(1)], np.cumprod(np.full(n, _STEP))])
-        self.inverse = np.concatenate([[np.uint64(1)], np.cumprod(np.full(n, np.uint64(pow(int(_STEP), -1, 2**64))))])
-
-    def of(self, text: str | None) -> np.ndarray:
-        raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)  # lowers A-Z only
-        if len(raw) >= len(self.powers):
-            self._powers(2 * len(raw))
-        blank = np.concatenate([[True], _BLANK[raw], [True]])
-        edges = np.flatnonzero(blank[1:] != blank[:-1])
-        starts, ends = edges[::2], edges[1::2]
-        if not len(starts):
-            return np.zeros(0, np.uint64)
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTES[raw] * self.powers[:len(raw)])])
-        words = _mixed((sums[ends] - sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))
-        n = min(self.words, len(words))
-        joined = np.full(len(words) - n + 1, np.uint64(n))
-        for i in range(n):
-            joined = _mixed(joined * _STEP + words[i:len(words) - n + 1 + i])
-        return np.unique(joined)
-
 
 def _needed(n: int, percent: int) -> int:
     """Tokens that a set of ``n`` must share with any near copy."""
@@ -86,7 +47,7 @@ def _keys(n: int, shared: list, percent: int) -> np.ndarray:
     rare = tokens[:max(0, first - unique)][counts[:max(0, first - unique)] < FREQUENT]
     often = tokens[counts >= FREQUENT]
     reach = len(often) - 1 if len(often) <= 2 * REACH else REACH
-    pairs = [_mixed(often[:-gap] * _STEP + _mixed(often[gap:])) for gap in range(1, reach + 1)]
+    pairs = [mixed(often[:-gap] * STEP + mixed(often[gap:])) for gap in range(1, reach + 1)]
     return np.concatenate([rare, *pairs]).view(np.int64)
 
 
@@ -192,7 +153,7 @@ def near_copies(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 own = shingles.of(text)
                 n, first = len(own), _prefix(len(own), percent)
-                marks = own.sum(), _mixed(own + _STEP).sum()
+                marks = own.sum(), mixed(own + STEP).sum()
                 rows.append((doc_id, n, *(int(np.uint64(m).view(np.int64)) for m in marks),
                              _prefix(_needed(n, percent), percent), own[:2 * first - 1].view(np.int64)))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "mark1", "mark2", "needed", "prefix"])
