@@ -23,6 +23,7 @@ VOCABULARY = "word_bpe_49k.json"
 BLOCK = 4096
 #: Words whose ids a worker remembers.
 REMEMBERED = 1_000_000
+SIGNS = "!#$%&*,.:;?"
 
 
 class WaveletMatrix:
@@ -146,18 +147,35 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path), {}
 
 
+def _parts(word: str) -> tuple[str, ...]:
+    """A word without the signs after it, and these: the vocabulary keeps letters and signs apart.
+
+    It also lowers case; that is done here for ASCII, so that fewer words are new.
+    """
+    core = word.rstrip(SIGNS)
+    if not core or not core[-1].isalpha():
+        return (word,)
+    signs = word[len(core):]
+    if core.isascii() and "<" not in core:
+        core = core.lower()
+    return (core, signs) if signs else (core,)
+
+
 def _encode(texts: list[str], path: str, end: int) -> list[np.ndarray]:
     """Ids of each text with the end id.  No token spans white space, so each word is encoded once."""
     tokenizer, known = _tokenizer(path)
     words = [t.split() for t in texts]
-    missing = list({w for ws in words for w in ws if w not in known})
-    if len(known) + len(missing) > REMEMBERED:
+    missing = {w for ws in words for w in ws if w not in known}
+    if len(known) + 2 * len(missing) > REMEMBERED:
         known.clear()
-        missing = list({w for ws in words for w in ws})
-    for i in range(0, len(missing), 10_000):
-        part = missing[i:i + 10_000]
+        missing = {w for ws in words for w in ws}
+    parts = {w: _parts(w) for w in missing}
+    new = list({p for ps in parts.values() for p in ps if p not in known})
+    for i in range(0, len(new), 10_000):
+        part = new[i:i + 10_000]
         known.update((w, np.array(e.ids, "<u4").tobytes())
                      for w, e in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True))
+    known.update((w, b"".join([known[p] for p in ps])) for w, ps in parts.items())
     last = np.array([end], "<u4").tobytes()
     return [np.frombuffer(b"".join([*map(known.__getitem__, ws), last]), "<u4") for ws in words]
 
@@ -166,7 +184,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end: int =
                       tokens_per_file: int = 4_000_000) -> DataFrame:
     """Encode all texts and write them in ascending ``doc_id`` order into token files.
 
-    ``vocabulary`` is a file of the tokenizers library that drops white space;
+    ``vocabulary`` is a file of the tokenizers library that lowers case, drops white
+    space and splits words between letters and other signs;
     ``end`` follows each document.  Null texts count as empty.  A file ends at the
     first document that reaches ``tokens_per_file``, so one document is never
     cut.  Files get names of their own, and only those of finished tasks are
