@@ -31,8 +31,8 @@ def _prefix(n: int, percent: int) -> int:
     return n - _needed(n, percent) + 1
 
 
-def _keys(n: int, shared: list, percent: int) -> np.ndarray:
-    """Index keys of a set of ``n`` tokens; ``shared`` are those that others have too, rare ones first.
+def _keys(n: int, tokens: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """Index keys of a set of ``n`` tokens; ``tokens`` are those that others have too, rare ones first.
 
     Tokens that no other set has come first in the order, so a set with enough of
     them gets no key.  Within the prefix, each rare token is a key.  Near copies
@@ -40,10 +40,9 @@ def _keys(n: int, shared: list, percent: int) -> np.ndarray:
     is longer by ``k - 1``, so some two of them stand close together in both
     documents: pairs within ``REACH`` are keys.
     """
-    unique, first = n - len(shared), _prefix(n, percent)
+    unique, first = n - len(tokens), _prefix(n, percent)
     longer = first + max(2, first) - 1
-    tokens = np.array([t for _, t in shared[:max(0, longer - unique)]], np.int64).view(np.uint64)
-    counts = np.array([c for c, _ in shared[:len(tokens)]], np.int64)
+    tokens, counts = tokens[:max(0, longer - unique)].view(np.uint64), counts[:max(0, longer - unique)]
     rare = tokens[:max(0, first - unique)][counts[:max(0, first - unique)] < FREQUENT]
     often = tokens[counts >= FREQUENT]
     reach = len(often) - 1 if len(often) <= 2 * REACH else REACH
@@ -166,8 +165,8 @@ def near_copies(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "keys": [
-                _keys(n, [(x["count"], x["token"]) for x in shared], percent)
-                for n, shared in zip(batch["n"], batch["shared"], strict=True)]})
+                _keys(n, tokens, counts, percent)
+                for n, tokens, counts in zip(batch["n"], batch["tokens"], batch["counts"], strict=True)]})
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found, ids = [], rows["doc_id"].to_numpy()
@@ -187,7 +186,8 @@ def near_copies(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame
     tokens = chosen.select("doc_id", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("count")).where("count > 1")
     shared = tokens.join(counts, "token").groupBy("doc_id", "n").agg(
-        F.array_sort(F.collect_list(F.struct("count", "token"))).alias("shared"))
+        F.array_sort(F.collect_list(F.struct("count", "token"))).alias("shared")).select(
+        "doc_id", "n", F.col("shared.token").alias("tokens"), F.col("shared.count").alias("counts"))
     keys = stored(shared.mapInPandas(index, "doc_id long, keys array<long>").select("doc_id", F.explode("keys").alias("key")), "keys")
     first = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a != last")
     clusters = connected(keys.join(first, "key").select("a", F.col("doc_id").alias("b")))
