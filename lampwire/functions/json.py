@@ -15,7 +15,7 @@ exactly one strict JSON object with no repeated key:
 * the first non-blank character is ``{``.
 
 Field values then come from ``from_json(..., map<string,string>)``, which
-returns strings as themselves, numbers and booleans as text, JSON null as
+returns strings as themselves, numbers and booleans as text as written, JSON null as
 null and nested objects or arrays as compact JSON text with their key order.
 """
 
@@ -28,12 +28,19 @@ JSON_MAP = "map<string,string>"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-# A UTF-16 surrogate pair written as two \\u escapes, not preceded by an odd
-# number of backslashes (which would make the first backslash a literal one).
-_SURROGATE_PAIR = (r"(?<=(?<!\\)(?:\\\\){0,16})"
-                   r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}")
+# A UTF-16 surrogate pair written as two \\u escapes.  The backslashes before it
+# come in pairs, each a literal one; they are matched to be put back.
+_SURROGATE_PAIR = (r"(?<!\\)((?:\\\\)*+)"
+                   r"(\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2})")
 _NESTED = "^(OBJECT|ARRAY)"
 
+# Numbers that the parser would print differently: 1.50, 1e5, -0.
+_ODD_NUMBER = r"-0|[0-9][.eE]"
+# The next number outside of any string, after whatever stands before it.
+_NUMBER = r'\G((?:[^"\-0-9]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+# U+0001 marks numbers turned into strings ("\u0001n1.50"); its own occurrences become "\u0001s".
+_MARK = r"(?<!\\)((?:\\\\)*+)\\u0001"
+
 
 def _strict_map(value: Column) -> Column:
     return F.from_json(value, JSON_MAP, STRICT)
@@ -47,20 +54,35 @@ def _combine_surrogates(text: Column) -> Column:
     escapes; decoding them keeps nested values byte-for-byte as written.
     """
     parts = F.split(text, _SURROGATE_PAIR, -1)
-    escapes = F.regexp_extract_all(text, F.lit(_SURROGATE_PAIR), 0)
+    before, escapes = (F.regexp_extract_all(text, F.lit(_SURROGATE_PAIR), F.lit(i)) for i in (1, 2))
     chars = F.transform(escapes, lambda e: F.from_json(
         F.concat(F.lit('["'), e, F.lit('"]')), "array<string>")[0])
+    chars = F.zip_with(before, chars, lambda b, c: F.concat(b, c))
     return F.array_join(F.zip_with(parts, chars, lambda p, c: F.concat(p, F.coalesce(c, F.lit("")))), "")
 
 
-def _as_written(text: Column, kind: Column) -> Column:
-    """Nested object/array text with supplementary characters unescaped; other values unchanged.
+def keep_numbers(value: Column) -> Column:
+    """The payload with its numbers as marked strings, where parsing would change their text.
+
+    ``as_written`` takes the marks off the parsed values again.
+    """
+    own = F.regexp_replace(value, _MARK, r"$1\\u0001s")
+    return F.when(value.rlike(_ODD_NUMBER), F.regexp_replace(own, _NUMBER, r'$1"\\u0001n$2"')).otherwise(value)
+
+
+def as_written(text: Column, kind: Column) -> Column:
+    """A value parsed from ``keep_numbers`` text as the payload has it.
 
-    The value's kind is only looked up for the rare texts holding such an escape.
+    Numbers lose their marks; nested objects and arrays also get back the
+    characters that Spark escapes.  The value's ``kind``, a variant, is only looked up for
+    texts that can need it.
     """
     nested = F.coalesce(F.schema_of_variant(kind).rlike(_NESTED), F.lit(False))
-    return F.when(text.rlike(r"\\u[dD][89abAB]"),
-                  F.when(nested, _combine_surrogates(text)).otherwise(text)).otherwise(text)
+    inner = F.regexp_replace(text, r'"\\u0001n(-?[0-9][0-9.eE+\-]*+)"', "$1")
+    inner = _combine_surrogates(F.regexp_replace(inner, _MARK + "s", r"$1\\u0001"))
+    return (F.when(text.startswith("\x01n"), F.substring(text, 3, 1 << 30))
+            .when(text.rlike(r"\\u0001[ns]|\\u[dD][89abAB]") & nested, inner)
+            .otherwise(F.replace(text, F.lit("\x01s"), F.lit("\x01"))))
 
 
 def bind(value: Column, fn) -> Column:
@@ -75,16 +97,18 @@ def bind(value: Column, fn) -> Column:
 
 
 def _field_map(value: Column) -> Column:
-    """The field map with nested values as written.
+    """The field map with all values as written.
 
-    Only payloads holding a character outside the Basic Multilingual Plane
-    (raw or as an escaped surrogate) can need the fix, so the per-entry pass
-    runs for those alone.
+    Only payloads with a number that would be printed differently, or a character
+    outside the Basic Multilingual Plane (raw or as an escaped surrogate), can
+    need the fix, so the per-entry pass runs for those alone.
     """
-    kinds = F.from_json(value, "map<string,variant>", STRICT)
-    fixed = F.transform_values(_strict_map(value), lambda k, v: _as_written(v, kinds[k]))
-    wide = value.rlike(r"[\x{10000}-\x{10FFFF}]|\\u[dD][89abAB]")
-    return F.when(wide, fixed).otherwise(_strict_map(value))
+    odd = value.rlike(_ODD_NUMBER + r"|[\x{10000}-\x{10FFFF}]|\\u[dD][89abAB]")
+    fixed = bind(F.from_json(value, "map<string,variant>", STRICT), lambda kinds: F.map_from_entries(F.transform(
+        F.map_entries(_strict_map(keep_numbers(value))), lambda e: bind(
+            F.replace(e["key"], F.lit("\x01s"), F.lit("\x01")),
+            lambda key: F.struct(key.alias("key"), as_written(e["value"], kinds[key]).alias("value"))))))
+    return F.when(odd, fixed).otherwise(_strict_map(value))
 
 
 def is_json_object(value: Column, allow_duplicate_keys: bool = False) -> Column:
@@ -117,8 +141,8 @@ def object_struct(value: Column, names, allow_duplicate_keys: bool = True) -> Co
     schema = "struct<" + ",".join(f"`{n}`:string" for n in names) + ">"
     kinds_schema = "struct<" + ",".join(f"`{n}`:variant" for n in names) + ">"
     kinds = F.from_json(value, kinds_schema, STRICT)
-    fixed = bind(F.from_json(value, schema, STRICT),
-                 lambda parsed: F.struct(*[_as_written(parsed[n], kinds[n]).alias(n) for n in names]))
+    fixed = bind(F.from_json(keep_numbers(value), schema, STRICT),
+                 lambda parsed: F.struct(*[as_written(parsed[n], kinds[n]).alias(n) for n in names]))
     return F.when(is_json_object(value, allow_duplicate_keys), fixed)
 
 

@@ -13,32 +13,34 @@ ENVELOPE_SCHEMA = (
     "payload:struct<source:string,light:string,content:string,battery:string>>")
 
 
-def _is_object_text(text):
-    return F.coalesce(text.startswith("{"), F.lit(False))
+KINDS = "struct<schema:map<string,variant>,payload:map<string,variant>>"
 
 
 def unwrap(rows: DataFrame) -> DataFrame:
     """Typed scan fields and schema details of envelope records; others get 'not_envelope'.
 
     An envelope is one JSON object whose 'schema' and 'payload' are both
-    objects; everything is read by one ``from_json`` with an explicit schema.
+    objects.  A string that holds the text of an object is none.
     """
     value = F.col("value")
-    parsed = F.from_json(value, ENVELOPE_SCHEMA, jf.STRICT)
-    kinds = F.from_json(value, "map<string,string>", jf.STRICT)
+    parsed = F.from_json(jf.keep_numbers(value), ENVELOPE_SCHEMA, jf.STRICT)
+    kinds = F.from_json(value, KINDS, jf.STRICT)
     ok = (jf.is_json_object(value, allow_duplicate_keys=True)
-          & _is_object_text(F.try_element_at(kinds, F.lit("schema")))
-          & _is_object_text(F.try_element_at(kinds, F.lit("payload"))))
-    staged = rows.select("*", parsed.alias("_e"), F.coalesce(ok, F.lit(False)).alias("_ok"))
+          & kinds["schema"].isNotNull() & kinds["payload"].isNotNull())
+    staged = rows.select("*", parsed.alias("_e"), F.coalesce(ok, F.lit(False)).alias("_ok"), kinds["payload"].alias("_kinds"))
     e = F.col("_e")
+
+    def field(name):
+        return jf.as_written(e["payload"][name], F.try_element_at("_kinds", F.lit(name)))
+
     return staged.select(
         "*",
         F.when(F.col("_ok"), e["schema"]["name"]).alias("schema_name"),
         F.when(F.col("_ok"), F.transform(e["schema"]["fields"], lambda f: f["field"])).alias("field_names"),
         F.when(F.col("_ok"), e["schema"]["fields"]).alias("_fields"),
-        *[F.when(F.col("_ok"), e["payload"][n]).alias(n) for n in ("source", "light", "content")],
-        F.when(F.col("_ok"), e["payload"]["battery"].try_cast("int")).alias("battery"),
-        F.when(~F.col("_ok"), F.lit("not_envelope")).alias("error")).drop("_e", "_ok")
+        *[F.when(F.col("_ok"), field(n)).alias(n) for n in ("source", "light", "content")],
+        F.when(F.col("_ok"), field("battery").try_cast("int")).alias("battery"),
+        F.when(~F.col("_ok"), F.lit("not_envelope")).alias("error")).drop("_e", "_ok", "_kinds")
 
 
 def schema_signatures(unwrapped: DataFrame) -> DataFrame:
