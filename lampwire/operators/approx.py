@@ -39,8 +39,9 @@ def heavy_devices(light_rows: DataFrame, k: int = 10, max_items_tracked: int = 1
 
 def payload_size_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per topic: count, p50/p90/p99 and max of payload UTF-8 sizes (distinct records, non-null values)."""
-    recs = distinct_records(records.select(*POSITION, "value")).where(F.col("value").isNotNull())
-    size = utf8_length(F.col("value")).cast("long")
+    recs = distinct_records(records.where(F.col("value").isNotNull())
+                            .select(*POSITION, utf8_length(F.col("value")).cast("long").alias("size")))
+    size = F.col("size")
     q = F.percentile_approx(size, [0.5, 0.9, 0.99], accuracy)
     return (recs.groupBy("topic")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"), F.max(size).alias("max"))

@@ -126,7 +126,8 @@ def torch_on_time(actions: DataFrame, end: dt.datetime | str = "2024-04-01 00:00
     spells at +0, +1000 and +2000 ms, each cut where the next such message
     begins.  The skew-safe ``running_scan`` hands every move its predecessor,
     which closes the predecessor's spells; each device's last move (a partial
-    aggregate) runs until ``end``.  Spells are cut at UTC midnights and summed.
+    aggregate) runs until ``end``, a last blink to
+    its own end.  Spells are cut at UTC midnights and summed.
     """
     end_us = utc_micros(end)
     moves = materialized(delivered(actions).where(F.col("action").isin(*KNOWN_ACTIONS))
@@ -141,7 +142,8 @@ def torch_on_time(actions: DataFrame, end: dt.datetime | str = "2024-04-01 00:00
     open_ended = (moves.groupBy("device_id")
                   .agg(F.max_by(F.struct("_t", "action"), order).alias("_last"))
                   .select("device_id", F.col("_last._t").alias("start"),
-                          F.col("_last.action").alias("action"), F.lit(end_us).alias("stop")))
+                          F.col("_last.action").alias("action"),
+                          F.when(F.col("_last.action") == "blink", F.lit(2**62)).otherwise(F.lit(end_us)).alias("stop")))
     spans = closed.unionByName(open_ended)
 
     def spell(a, b):

@@ -21,11 +21,11 @@ def topic_offsets(records: DataFrame) -> DataFrame:
 
 def topic_hourly_traffic(records: DataFrame) -> DataFrame:
     """Records, null values and payload bytes per topic and producer-time hour."""
-    recs = distinct_records(records.select(*POSITION, "timestamp", "value"))
+    recs = distinct_records(records.select(*POSITION, "timestamp", utf8_length(F.col("value")).alias("size")))
     return (recs.groupBy("topic", utc_hour("timestamp").alias("hour"))
             .agg(F.count(F.lit(1)).alias("records"),
-                 F.count_if(F.col("value").isNull()).alias("null_values"),
-                 F.coalesce(F.sum(utf8_length(F.col("value"))), F.lit(0)).cast("long").alias("bytes")))
+                 F.count_if(F.col("size").isNull()).alias("null_values"),
+                 F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("bytes")))
 
 
 def partition_skew(records: DataFrame) -> DataFrame:
@@ -70,34 +70,3 @@ def topic_audit(records: DataFrame, declared: DataFrame) -> DataFrame:
                .when(n > 0, F.lit("ok")).otherwise(F.lit("unused")))
     return joined.select(F.coalesce(F.col("topic"), F.col("_dt")).alias("topic"), n.alias("n"),
                          status.alias("status"))
-
-
-def audit_counts(stages: dict[str, tuple[DataFrame, object]]) -> DataFrame:
-    """Messages and bad messages per stage from ``{stage: (rows, bad_condition)}``.
-
-    Each stage is one aggregate; the union has one row per stage.
-    """
-    parts = []
-    for stage, (rows, bad) in stages.items():
-        parts.append(rows.agg(F.count(F.lit(1)).alias("messages"),
-                              F.count_if(bad).alias("bad"))
-                     .select(F.lit(stage).alias("stage"), "messages", "bad"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def audit_rows(stages: dict[str, tuple[DataFrame, object, object]]) -> DataFrame:
-    """One audit row per message and boundary: ``{stage: (rows, id_column, bad_condition)}``.
-
-    The rows are what an audit table stores (stage, id, bad); ``audit_counts``
-    is their summary.
-    """
-    parts = [rows.select(F.lit(stage).alias("stage"), F.col(id_col).cast("string").alias("id"),
-                         F.coalesce(bad, F.lit(False)).alias("bad"))
-             for stage, (rows, id_col, bad) in stages.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -22,6 +22,14 @@ def light_control(spark: SparkSession, folder: str, mode: str = "json") -> DataF
     return routing.route_to(sources.bus_records(spark, folder), schemas.LIGHT_TOPIC, mode)
 
 
+def light_commands(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``light_control`` without their payloads, for jobs that only count or time them."""
+    landed = sources.bus_records(spark, folder).where(F.col("topic").isin(*schemas.CHAIN))
+    recs = rec.distinct_records(landed.select(*rec.POSITION, "timestamp", "device_id"))
+    return recs.select(rec.msg_id().alias("msg_id"), F.lit(schemas.LIGHT_TOPIC).alias("topic"),
+                       F.col("topic").alias("entry_topic"), "partition", "offset", "timestamp", "device_id")
+
+
 def route_topics(spark: SparkSession, folder: str) -> DataFrame:
     return routed(spark, folder, "json")
 

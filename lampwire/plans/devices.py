@@ -58,7 +58,7 @@ def heavy_devices_topk(spark: SparkSession, folder: str, k: int = 10) -> DataFra
     Counting is a partial aggregate; the top-k is a ``TakeOrderedAndProject``
     that keeps ``k`` rows per task, never a global sort.
     """
-    counts = (bus.light_control(spark, folder).where(F.col("device_id").isNotNull())
+    counts = (bus.light_commands(spark, folder).where(F.col("device_id").isNotNull())
               .groupBy("device_id").agg(F.count(F.lit(1)).alias("commands")))
     top = counts.orderBy(F.col("commands").desc(), F.col("device_id").asc()).limit(k)
     from pyspark.sql import Window
@@ -139,7 +139,7 @@ def device_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
 
     union = (part(sources.read_table(spark, folder, "qr_scans"), "scanned_at", "scans")
              .unionByName(part(sources.read_table(spark, folder, "web_requests"), "received_at", "requests"))
-             .unionByName(part(bus.light_control(spark, folder), "timestamp", "commands"))
+             .unionByName(part(bus.light_commands(spark, folder), "timestamp", "commands"))
              .unionByName(part(sources.read_table(spark, folder, "delivery_receipts"), "received_at", "receipts")))
     return (union.groupBy("device_id", "day")
             .agg(*[F.sum(k).alias(k) for k in ("scans", "requests", "commands", "receipts")]))
@@ -147,4 +147,4 @@ def device_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_heavy_devices(spark: SparkSession, folder: str) -> DataFrame:
     from lampwire.operators import approx
-    return approx.heavy_devices(bus.light_control(spark, folder))
+    return approx.heavy_devices(bus.light_commands(spark, folder))

@@ -48,7 +48,7 @@ def next_messages(spark: SparkSession, folder: str, n: int = 1) -> DataFrame:
 
 
 def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
-    return delivery.delivery_report(bus.light_control(spark, folder), _receipts(spark, folder))
+    return delivery.delivery_report(bus.light_commands(spark, folder), _receipts(spark, folder))
 
 
 def lost_commands(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,11 +60,11 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_latency_by_device(spark: SparkSession, folder: str) -> DataFrame:
-    return delivery.latency_by_device(bus.light_control(spark, folder), _receipts(spark, folder))
+    return delivery.latency_by_device(bus.light_commands(spark, folder), _receipts(spark, folder))
 
 
 def approx_delivery_latency(spark: SparkSession, folder: str) -> DataFrame:
-    return delivery.approx_latency(bus.light_control(spark, folder), _receipts(spark, folder))
+    return delivery.approx_latency(bus.light_commands(spark, folder), _receipts(spark, folder))
 
 
 def topic_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,14 +130,16 @@ def audit_tap(spark: SparkSession, folder: str) -> DataFrame:
 
     One aggregate over the routed rows, per topic, counts rows, null values
     and non-object values; each chain topic's row is its own stage, and the
-    save and light-control rows also give the archive and egress stages.  The
+    save and light-control rows also give the archive and egress stages.  A
+    stage without traffic has a row of zeros.  The
     bridge stage is one aggregate over the device messages.
     """
     routed = bus.routed(spark, folder)
     per_topic = routed.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("value").isNull()).alias("nulls"),
-        F.count_if(~is_json_object(F.col("value"), allow_duplicate_keys=True)).alias("not_objects"))
+        F.count_if(F.when(F.col("topic") == schemas.SAVE_TOPIC,
+                          ~is_json_object(F.col("value"), allow_duplicate_keys=True))).alias("not_objects"))
 
     def stage(name, bad):
         return F.struct(F.lit(name).alias("stage"), F.col("messages"), bad.alias("bad"))
@@ -148,6 +150,10 @@ def audit_tap(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("topic") == schemas.LIGHT_TOPIC, stage("bridge_out", F.col("nulls"))))
     routed_stages = (per_topic.select("topic", F.inline(F.filter(stages, lambda x: x.isNotNull())))
                      .select(F.coalesce(F.col("stage"), F.col("topic")).alias("stage"), "messages", "bad"))
+    silent = spark.range(1).select(F.explode(F.array(*map(F.lit, [*schemas.CHAIN, "archive", "bridge_out"]))).alias("stage"),
+                                   F.lit(0).cast("long").alias("messages"), F.lit(0).cast("long").alias("bad"))
+    routed_stages = routed_stages.unionByName(silent).groupBy("stage").agg(
+        F.sum("messages").alias("messages"), F.sum("bad").alias("bad"))
     ingest = bridge.bridge_ingest(sources.read_table(spark, folder, "device_messages"))
     bridge_row = ingest.agg(F.count(F.lit(1)).alias("messages"),
                             F.count_if(F.col("error").isNotNull()).alias("bad")).select(
@@ -168,19 +174,19 @@ def topic_retention_audit(spark: SparkSession, folder: str, as_of: str = "2024-0
         F.col("topic").alias("_dt"), "retention_hours",
         F.timestamp_add("HOUR", -F.col("retention_hours"), utc_timestamp(as_of)).alias("cutoff")))
     recs = rec.distinct_records(_records(spark, folder).select(*rec.POSITION, "timestamp"))
-    joined = recs.join(declared, recs["topic"] == declared["_dt"])
+    joined = declared.join(recs, recs["topic"] == declared["_dt"], "left")
     expired = F.col("timestamp") < F.col("cutoff")
-    return (joined.groupBy("topic", "retention_hours", "cutoff")
-            .agg(F.count(F.lit(1)).alias("records"), F.count_if(expired).alias("expired"),
+    return (joined.groupBy(F.col("_dt").alias("topic"), "retention_hours", "cutoff")
+            .agg(F.count("offset").alias("records"), F.count_if(expired).alias("expired"),
                  F.min(F.when(expired, F.col("timestamp"))).alias("oldest_expired")))
 
 
 def route_config_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Configured routes that cannot work as provisioned.
 
-    A route is listed when its source topic is undeclared or carries no
-    landed traffic, or when its destination topic is not declared (routed
-    topics are written by the router, so they need no landed traffic).
+    A route is listed when its source topic is undeclared or nothing feeds it,
+    or when its destination topic is not declared.  A topic is fed by landed
+    records or by an enabled route that writes to it.
     """
     routes = sources.read_table(spark, folder, "topic_routes")
     audit = monitoring.topic_audit(_records(spark, folder), sources.read_table(spark, folder, "declared_topics"))
@@ -189,7 +195,10 @@ def route_config_drift(spark: SparkSession, folder: str) -> DataFrame:
     dst = status.select(F.col("_t").alias("_dt"), F.col("_s").alias("dst_status"), F.col("_n").alias("dst_records"))
     joined = (routes.join(src, routes["src_topic"] == src["_st"], "left")
               .join(dst, routes["dst_topic"] == dst["_dt"], "left"))
-    src_status = F.coalesce(F.col("src_status"), F.lit("undeclared"))
+    fed = routes.where("enabled").select(F.col("dst_topic").alias("_ft")).distinct().withColumn("_fed", F.lit(True))
+    joined = joined.join(fed, joined["src_topic"] == fed["_ft"], "left")
+    src_status = F.when((F.col("src_status") == "unused") & F.col("_fed"), F.lit("ok")).otherwise(
+        F.coalesce(F.col("src_status"), F.lit("undeclared")))
     dst_status = F.coalesce(F.col("dst_status"), F.lit("undeclared"))
     return (joined.select("route_id", "src_topic", "dst_topic", "enabled", src_status.alias("src_status"),
                           dst_status.alias("dst_status"),
@@ -233,7 +242,7 @@ def device_receipt_gaps(spark: SparkSession, folder: str) -> DataFrame:
     one partial aggregate per device.
     """
     from lampwire.operators.joins import broadcast_if_small
-    sent = bus.light_control(spark, folder).where(F.col("device_id").isNotNull())
+    sent = bus.light_commands(spark, folder).where(F.col("device_id").isNotNull())
     last = (_receipts(spark, folder).where(F.col("device_id").isNotNull())
             .groupBy(F.col("device_id").alias("_d")).agg(F.max("received_at").alias("last_receipt_at")))
     joined = sent.join(broadcast_if_small(last), sent["device_id"] == F.col("_d"), "left")

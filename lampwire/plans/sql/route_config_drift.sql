@@ -7,7 +7,9 @@ s AS (
   FROM t FULL OUTER JOIN d ON t.topic = d.topic),
 j AS (
   SELECT r.route_id, r.src_topic, r.dst_topic, r.enabled,
-         coalesce(a.status, 'undeclared') AS src_status, coalesce(b.status, 'undeclared') AS dst_status,
+         CASE WHEN a.status = 'unused' AND r.src_topic IN (SELECT dst_topic FROM topic_routes WHERE enabled) THEN 'ok'
+              ELSE coalesce(a.status, 'undeclared') END AS src_status,
+         coalesce(b.status, 'undeclared') AS dst_status,
          coalesce(a.n, 0) AS src_records
   FROM topic_routes r LEFT JOIN s a ON r.src_topic = a.topic LEFT JOIN s b ON r.dst_topic = b.topic)
 SELECT * FROM j WHERE src_status <> 'ok' OR dst_status = 'undeclared'
