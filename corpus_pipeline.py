@@ -42,9 +42,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents, so that each source has its share of the words."""
-    copies = stored(mix_sources(docs).where("copies > 0").select("doc_id", "copies"), "copies")
+    copies = stored(mix_sources(docs).where("copies > 0").select("doc_id", F.col("copies").alias("_copies")), "copies")
     return (docs.join(broadcast_if_small(copies), "doc_id")
-            .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

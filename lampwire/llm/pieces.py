@@ -16,7 +16,7 @@ from lampwire.llm.common import stored, table, text_or_empty
 
 VOCABULARY = "piece_bpe_32k.model"
 #: Documents that are put together at a time.
-BUNDLE_DOCS = 8_000
+BUNDLE_DOCS = 2_000
 #: A character past the end of any unit; an edge's key is ``start * SPAN + end``.
 SPAN = 1 << 20
 
