@@ -122,8 +122,8 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
 
     def list_units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for bundle, texts in batch.groupby("bundle")["text"]:
-                chunks = {c for t in texts for c in _chunks(t)}
+            for _, part in batch.groupby([batch["bundle"], np.arange(len(batch)) // 500]):  # bounds the words held at a time
+                bundle, chunks = part["bundle"].iloc[0], {c for t in part["text"] for c in _chunks(t)}
                 yield pd.DataFrame({"bundle": bundle, "unit": list({u for c in chunks for u in UNIT.findall(c) if len(u) <= LONGEST})})
 
     def put_together(docs: pd.DataFrame, units: pd.DataFrame) -> pd.DataFrame:
