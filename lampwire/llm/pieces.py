@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import functools
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,24 +15,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lampwire.llm.common import stored, table, text_or_empty
+from lampwire.operators.joins import broadcast_if_small
 
 VOCABULARY = "piece_bpe_32k.model"
-#: Documents that are put together at a time.
-BUNDLE_DOCS = 2_000
-#: A character past the end of any unit; an edge's key is ``start * SPAN + end``.
-SPAN = 1 << 20
+#: Bytes of text that are put together at a time.
+BUNDLE_BYTES = 4_000_000
 
-CHUNK = regex.compile("▁*[^▁]+|▁+")
+#: A word with the spaces before it.
+CHUNK = re.compile(" *[^ ]+| +")
 #: No piece holds both letters and other characters, so these parts are encoded one by one.
 UNIT = regex.compile(r"▁*\p{L}+|▁*[^\p{L}▁]+|▁+")
-#: Longer units are cut where no piece can span, or else encoded by the library.
+#: Longer units are encoded by the library; a bit of a BIGINT marks each position of shorter ones.
 LONGEST = 48
 
 
 @functools.lru_cache(maxsize=1)
 def _model(path: str):
+    """The library's model, a decoder and the ids of ordinary pieces."""
     from sentencepiece import SentencePieceProcessor
-    return SentencePieceProcessor(model_file=path)
+    processor = SentencePieceProcessor(model_file=path)
+    return processor, Decoder(processor), {p: i for p, i, _ in read_pieces(path)[0]}
 
 
 def read_pieces(path: str) -> tuple[list[tuple[str, int, float]], str]:
@@ -47,136 +51,166 @@ def read_pieces(path: str) -> tuple[list[tuple[str, int, float]], str]:
 
 
 def _chunks(text: str) -> list[str]:
-    marked = "▁" + text.replace(" ", "▁") if text else ""
-    return CHUNK.findall(marked)
+    return CHUNK.findall(" " + text.replace("▁", " ")) if text else []
+
+
+def _units(chunk: str) -> list[str]:
+    marked = chunk.replace(" ", "▁")
+    return [marked] if chunk[1:].isalpha() else UNIT.findall(marked)
+
+
+def _bit(at: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), at)
 
 
 def merge_path(edges: Column, length: Column) -> Column:
-    """Ends of the pieces when neighbours merge in order of score, as BPE models do.
+    """Borders that are left when neighbours merge in order of score, as BPE models do.
 
-    ``edges`` maps ``start * SPAN + end`` to a struct ``score, id``.  The fold starts
-    from single characters and takes away one border at a time: that of the
-    best piece, the leftmost of equals.
+    The fold starts from single characters and takes away one border at a time:
+    that inside the best piece whose two parts stand next to each other, the
+    leftmost of equals.  Borders are the bits of a number.
     """
-    def merged(cuts: Column, _: Column) -> Column:
-        ways = F.transform(F.sequence(F.lit(1), F.size(cuts) - 2), lambda i: F.struct(
-            edges[F.element_at(cuts, i) * SPAN + F.element_at(cuts, i + 2)]["score"].alias("score"), (-i).alias("at")))
-        best = F.array_max(F.filter(ways, lambda w: w["score"].isNotNull()))
-        return F.when(F.size(cuts) < 3, cuts).otherwise(F.element_at(F.transform(F.array(best), lambda b: F.when(
-            b.isNull(), cuts).otherwise(F.filter(cuts, lambda c, i: i != -b["at"]))), 1))
-    return F.aggregate(F.sequence(F.lit(1), length), F.sequence(F.lit(0), length), merged)
+    ordered = F.array_sort(F.transform(edges, lambda e: F.struct(
+        e["cost"], e["start"], _bit(e["start"]).bitwiseOR(_bit(e["end"])).alias("ends"),
+        (_bit(e["end"]) - _bit(e["start"] + 1)).alias("inside"))))
+
+    def merged(state: Column, _: Column) -> Column:
+        cuts = state["cuts"]
+        ready = F.filter(state["edges"], lambda e: (cuts.bitwiseAND(e["ends"]) == e["ends"])
+                         & (F.bit_count(cuts.bitwiseAND(e["inside"])) == 1))
+        gone = F.coalesce(F.get(ready, F.lit(0))["inside"], F.lit(0).cast("long"))
+        return F.struct(cuts.bitwiseAND(F.bitwise_not(gone)).alias("cuts"), state["edges"].alias("edges"))
+    start = F.struct((_bit(length + 1) - 1).alias("cuts"), ordered.alias("edges"))
+    return F.aggregate(F.sequence(F.lit(1), length), start, merged, lambda state: state["cuts"])
 
 
-def viterbi_path(edges: Column, length: Column, unknown: float = -1e6) -> Column:
-    """Ends of the pieces with the highest sum of scores, as unigram models choose them.
+def viterbi_path(edges: Column, length: Column, unknown: float = 1e6) -> Column:
+    """Borders of the pieces with the lowest sum of costs, as unigram models choose them.
 
-    The fold keeps, for every position reached, the best sum and the path to it;
-    a character without a piece costs ``unknown``.
+    The fold keeps, for every position reached, the best sum and the borders on
+    the way to it; a character without a piece costs ``unknown``.
     """
-    start = F.array(F.struct(F.lit(0.0).alias("sum"), F.array(F.lit(0)).alias("cuts")))
+    start = F.array(F.struct(F.lit(0.0).alias("cost"), F.lit(1).cast("long").alias("cuts")))
 
     def reached(best: Column, end: Column) -> Column:
-        ways = F.transform(F.sequence(F.lit(0), end - 1), lambda s: F.struct(
-            (best[s]["sum"] + F.coalesce(edges[s * SPAN + end]["score"].cast("double"),
-                                         F.when(s == end - 1, F.lit(unknown)))).alias("sum"),
-            F.concat(best[s]["cuts"], F.array(end)).alias("cuts")))
-        return F.concat(best, F.array(F.array_max(F.filter(ways, lambda w: w["sum"].isNotNull()))))
+        def way(start: Column, cost: Column) -> Column:
+            return F.struct((F.get(best, start)["cost"] + cost).alias("cost"), F.get(best, start)["cuts"].bitwiseOR(_bit(end)).alias("cuts"))
+        ways = F.transform(F.filter(edges, lambda e: e["end"] == end), lambda e: way(e["start"], e["cost"]))
+        return F.concat(best, F.array(F.array_min(F.concat(ways, F.array(way(end - 1, F.lit(unknown)))))))
     return F.element_at(F.aggregate(F.sequence(F.lit(1), length), start, reached), -1)["cuts"]
 
 
-def encode_units(units: DataFrame, pieces: list[tuple[str, int, float]], kind: str) -> DataFrame:
-    """``unit, ids`` for distinct, non-empty strings in column ``unit``.
+def cut_units(units: DataFrame, pieces: list[tuple[str, int, float]], kind: str) -> DataFrame:
+    """``unit, cuts`` for distinct, non-empty strings in column ``unit``, of at most ``LONGEST`` characters.
 
     All substrings up to the longest piece are joined with the table of pieces.
     The matches of a unit are the edges of its lattice, and a fold over them finds
-    the path.  A character without a piece gives its negated code point.
+    the path.  Bit ``i`` of ``cuts`` is set where a piece starts or ends at
+    position ``i``.  Units without any piece of two characters are left out for
+    BPE models, units without any piece for unigram models: they fall into characters.
     """
-    known = units.sparkSession.createDataFrame(pieces, "piece string, id int, score float")
+    shortest = 2 if kind == "bpe" else 1
+    known = units.sparkSession.createDataFrame([(p, -s) for p, _, s in pieces if len(p) >= shortest], "piece string, cost double")
     longest = max((len(p) for p, _, _ in pieces), default=1)
-    at = units.withColumn("length", F.char_length("unit")).withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
-    parts = at.withColumn("end", F.explode(F.sequence(F.col("start") + 1, F.least("length", F.col("start") + longest))))
-    found = (parts.withColumn("piece", F.substring("unit", F.col("start") + 1, F.col("end") - F.col("start")))
-             .join(F.broadcast(known), "piece", "left").where("id is not null or end = start + 1"))
-    lattice = found.groupBy("unit", "length").agg(F.map_from_entries(F.collect_list(F.struct(
-        F.col("start") * SPAN + F.col("end"), F.struct("score", "id")))).alias("edges"))
-    path = {"bpe": merge_path, "unigram": viterbi_path}[kind](F.col("edges"), F.col("length"))
-    ids = F.transform(F.sequence(F.lit(1), F.size("cuts") - 1), lambda i: F.coalesce(
-        F.col("edges")[F.element_at("cuts", i) * SPAN + F.element_at("cuts", i + 1)]["id"],
-        -F.ascii(F.substring("unit", F.element_at("cuts", i) + 1, F.lit(1)))))
-    return lattice.withColumn("cuts", path).select("unit", ids.alias("ids"))
+    length = F.char_length("unit")
+    starts = units.where(length >= shortest).withColumn("start", F.explode(F.sequence(F.lit(0), length - shortest)))
+    parts = starts.withColumn("end", F.explode(F.sequence(F.col("start") + shortest, F.least(length, F.col("start") + longest))))
+    found = parts.withColumn("piece", F.substring("unit", F.col("start") + 1, F.col("end") - F.col("start"))).join(F.broadcast(known), "piece")
+    lattice = found.groupBy("unit").agg(F.collect_list(F.struct("cost", "start", "end")).alias("edges"))
+    path = {"bpe": merge_path, "unigram": viterbi_path}[kind]
+    return lattice.select("unit", path(F.col("edges"), length).alias("cuts"))
+
+
+@functools.lru_cache(maxsize=100_000)
+def _borders(cuts: int) -> list[tuple[int, int]]:
+    ends = [i for i in range(cuts.bit_length()) if cuts >> i & 1]
+    return list(zip(ends, ends[1:], strict=False))
+
+
+class Decoder:
+    """Joins the bytes of many pieces at once."""
+
+    def __init__(self, processor):
+        names = [bytes([int(processor.id_to_piece(i)[3:-1], 16)]) if processor.is_byte(i) else b"" if processor.is_control(i)
+                 or processor.is_unknown(i) else processor.id_to_piece(i).replace("▁", " ").encode() for i in range(len(processor))]
+        self.sizes = np.array([len(n) for n in names])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.bytes = np.frombuffer(b"".join(names), np.uint8)
+
+    def text(self, ids: np.ndarray) -> str:
+        sizes = self.sizes[ids]
+        moved = self.starts[ids] - (np.cumsum(sizes) - sizes)
+        return self.bytes[np.repeat(moved, sizes) + np.arange(sizes.sum())].tobytes().decode("utf-8", "replace")[1:]
+
+
+def _bundled(rows: DataFrame) -> DataFrame:
+    """Add ``span, part``: bundles of neighbouring ids with about ``BUNDLE_BYTES`` of text.
+
+    Ids are cut into spans of equal width; where ids lie so close, or texts are so
+    long, that a span holds much more, a hash deals it into parts.
+    """
+    size = F.octet_length("text") + 1
+    low, high, total = rows.agg(F.min("doc_id"), F.max("doc_id"), F.sum(size)).first()
+    width = max(1, (high - low + 1) * BUNDLE_BYTES // total) if total else 1
+    rows = rows.withColumn("span", F.floor((F.col("doc_id") - (low or 0)) / width))
+    heavy = stored(rows.groupBy("span").agg(F.round(F.sum(size) / BUNDLE_BYTES).cast("int").alias("parts")).where("parts > 1"), "heavy-spans")
+    return rows.join(broadcast_if_small(heavy), "span", "left").select(
+        "doc_id", "text", "span", F.coalesce(F.pmod(F.hash("doc_id"), "parts"), F.lit(0)).alias("part"))
 
 
 def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     """Encode all texts with a SentencePiece model and decode them again.
 
     Documents lie in bundles of neighbouring ids.  Each bundle's distinct units,
-    words without the signs around them, are listed; every unit is encoded once
-    for the whole corpus and goes back to the bundles that use it.  A null text
+    words without the signs around them, are listed; every unit is cut into pieces
+    once for the whole corpus and goes back to the bundles that use it.  A null text
     counts as empty and has no ids.  Characters without a piece become bytes.
-    Needs ``doc_id, text``.
+    Needs ``doc_id, text``; repeated ids are encoded one by one.
 
     Returns ``doc_id, ids, n_pieces, round_trip``: whether the ids decode to the text.
     """
     pieces, kind = read_pieces(model)
-    names = {i: p for p, i, _ in pieces}
 
     def list_units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, part in batch.groupby([batch["bundle"], np.arange(len(batch)) // 500]):  # bounds the words held at a time
-                bundle, chunks = part["bundle"].iloc[0], {c for t in part["text"] for c in _chunks(t)}
-                yield pd.DataFrame({"bundle": bundle, "unit": list({u for c in chunks for u in UNIT.findall(c) if len(u) <= LONGEST})})
+            for (span, part), texts in batch.groupby(["span", "part"])["text"]:
+                for i in range(0, len(texts), 500):  # bounds the words held at a time
+                    chunks = {c for t in texts.iloc[i:i + 500] for c in _chunks(t)}
+                    yield pd.DataFrame({"span": span, "part": part, "unit": list({u for c in chunks for u in _units(c) if len(u) <= LONGEST})})
 
     def put_together(docs: pd.DataFrame, units: pd.DataFrame) -> pd.DataFrame:
-        processor, rows, known = _model(model), [], {}
-        words = dict(zip(units["unit"], units["ids"], strict=True))
+        processor, decoder, numbers = _model(model)
+        cuts = dict(zip(units["unit"], units["cuts"], strict=True))
 
-        def ids_of(chunk: str) -> np.ndarray:
-            found = []
-            for unit in UNIT.findall(chunk):
+        def ids_of(chunk: str) -> bytes:
+            found = array("i")
+            for unit in _units(chunk):
                 if len(unit) > LONGEST:
                     own = processor.encode("x" + unit)[len(processor.encode("x")):] if unit[0] != "▁" else processor.encode(unit[1:].replace("▁", " "))
-                    found += own
-                else:
-                    for i in words[unit].tolist():
-                        found += [i] if i >= 0 else [processor.piece_to_id(f"<0x{b:02X}>") for b in chr(-i).encode()]
-            return np.array(found, np.int32)
-
+                    found.extend(own)
+                    continue
+                for a, b in _borders(cuts.get(unit) or (2 << len(unit)) - 1):
+                    piece = numbers.get(unit[a:b])
+                    found.extend([piece] if piece is not None else [processor.piece_to_id(f"<0x{x:02X}>") for x in unit[a:b].encode()])
+            return found.tobytes()
+
+        known, rows = {}, []
         for doc_id, text in zip(docs["doc_id"], docs["text"], strict=True):
             chunks = _chunks(text)
             for c in chunks:
                 if c not in known:
                     known[c] = ids_of(c)
-            ids = np.concatenate([known[c] for c in chunks]) if chunks else np.zeros(0, np.int32)
-            rows.append((doc_id, ids, len(ids), decode(ids, names, processor) == text.replace("▁", " ")))
+            ids = np.frombuffer(b"".join([known[c] for c in chunks]), np.int32)
+            rows.append((doc_id, ids, len(ids), decoder.text(ids) == text.replace("▁", " ")))
         return pd.DataFrame(rows, columns=["doc_id", "ids", "n_pieces", "round_trip"])
 
-    rows = docs.select("doc_id", text_or_empty().alias("text"))
-    n = docs.count()
-    edges = [] if n <= BUNDLE_DOCS else rows.agg(F.percentile_approx("doc_id", [i * BUNDLE_DOCS / n for i in range(1, -(-n // BUNDLE_DOCS))])).first()[0]
-    rows = rows.withColumn("bundle", F.size(F.filter(F.array(*map(F.lit, edges)), lambda e: e < F.col("doc_id"))) if edges else F.lit(0))
-    used = stored(rows.mapInPandas(list_units, "bundle int, unit string").distinct(), "units")
-    encoded = stored(encode_units(used.select("unit").distinct(), pieces, kind), "unit-ids")
-    return (rows.groupBy("bundle").cogroup(used.join(encoded, "unit").groupBy("bundle"))
+    rows = _bundled(docs.select("doc_id", text_or_empty().alias("text")))
+    used = stored(rows.mapInPandas(list_units, "span long, part int, unit string"), "units")
+    cut = cut_units(used.select("unit").distinct(), pieces, kind)
+    return (rows.groupBy("span", "part").cogroup(used.join(cut, "unit", "left").fillna(0, "cuts").groupBy("span", "part"))
             .applyInPandas(put_together, "doc_id long, ids array<int>, n_pieces int, round_trip boolean"))
 
 
-def decode(ids: np.ndarray, names: dict[int, str], processor) -> str:
-    """Text of the ids; ``names`` holds the ordinary pieces, other ids are bytes."""
-    out, raw = [], []
-    for i in ids.tolist():
-        name = names.get(i)
-        if name is None:
-            raw.append(int(processor.id_to_piece(i)[3:-1], 16))
-            continue
-        if raw:
-            out.append(bytes(raw).decode("utf-8", "replace"))
-            raw = []
-        out.append(name)
-    if raw:
-        out.append(bytes(raw).decode("utf-8", "replace"))
-    return "".join(out).replace("▁", " ")[1:]
-
-
 def document_pieces(spark: SparkSession, data: str, model: str | None = None) -> DataFrame:
     """All documents of a data folder as SentencePiece ids."""
     return encode_documents(table(spark, data, "documents"), model or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))

@@ -157,13 +157,14 @@ def test_viterbi_path(spark):
     table = [(p, i, -float(i % 7) - 1) for i, p in enumerate(["a", "b", "c", "ab", "bc", "abc", "ca", "cab", "bb"])]
     scores = {p: s for p, _, s in table}
     units = ["".join(x) for n in (1, 3, 5) for x in itertools.product("abc", repeat=n)]
-    rows = pieces.encode_units(spark.createDataFrame([(u,) for u in units], "unit string"), table, "unigram").collect()
-    names = {i: p for p, i, _ in table}
-    for unit, ids in rows:
+    rows = pieces.cut_units(spark.createDataFrame([(u,) for u in units], "unit string"), table, "unigram").collect()
+    assert len(rows) == len(units)
+    for unit, borders in rows:
         cuts = (sorted({0, len(unit), *x}) for n in range(len(unit)) for x in itertools.combinations(range(1, len(unit)), n))
         best = max(sum(scores.get(unit[a:b], -1e9) for a, b in itertools.pairwise(c)) for c in cuts)
-        assert "".join(names[i] for i in ids) == unit
-        assert sum(scores[names[i]] for i in ids) == best
+        found = [i for i in range(len(unit) + 1) if borders >> i & 1]
+        assert (found[0], found[-1], borders.bit_length()) == (0, len(unit), len(unit) + 1)
+        assert sum(scores[unit[a:b]] for a, b in itertools.pairwise(found)) == best
 
 
 def test_warc(spark):
