@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lampwire import schemas, sources
 from lampwire.operators.routing import MESSAGE_COLUMNS
+from lampwire.plans import bus
 from lampwire.session import work_dir
 from lampwire.streaming import router
 from lampwire.functions.time import utc_timestamp
@@ -21,11 +22,19 @@ from lampwire.functions.time import utc_timestamp
 DOCUMENT_COLUMNS = ["msg_id", "device_id", "timestamp", "source", "light", "content", "fields", "error"]
 
 
+def _routed(spark: SparkSession, folder: str, out: str, *tags: str) -> DataFrame:
+    """Routed messages as stored; the schema is given, since a stream without messages to route stores no file."""
+    schema = bus.route_topics(spark, folder).select(*MESSAGE_COLUMNS).schema
+    for tag in tags:
+        schema = schema.add(tag, "integer")
+    return spark.read.schema(schema).parquet(out).select(*tags, *MESSAGE_COLUMNS)
+
+
 def route_topics_stream(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "route-stream")
     out = os.path.join(base, "topics")
     router.route_to_topics(sources.stream_bus_records(spark, folder), out, os.path.join(base, "checkpoint"))
-    return spark.read.parquet(out).select(*MESSAGE_COLUMNS)
+    return _routed(spark, folder, out)
 
 
 def archive_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,4 +84,4 @@ def resume_routing(spark: SparkSession, folder: str, cut: str = "2024-03-16 00:0
     router.route_by_batch(stream(), out, checkpoint, tag={"run": 1})
     records.where(F.col("timestamp") >= cut_ts).write.parquet(os.path.join(landing, "drop=2"))
     router.route_by_batch(stream(), out, checkpoint, tag={"run": 2})
-    return spark.read.parquet(out).select(F.col("run").cast("int").alias("run"), *MESSAGE_COLUMNS)
+    return _routed(spark, folder, out, "run")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lampwire import schemas
 from lampwire.operators import archive, commands, routing
+from lampwire.plans import streams
 from lampwire.streaming import router
 
 T0 = dt.datetime(2024, 3, 1, 12, 0, 0)
@@ -133,3 +134,11 @@ def test_fan_out_gives_each_subscriber_the_whole_topic(spark, tmp_path):
                      ["msg_id", "value"])
     for out in outs.values():
         assert _rows(spark.read.parquet(out), ["msg_id", "value"]) == expected
+
+
+def test_streams_without_messages_to_route(spark, tmp_path):
+    """Records on other topics only: nothing is routed, and the result is an empty table."""
+    rows = spark.createDataFrame([_record("test", 0, 1, 0, "a line")], schemas.BUS_RECORDS)
+    rows.write.parquet(str(tmp_path / "bus_records.parquet"))
+    for job in (streams.route_topics_stream, streams.resume_routing):
+        assert job(spark, str(tmp_path)).collect() == []
