@@ -26,11 +26,13 @@ def write_topics(routed: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def _stored(spark, path: str) -> DataFrame | None:
-    """The table at ``path``, or None when nothing has been written there yet."""
+    """The table at ``path``, or None when the folder is missing or empty; any other fault is raised."""
     from pyspark.errors import AnalysisException
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 

@@ -22,3 +22,12 @@ def test_topic_overwrite_replaces_only_present_topics(spark, tmp_path):
     sinks.write_topics(spark.createDataFrame([("t1", 3)], "topic string, v int"), path, mode="overwrite")
     got = sorted((r.topic, r.v) for r in spark.read.parquet(path).collect())
     assert got == [("t1", 3), ("t2", 2)]
+
+
+def test_append_to_missing_and_empty_folders(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1)], "id string, v int")
+    (tmp_path / "empty").mkdir()
+    for folder in ("missing", "empty"):
+        for _ in range(2):
+            sinks.append_new(rows, str(tmp_path / folder), "id")
+        assert spark.read.parquet(str(tmp_path / folder)).count() == 1
