@@ -34,17 +34,34 @@ OTHER_PARTS = frozenset("""
     related recommended pagination pager search
     """.split())
 WHOLE = frozenset({"html", "body", "main", "article"})
+#: Parts that may be longer than the article itself.
+LONG_PARTS = frozenset("comment comments disqus replies respond related recommended cookie cookies consent gdpr".split())
+HEADERS = frozenset({"header", "masthead", "banner"})
+#: Words beside "header" in the name of an article's own header.
+ARTICLE_WORDS = frozenset({"entry", "post", "article", "story", "content"})
+#: Names such as "no-sidebar" tell what a page has, not what the container is.
+STATE = re.compile(r"\b(?:no|not|has|with|without|hide)[-_]+[a-z]+")
 
 
 class Page:
-    """The text blocks of a page, each with the container it stands in."""
+    """The text blocks of a page, each with the container it stands in.
+
+    A class or id can name a page part, as in "sidebar", or the layout around the
+    article, as in "content-sidebar-wrap".  So text in containers with such names is
+    read too, and ``_drop_parts`` decides when the whole page is known.
+    """
 
     def __init__(self, html: str):
         self.parents, self.tags, self.paths, self.off = [-1], [""], [""], [False]
         self.blocks: list[tuple[int, str]] = []
         self.headed: set[int] = set()
         self.chars = [0]
+        #: Per container the innermost one around it whose name marks a page part; these with the names that do.
+        self.part, self.names = [0], {0: frozenset()}
+        self.titles: list[int] = []
         self._read(html)
+        if len(self.names) > 1:
+            self._drop_parts()
 
     def _read(self, html: str) -> None:
         stack, at, text, links, linked, hidden = [0], 0, [], 0, 0, []
@@ -69,15 +86,17 @@ class Page:
             if tag not in BLOCKS and tag not in OFF:
                 if ends and hidden and hidden[-1] == tag:
                     hidden.pop()
-                elif not ends and tag not in VOID and (hidden and hidden[-1] == tag or self._is_off(tag, found["more"], stack[-1])):
+                elif not ends and tag not in VOID and (hidden and hidden[-1] == tag or any(self._judge(tag, found["more"], stack[-1]))):
                     hidden.append(tag)
                 continue
             close_block()
             hidden = []
             if tag in ("h1", "h2") and not ends:
                 self.headed.add(stack[-1])
+                if tag == "h1" and not self.off[stack[-1]]:
+                    self.titles.append(stack[-1])
             if tag not in CONTAINERS and tag not in OFF:
-                if not ends and tag not in VOID and self._is_off(tag, found["more"], stack[-1]):
+                if not ends and tag not in VOID and any(self._judge(tag, found["more"], stack[-1])):
                     hidden = [tag]
             elif ends:
                 for depth in range(len(stack) - 1, 0, -1):
@@ -92,21 +111,59 @@ class Page:
             text.append(html[at:])
         close_block()
 
-    def _is_off(self, tag: str, more: str, parent: int) -> bool:
+    def _judge(self, tag: str, more: str, parent: int) -> tuple[bool, frozenset[str]]:
+        """Whether an element is surely no part of the article, and those of its names that suggest so."""
+        if tag in OFF:
+            return True, frozenset()
         inside = any(t in ("article", "main") for t in self._above(parent))
-        if tag in OFF or tag == "header" and not inside:
-            return True
+        names = {"header"} if tag == "header" and not inside else set()
         if not more or tag in ("html", "body"):
-            return False
+            return False, frozenset(names)
         found = {k.lower(): v.strip("\"'").lower() for k, v in ATTRIBUTE.findall(more)}
         if "hidden" in found or found.get("aria-hidden") == "true" or found.get("role") in ROLES:
-            return True
+            return True, frozenset()
         if re.search(r"display\s*:\s*none", found.get("style", "")):
-            return True
-        words = set(re.split(r"[^a-z]+", f"{found.get('class', '')} {found.get('id', '')}"))
-        if tag in WHOLE or inside and tag == "header":
-            return bool(words & {"comment", "comments"})
-        return bool(words & OTHER_PARTS)
+            return True, frozenset()
+        parts = {"comment", "comments"} if tag in WHOLE or inside and tag == "header" else OTHER_PARTS
+        if inside or re.fullmatch("h[1-6]", tag):
+            parts = parts - HEADERS
+        names.update(n for n in f"{found.get('class', '')} {found.get('id', '')}".split()
+                     if not parts.isdisjoint(re.split(r"[^a-z]+", STATE.sub("", n))))
+        return False, frozenset(names)
+
+    def _drop_parts(self) -> None:
+        """Drop the text of page parts, but not that of layout around the article.
+
+        Text is added up by the innermost marked container around it.  The containers
+        around the largest sum are layout, and so are their like: page builders put
+        each paragraph into a "widget".  What is marked inside layout is judged by itself.
+        """
+        sums = dict.fromkeys(self.names, 0.0)
+        for node, chars in enumerate(self.chars):
+            sums[self.part[node]] += chars
+        whole = {self.part[n] for n, tag in enumerate(self.tags) if tag in ("main", "article") and not self.off[n]} | {self.part[n] for n in self.titles}
+        words = {n: {w for name in names for w in re.split(r"[^a-z]+", name)} for n, names in self.names.items()}
+
+        def weight(part: int) -> float:
+            return sums[part] * (10 if part in whole else 1) / (1 if words[part].isdisjoint(LONG_PARTS) else 10)
+
+        around = {n: self.part[self.parents[n]] for n in self.names if n}
+        layout = [max(self.names, key=lambda n: (weight(n), -n))]
+        while layout[0]:
+            layout.insert(0, around[layout[0]])
+        depth = {0: 0}  # of the containers that stay
+        for n, outer in around.items():
+            if outer not in depth:
+                continue
+            level = depth[outer] + 1
+            title = [self.part[t] for t in self.titles] == [n] or not words[n].isdisjoint(ARTICLE_WORDS)
+            if level < len(layout) and self.names[n] & self.names[layout[level]]:
+                depth[n] = level
+            elif title and sums[n] and words[n] & OTHER_PARTS <= HEADERS:
+                depth[n] = len(layout)
+        self.off = [off or part not in depth for off, part in zip(self.off, self.part, strict=True)]
+        self.blocks = [(node, text) for node, text in self.blocks if not self.off[node]]
+        self.chars = [0 if off else n for off, n in zip(self.off, self.chars, strict=True)]
 
     def _above(self, node: int) -> Iterator[str]:
         while node > 0:
@@ -116,7 +173,11 @@ class Page:
     def _open(self, tag: str, more: str, parent: int) -> int:
         names = next((v.strip("\"'") for k, v in ATTRIBUTE.findall(more) if k.lower() == "class"), "") if more else ""
         kind = ".".join([tag, *sorted(set(re.sub(r"\d+", "", names.lower()).split()))])
-        self.off.append(self.off[parent] or self._is_off(tag, more, parent))
+        off, marks = (True, None) if self.off[parent] else self._judge(tag, more, parent)
+        self.off.append(off)
+        self.part.append(len(self.tags) if marks else self.part[parent])
+        if marks:
+            self.names[len(self.tags)] = marks
         self.parents.append(parent)
         self.tags.append(tag)
         self.paths.append(f"{self.paths[parent]}/{kind}" if tag not in ("html", "body") else "")

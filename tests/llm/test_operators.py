@@ -195,6 +195,24 @@ def test_main_text(spark):
     assert got == {0: (text, len(text)), 1: (text, len(text)), 2: (text, len(text)), 3: ("", 0), 4: ("a < b & c", 9), 5: ("cut", 3)}
 
 
+LONG = "<p>" + "A long text about things. " * 20 + "</p>"
+
+
+@pytest.mark.parametrize("html, want", [
+    ("<div class='content-sidebar-wrap'><main><h1>A</h1>%s</main><div class=sidebar>Side</div></div>", "A\n%s"),
+    ("<div class=logo>Site</div><div id=page class='menu-closed comments-open'><h1>A</h1>%s<div class=menu>Home</div></div>", "Site\nA\n%s"),
+    ("<div class='lead'>%s</div><div class='no-sidebar'>B</div>", "%s\nB"),
+    ("<div class=post><div class=entry-header><h1>A</h1></div>%s</div>", "A\n%s"),
+    ("<header><h1>A</h1></header>%s<div class=site-header>Site</div>", "A\n%s"),
+    ("<div class='w-widget w-widget-title'><h1>A</h1></div><div class='w-widget w-widget-text'>%s</div><div class=widget>Side</div>", "A\n%s"),
+    ("<h1>A</h1><p>Short text.</p><div id=comments>%s</div>", "A\nShort text."),
+])
+def test_layout_named_after_page_parts(html, want):
+    text = re.sub("<.*?>", "", LONG).strip()
+    page = pages.Page(html.replace("%s", LONG))
+    assert "\n".join(t for _, t in page.blocks) == want.replace("%s", text)
+
+
 def test_quality(spark):
     """Invented texts: bad ones carry strings of signs."""
     draw = random.Random(1)
