@@ -54,7 +54,6 @@ class Page:
     def __init__(self, html: str):
         self.parents, self.tags, self.paths, self.off = [-1], [""], [""], [False]
         self.blocks: list[tuple[int, str]] = []
-        self.headed: set[int] = set()
         self.chars = [0]
         #: Per container the innermost one around it whose name marks a page part; these with the names that do.
         self.part, self.names = [0], {0: frozenset()}
@@ -64,13 +63,13 @@ class Page:
             self._drop_parts()
 
     def _read(self, html: str) -> None:
-        stack, at, text, links, linked, hidden = [0], 0, [], 0, 0, []
+        stack, at, text, links, linked, hidden, heading = [0], 0, [], 0, 0, [], False
 
         def close_block():
             nonlocal text, linked
             if text and (joined := " ".join(unescape("".join(text)).split())):
                 self.blocks.append((stack[-1], joined))
-                self.chars[stack[-1]] += max(0, len(joined) - 2 * linked)
+                self.chars[stack[-1]] += max(int(heading), len(joined) - 2 * linked)
             text, linked = [], 0
 
         for found in MARKUP.finditer(html):
@@ -91,10 +90,9 @@ class Page:
                 continue
             close_block()
             hidden = []
-            if tag in ("h1", "h2") and not ends:
-                self.headed.add(stack[-1])
-                if tag == "h1" and not self.off[stack[-1]]:
-                    self.titles.append(stack[-1])
+            heading = tag in ("h1", "h2") and not ends
+            if tag == "h1" and not ends and not self.off[stack[-1]]:
+                self.titles.append(stack[-1])
             if tag not in CONTAINERS and tag not in OFF:
                 if not ends and tag not in VOID and any(self._judge(tag, found["more"], stack[-1])):
                     hidden = [tag]
@@ -187,21 +185,22 @@ class Page:
     def best(self) -> tuple[str, int]:
         """Path and score of the container that holds the article.
 
-        A container scores the characters in it, less those of links.  From the
-        top, the search goes down while one container inside has nearly all of
-        the score, or is marked as the article, and no heading stands beside it.
+        A container scores the characters in it, less those of links; a heading
+        counts even as a link.  From the top, the search goes down while one container
+        inside has all of the score, so that no text of the article is left beside
+        it.  Only a ``main`` with half of the score is taken at once: by its meaning,
+        what stands outside is not the page's own content.
         """
         total, inner = list(self.chars), {}
         for node in range(len(total) - 1, 0, -1):
             total[self.parents[node]] += total[node]
             inner.setdefault(self.parents[node], []).append(node)
-        node = 0
-        while self.tags[node] not in ("article", "main") or any(self.tags[x] == "article" for x in inner.get(node, ())):
-            top = max(inner.get(node, ()), key=lambda x: (total[x] * (3 if self.tags[x] in WHOLE else 1), -x), default=None)
-            share = 0.3 if top and self.tags[top] in WHOLE else 0.9
-            if top is None or not total[top] or total[top] < share * total[node] or node in self.headed:
+        node = next((n for n, tag in enumerate(self.tags) if tag == "main" and 2 * total[n] >= total[0] > 0), 0)
+        while total[node] and self.tags[node] != "article":
+            only = next((x for x in inner.get(node, ()) if total[x] == total[node]), None)
+            if only is None or self.tags[node] == "main" and self.tags[only] != "article":
                 break
-            node = top
+            node = only
         return self.paths[node], total[node]
 
     def text(self, path: str) -> tuple[str, int]:

@@ -213,6 +213,16 @@ def test_layout_named_after_page_parts(html, want):
     assert "\n".join(t for _, t in page.blocks) == want.replace("%s", text)
 
 
+@pytest.mark.parametrize("html", [
+    "<div class=menu>Home</div><div class=post><div class=title><h1>A</h1></div><p>Lead</p><div class=text>%s</div></div>",
+    "<div class=post><div class=title><h1><a href=/a>A</a></h1></div><div class=x><p>Lead</p><div>%s</div></div></div>",
+    "<p>Notice</p><main><p>A</p><div>Lead</div><article>%s</article></main>",
+])
+def test_no_text_is_left_beside_the_main_container(html):
+    text = re.sub("<.*?>", "", LONG).strip()
+    assert pages.extract(html.replace("%s", LONG), None) == f"A\nLead\n{text}"
+
+
 def test_quality(spark):
     """Invented texts: bad ones carry strings of signs."""
     draw = random.Random(1)
