@@ -213,12 +213,12 @@ class Page:
 
 
 def extract(html: str | None, path: str | None) -> str:
-    """A page's text by its host's path; a page that is built otherwise goes by its own best container."""
+    """A page's text by its host's path, or by its own best container if the path leaves out any of that one's text."""
     page = Page(html or "")
     own, score = page.best()
-    if path is not None and path != own:
+    if path and path != own:
         text, found = page.text(path)
-        if 2 * found >= score > 0:
+        if found >= score > 0:
             return text
     return page.text(own)[0]
 
@@ -228,7 +228,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     Each page votes for the path of tags and classes, numbers left out, that leads
     to its best container; votes are added up per host.  Then all pages are
-    extracted by the path that won on their host.  Blocks are joined by newlines,
+    extracted by the path that won on their host, unless it leaves out text of
+    their own best container.  Blocks are joined by newlines,
     white space within a block becomes one space.  A null page has an empty
     text, a null url counts as a host of its own.  Needs ``page_id, url, html``.
 

@@ -223,6 +223,14 @@ def test_no_text_is_left_beside_the_main_container(html):
     assert pages.extract(html.replace("%s", LONG), None) == f"A\nLead\n{text}"
 
 
+def test_path_of_host_leaves_no_text_out(spark):
+    usual = f"<div class=post><div class=text>{LONG}</div></div>"
+    longer = f"<div class=post><div class=text>{LONG}</div><ul><li>One more point.</ul></div>"
+    rows = [(i, "http://a.example/x", usual if i else longer) for i in range(4)]
+    got = {r.page_id: r.text for r in pages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: got[1] + ("" if i else "\nOne more point.") for i in range(4)} and len(got[1]) > 500
+
+
 def test_quality(spark):
     """Invented texts: bad ones carry strings of signs."""
     draw = random.Random(1)
