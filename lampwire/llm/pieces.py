@@ -121,6 +121,18 @@ def cut_units(units: DataFrame, pieces: list[tuple[str, int, float]], kind: str)
     return lattice.select("unit", path(F.col("edges"), length).alias("cuts"))
 
 
+def encode_alone(processor, unit: str) -> list[int]:
+    """Ids of a unit by the library, as inside a text.
+
+    The library puts a space before each text.  A unit without one follows a character
+    of the other kind, letter or sign, which no piece joins to it.
+    """
+    if unit[0] == "▁":
+        return processor.encode(unit[1:].replace("▁", " "))
+    before = "(" if regex.match(r"\p{L}", unit) else "x"
+    return processor.encode(before + unit)[len(processor.encode(before)):]
+
+
 @functools.lru_cache(maxsize=100_000)
 def _borders(cuts: int) -> list[tuple[int, int]]:
     ends = [i for i in range(cuts.bit_length()) if cuts >> i & 1]
@@ -186,8 +198,7 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
             found = array("i")
             for unit in _units(chunk):
                 if len(unit) > LONGEST:
-                    own = processor.encode("x" + unit)[len(processor.encode("x")):] if unit[0] != "▁" else processor.encode(unit[1:].replace("▁", " "))
-                    found.extend(own)
+                    found.extend(encode_alone(processor, unit))
                     continue
                 for a, b in _borders(cuts.get(unit) or (2 << len(unit)) - 1):
                     piece = numbers.get(unit[a:b])

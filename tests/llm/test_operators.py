@@ -152,6 +152,19 @@ def test_pieces(docs):
         assert rows[i].round_trip
 
 
+@needs_vocabulary
+def test_pieces_of_long_runs(spark):
+    """Invented runs of letters or signs, too long for the lattice, after a character of the other kind."""
+    from sentencepiece import SentencePieceProcessor
+    path = os.path.join(VOCABULARIES, pieces.VOCABULARY)
+    library, draw = SentencePieceProcessor(model_file=path), random.Random(4)
+    texts = ["".join([draw.choice(["", "a ", "a  "]), draw.choice("(\"7/é"), *draw.choices(kind, k=draw.randint(45, 90)), draw.choice(["", ") b", "x 1"])])
+             for kind in ("theungandiosé", "0123456789", "=-_./()!*#", "ab1") for _ in range(100)]
+    rows = pieces.encode_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
+    assert [r.doc_id for r in rows if r.ids != library.encode(texts[r.doc_id]) or r.round_trip != (library.decode(r.ids) == texts[r.doc_id])] == []
+    assert len(rows) == len(texts)
+
+
 def test_viterbi_path(spark):
     """Against all ways to cut a word into pieces."""
     table = [(p, i, -float(i % 7) - 1) for i, p in enumerate(["a", "b", "c", "ab", "bc", "abc", "ca", "cab", "bb"])]
