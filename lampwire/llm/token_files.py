@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ BLOCK = 4096
 #: Words whose ids a worker remembers.
 REMEMBERED = 1_000_000
 SIGNS = "!#$%&*,.:;?"
+#: White space to ``str.split``, but not to Unicode and the tokenizers library, which gives these characters ids.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+WORD = regex.compile(r"\P{White_Space}+")
 
 
 class WaveletMatrix:
@@ -147,6 +151,10 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path), {}
 
 
+def _words(text: str) -> list[str]:
+    return WORD.findall(text) if any(c in text for c in SEPARATORS) else text.split()
+
+
 def _parts(word: str) -> tuple[str, ...]:
     """A word without the signs after it, and these: the vocabulary keeps letters and signs apart.
 
@@ -164,7 +172,7 @@ def _parts(word: str) -> tuple[str, ...]:
 def _encode(texts: list[str], path: str, end: int) -> list[np.ndarray]:
     """Ids of each text with the end id.  No token spans white space, so each word is encoded once."""
     tokenizer, known = _tokenizer(path)
-    words = [t.split() for t in texts]
+    words = [_words(t) for t in texts]
     missing = {w for ws in words for w in ws if w not in known}
     if len(known) + 2 * len(missing) > REMEMBERED:
         known.clear()

@@ -131,6 +131,18 @@ def test_token_files(spark, docs):
     assert sorted(map(tuple, token_files.read_token_files(files).collect())) == want
 
 
+@needs_vocabulary
+def test_tokens_around_unusual_white_space():
+    """Invented texts with each control character and space between, before and after words."""
+    from tokenizers import Tokenizer
+    path = os.path.join(VOCABULARIES, token_files.VOCABULARY)
+    library = Tokenizer.from_file(path)
+    signs = [chr(c) for c in (*range(0x21), *range(0x7F, 0xA1), 0x1680, *range(0x2000, 0x2010), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF)]
+    texts = [f"{c}One{c}two, {c} three.{c}" for c in signs]
+    got = token_files._encode(texts, path, 2)
+    assert [c for c, t, ids in zip(signs, texts, got, strict=True) if ids.tolist() != [*library.encode(t, add_special_tokens=False).ids, 2]] == []
+
+
 def test_wavelet_matrix_lookups():
     numbers = np.random.default_rng(1).integers(0, 700, 9000).astype(np.uint32)
     _, _, matrix = token_files.unpack(token_files.pack(np.array([1]), np.array([9000]), numbers))
