@@ -25,23 +25,40 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(stored(dropped.select("doc_id"), "dropped")), "doc_id", "left_anti").select(docs.columns)
 
 
+def _one_row_each(docs: DataFrame) -> DataFrame:
+    """One row of each ``doc_id``, by which the stages decide: that with the longest text.
+
+    Only rows whose id is repeated are shuffled.  Rows without an id stay as they are.
+    """
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    row = F.struct(F.char_length("text").alias("_length"), F.struct(*docs.columns).alias("_row"))
+    again = docs.join(broadcast_if_small(repeated), "doc_id", "left_semi").select(docs.columns)
+    first = again.groupBy("doc_id").agg(F.max(row).alias("_first")).select("_first._row.*")
+    return stored(_without(docs, repeated).unionByName(first), "one-row-each")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     return _without(docs, score_quality(docs, table(spark, sf_dir, "labels")).where("predicted = 0"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one document of each text, and one row of each document."""
+    docs = _one_row_each(docs)
     return _without(docs, find_exact_copies(docs).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by five-word sequences at 80 per cent."""
+    docs = _one_row_each(docs)
     return _without(docs, near_copies(docs, words=5, percent=80).where("component_id != doc_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents, so that each source has its share of the words."""
+    docs = _one_row_each(docs)
     copies = stored(mix_sources(docs).where("copies > 0").select("doc_id", F.col("copies").alias("_copies")), "copies")
     return (docs.join(broadcast_if_small(copies), "doc_id")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns))
