@@ -50,7 +50,7 @@ def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:
-    """Random indexing over all documents: each word gets the sum of its neighbours' index vectors.
+    """Random indexing over all documents: each class of words gets the sum of its neighbours' index vectors.
 
     Tasks add up whole matrices of a fixed size; these are added in a tree, so
     neither a task nor the driver receives more than ``FAN_IN`` of them.
