@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lampwire.operators.joins import broadcast_if_small
 from lampwire.session import work_dir
 
 #: ASCII white space, as a character class body for Java and Python patterns.
@@ -32,6 +33,17 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def one_row_each(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with one row, the largest, for each value of ``key``.  Only rows whose key is repeated are shuffled."""
+    repeated = stored(df.groupBy(key).count().where("count > 1").select(key), "repeated")
+    if repeated.isEmpty():
+        return df
+    repeated = broadcast_if_small(repeated)
+    row = F.struct(*df.columns).alias("_row")
+    largest = df.join(repeated, key, "left_semi").select(key, row).groupBy(key).agg(F.max("_row").alias("_row")).select("_row.*")
+    return stored(df.join(repeated, key, "left_anti").select(df.columns).unionByName(largest), "one-row-each")
+
+
 def numbered(df: DataFrame, group: str, key: str, name: str, rows: int,
              rows_per_piece: int = 50_000) -> DataFrame:
     """Add ``name``: numbers from 0 without gaps within each ``group`` value.
