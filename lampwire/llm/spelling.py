@@ -147,9 +147,9 @@ def _early_edits(steps: DataFrame) -> DataFrame:
             .select("word", F.size("near").cast("long").alias("n_near"), top.alias("top")).select("word", "n_near", "top.*"))
 
 
-def word_runs(docs: DataFrame) -> DataFrame:
-    """``doc_id, word``: every run of letters in the whole texts, with A to Z in lower case."""
-    run = F.explode(F.regexp_extract_all("text", F.lit(f"([{LETTERS}]+)"), F.lit(1)))
+def word_runs(docs: DataFrame, min_length: int = 1) -> DataFrame:
+    """``doc_id, word``: every run of at least ``min_length`` letters in the whole texts, with A to Z in lower case."""
+    run = F.explode(F.regexp_extract_all("text", F.lit(f"[{LETTERS}]{{{min_length},}}"), F.lit(0)))
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     return docs.select("doc_id", run.alias("run")).select("doc_id", F.translate("run", upper, upper.lower()).alias("word"))
 
