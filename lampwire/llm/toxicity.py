@@ -205,7 +205,8 @@ def _learn(known: DataFrame) -> tuple[np.ndarray, float, np.ndarray] | None:
         passages = [x[~x["toxic"]] for x in passages] + [found]
         rows = pd.concat(passages).drop_duplicates(["toxic", "passage"]).sort_values(["toxic", "passage"])
         toxic = rows["toxic"].to_numpy(bool)
-        x = landmarks.features(np.stack([np.frombuffer(p, np.uint8) for p in rows["passage"]]))
+        given = np.stack([np.frombuffer(p, np.uint8) for p in rows["passage"]])
+        x = np.concatenate([landmarks.features(part) for part in np.array_split(given, -(-len(given) // 1000))])
         *normal, bias = separate(x, np.where(toxic, 1, -1), np.where(toxic, 3.0, 1.0))
         weights = landmarks.weights(np.array(normal))
     return weights, bias, line
