@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 JSON_MAP = "map<string,string>"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -32,7 +33,7 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # come in pairs, each a literal one; they are matched to be put back.
 _SURROGATE_PAIR = (r"(?<!\\)((?:\\\\)*+)"
                    r"(\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2})")
-_NESTED = "^(OBJECT|ARRAY)"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 # Numbers that the parser would print differently: 1.50, 1e5, -0.
 _ODD_NUMBER = r"-0|[0-9][.eE]"
@@ -70,14 +71,27 @@ def keep_numbers(value: Column) -> Column:
     return F.when(value.rlike(_ODD_NUMBER), F.regexp_replace(own, _NUMBER, r'$1"\\u0001n$2"')).otherwise(value)
 
 
+def mark_strings(value: Column) -> Column:
+    """The payload with U+0001 at the start of every string, names included.
+
+    Parsed values then tell strings from nested objects and arrays, whose text starts with a bracket.
+    """
+    return F.regexp_replace(value, _STRING, r'"\\u0001$1"')
+
+
+def marked_struct(fields: dict[str, T.DataType]) -> T.StructType:
+    """A schema for ``mark_strings`` text."""
+    return T.StructType([T.StructField(f"\x01{name}", kind) for name, kind in fields.items()])
+
+
 def as_written(text: Column, kind: Column) -> Column:
     """A value parsed from ``keep_numbers`` text as the payload has it.
 
     Numbers lose their marks; nested objects and arrays also get back the
-    characters that Spark escapes.  The value's ``kind``, a variant, is only looked up for
+    characters that Spark escapes.  ``kind``, the value parsed from ``mark_strings`` text, is only looked up for
     texts that can need it.
     """
-    nested = F.coalesce(F.schema_of_variant(kind).rlike(_NESTED), F.lit(False))
+    nested = F.coalesce(kind.rlike(r"^[{\[]"), F.lit(False))
     inner = F.regexp_replace(text, r'"\\u0001n(-?[0-9][0-9.eE+\-]*+)"', "$1")
     inner = _combine_surrogates(F.regexp_replace(inner, _MARK + "s", r"$1\\u0001"))
     return (F.when(text.startswith("\x01n"), F.substring(text, 3, 1 << 30))
@@ -104,10 +118,10 @@ def _field_map(value: Column) -> Column:
     need the fix, so the per-entry pass runs for those alone.
     """
     odd = value.rlike(_ODD_NUMBER + r"|[\x{10000}-\x{10FFFF}]|\\u[dD][89abAB]")
-    fixed = bind(F.from_json(value, "map<string,variant>", STRICT), lambda kinds: F.map_from_entries(F.transform(
+    fixed = bind(_strict_map(mark_strings(value)), lambda kinds: F.map_from_entries(F.transform(
         F.map_entries(_strict_map(keep_numbers(value))), lambda e: bind(
             F.replace(e["key"], F.lit("\x01s"), F.lit("\x01")),
-            lambda key: F.struct(key.alias("key"), as_written(e["value"], kinds[key]).alias("value"))))))
+            lambda key: F.struct(key.alias("key"), as_written(e["value"], F.try_element_at(kinds, F.concat(F.lit("\x01"), key))).alias("value"))))))
     return F.when(odd, fixed).otherwise(_strict_map(value))
 
 
@@ -139,10 +153,9 @@ def object_struct(value: Column, names, allow_duplicate_keys: bool = True) -> Co
     exactly (case-sensitive); values are text as in ``json_fields``.
     """
     schema = "struct<" + ",".join(f"`{n}`:string" for n in names) + ">"
-    kinds_schema = "struct<" + ",".join(f"`{n}`:variant" for n in names) + ">"
-    kinds = F.from_json(value, kinds_schema, STRICT)
+    kinds = F.from_json(mark_strings(value), marked_struct({n: T.StringType() for n in names}), STRICT)
     fixed = bind(F.from_json(keep_numbers(value), schema, STRICT),
-                 lambda parsed: F.struct(*[as_written(parsed[n], kinds[n]).alias(n) for n in names]))
+                 lambda parsed: F.struct(*[as_written(parsed[n], kinds[f"\x01{n}"]).alias(n) for n in names]))
     return F.when(is_json_object(value, allow_duplicate_keys), fixed)
 
 

@@ -21,11 +21,12 @@ def payload_utf8_check(messages: DataFrame) -> DataFrame:
 
 
 def bridge_ingest(messages: DataFrame, device_topic: str = schemas.DEVICE_SCAN_TOPIC,
-                  topic: str = schemas.SCAN_TOPIC) -> DataFrame:
+                  topic: str = schemas.SCAN_TOPIC, keep_payload: bool = False) -> DataFrame:
     """Forward one MQTT topic's payloads as keyless broker records, decoded byte for byte.
 
     Undecodable payloads are kept with error 'null_payload' or 'invalid_utf8'
     and a null value instead of stopping the bridge; redeliveries pass through.
+    ``keep_payload`` also carries the bytes (for reject tables).
     """
     text = utf8_text(F.col("payload"))
     return (messages.where(F.col("device_topic") == F.lit(device_topic))
@@ -33,7 +34,7 @@ def bridge_ingest(messages: DataFrame, device_topic: str = schemas.DEVICE_SCAN_T
                     F.col("received_at").alias("timestamp"), F.lit(None).cast("string").alias("key"),
                     text.alias("value"),
                     F.when(F.col("payload").isNull(), F.lit("null_payload"))
-                     .when(text.isNull(), F.lit("invalid_utf8")).alias("error")))
+                     .when(text.isNull(), F.lit("invalid_utf8")).alias("error"), *(["payload"] if keep_payload else [])))
 
 
 def bridge_rejects(messages: DataFrame, device_topic: str = schemas.DEVICE_SCAN_TOPIC) -> DataFrame:

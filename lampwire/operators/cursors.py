@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lampwire.functions.time import utc_day
 from lampwire.operators.joins import broadcast_if_small
 from lampwire.operators.records import POSITION, distinct_records, msg_id
+from lampwire.operators.sequence import running_scan
 
 CURSOR_KEY = ["group_id", "topic", "partition"]
 
@@ -62,6 +64,29 @@ def consumer_lag(records: DataFrame, cursors: DataFrame) -> DataFrame:
             .select(*CURSOR_KEY, "committed_offset", F.coalesce("lag", F.lit(0)).cast("long").alias("lag")))
 
 
+def lag_history(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """How far each group was behind on each day: commits, the largest lag and that of the day's last commit.
+
+    A commit's lag is the number of records from its offset up to the highest
+    one sent by then.  Two scans over records and commits together give it as
+    a difference of ranks: by offset, how many records lie below each record and each commit; by
+    time, the highest rank among the records sent so far.  No record is ever joined to a commit.
+    """
+    sent = distinct_records(records.select(*POSITION, "timestamp")).select(
+        "topic", "partition", F.col("offset").alias("_at"), F.lit(1).alias("_record"), F.col("timestamp").alias("_time"))
+    made = commits.select(*CURSOR_KEY, "committed_offset", "committed_at").distinct().select(
+        "topic", "partition", F.col("committed_offset").alias("_at"), F.lit(0).alias("_record"), F.col("committed_at").alias("_time"), "group_id")
+    ranked = running_scan(sent.unionByName(made, allowMissingColumns=True), ["topic", "partition"], ["_at", "_record", "_time"],
+                          sum_before={"_below": "_record"})
+    # records sent at the very time of a commit come before it
+    ranked = ranked.select("*", (1 - F.col("_record")).alias("_commit"), F.when(F.col("_record") == 1, F.col("_below") + 1).alias("_rank"))
+    headed = running_scan(ranked, ["topic", "partition"], ["_time", "_commit"], max_before={"_head": "_rank"}).where("_record = 0")
+    lag = F.greatest(F.coalesce("_head", F.lit(0)) - F.col("_below"), F.lit(0))
+    return (headed.select(*CURSOR_KEY, utc_day("_time").alias("day"), F.struct("_time", "_at").alias("_order"), lag.cast("long").alias("lag"))
+            .groupBy(*CURSOR_KEY, "day")
+            .agg(F.count(F.lit(1)).alias("commits"), F.max("lag").alias("max_lag"), F.max_by("lag", "_order").alias("last_lag")))
+
+
 def next_messages(records: DataFrame, cursors: DataFrame, n: int = 1) -> DataFrame:
     """The next ``n`` records of every cursor at once (lowest offsets at or above its position).
 

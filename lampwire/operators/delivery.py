@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lampwire.functions.time import millis_between, whole_millis_between
-from lampwire.operators.sequence import exact_percentiles, materialized
+from lampwire.functions.time import millis_between, utc_day, whole_millis_between
+from lampwire.operators.sequence import counted_percentiles, exact_percentiles, materialized
 
 
 def receipts_by_message(receipts: DataFrame) -> DataFrame:
@@ -23,7 +23,13 @@ def latencies(sent: DataFrame, receipts: DataFrame) -> DataFrame:
     return (sent.select("msg_id", "entry_topic", "device_id", "timestamp")
             .join(got, "msg_id")
             .select("msg_id", "entry_topic", "device_id",
-                    millis_between(F.col("first_received_at"), F.col("timestamp")).alias("latency_ms")))
+                    millis_between(F.col("first_received_at"), F.col("timestamp")).alias("latency_ms"), utc_day("timestamp").alias("day")))
+
+
+def latency_trend(sent: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Exact latency percentiles per entry topic and day on which the messages were stamped."""
+    found = counted_percentiles(latencies(sent, receipts), ["entry_topic", "day"], "latency_ms", {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99})
+    return found.select(F.col("entry_topic").alias("topic"), "day", F.col("count").alias("received"), "p50_ms", "p90_ms", "p99_ms")
 
 
 def delivery_report(sent: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lampwire.functions import json as jf
 
@@ -11,9 +12,8 @@ ENVELOPE_SCHEMA = (
     "struct<schema:struct<name:string,"
     "fields:array<struct<field:string,type:string,optional:boolean>>>,"
     "payload:struct<source:string,light:string,content:string,battery:string>>")
-
-
-KINDS = "struct<schema:map<string,variant>,payload:map<string,variant>>"
+PAYLOAD_FIELDS = ("source", "light", "content", "battery")
+KINDS = jf.marked_struct({"schema": T.StructType(), "payload": jf.marked_struct({n: T.StringType() for n in PAYLOAD_FIELDS})})
 
 
 def unwrap(rows: DataFrame) -> DataFrame:
@@ -24,14 +24,14 @@ def unwrap(rows: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     parsed = F.from_json(jf.keep_numbers(value), ENVELOPE_SCHEMA, jf.STRICT)
-    kinds = F.from_json(value, KINDS, jf.STRICT)
+    kinds = F.from_json(jf.mark_strings(value), KINDS, jf.STRICT)
     ok = (jf.is_json_object(value, allow_duplicate_keys=True)
-          & kinds["schema"].isNotNull() & kinds["payload"].isNotNull())
-    staged = rows.select("*", parsed.alias("_e"), F.coalesce(ok, F.lit(False)).alias("_ok"), kinds["payload"].alias("_kinds"))
+          & kinds["\x01schema"].isNotNull() & kinds["\x01payload"].isNotNull())
+    staged = rows.select("*", parsed.alias("_e"), F.coalesce(ok, F.lit(False)).alias("_ok"), kinds["\x01payload"].alias("_kinds"))
     e = F.col("_e")
 
     def field(name):
-        return jf.as_written(e["payload"][name], F.try_element_at("_kinds", F.lit(name)))
+        return jf.as_written(e["payload"][name], F.col("_kinds")[f"\x01{name}"])
 
     return staged.select(
         "*",

@@ -10,7 +10,7 @@ single scan plus the deduplication shuffle, with no exchange per hop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lampwire import schemas
@@ -30,6 +30,13 @@ def strip_value(value, mode: str = "json", fields=("content",)):
     raise ValueError(f"unknown strip mode {mode!r}")
 
 
+def value_after_strip(mode: str = "json", fields=("content",), chain=schemas.CHAIN,
+                      strip_index: int = schemas.STRIP_HOP_INDEX) -> Column:
+    """A message's value on the topics behind the strip hop; messages that enter there keep theirs."""
+    early = F.col("topic").isin(list(chain[:strip_index]))
+    return F.when(early, strip_value(F.col("value"), mode, fields)).otherwise(F.col("value"))
+
+
 def route_records(records: DataFrame, mode: str = "json", fields=("content",),
                   chain=schemas.CHAIN, strip_index: int = schemas.STRIP_HOP_INDEX,
                   dedupe: bool = True, keep_entry_value: bool = False) -> DataFrame:
@@ -79,16 +86,49 @@ def route_to(records: DataFrame, topic: str, mode: str = "json", fields=("conten
     rows = records.where(F.col("topic").isin(chain[: idx + 1]))
     if dedupe:
         rows = distinct_records(rows)
-    if idx < strip_index:
-        value = F.col("value")
-    else:
-        early = F.col("topic").isin(chain[:strip_index])
-        value = F.when(early, strip_value(F.col("value"), mode, fields)).otherwise(F.col("value"))
+    value = F.col("value") if idx < strip_index else value_after_strip(mode, fields, chain, strip_index)
     return rows.select(msg_id().alias("msg_id"), F.lit(topic).alias("topic"),
                        F.col("topic").alias("entry_topic"), "partition", "offset", "timestamp", "key",
                        "device_id", value.alias("value"))
 
 
+def route_by_paths(records: DataFrame, paths: list[dict], dedupe: bool = True) -> DataFrame:
+    """Send every record down all ``paths`` from its topic in one pass (see ``graph.route_paths``).
+
+    The plan is one scan and one projection whatever the routes are: each entry
+    topic has its list of ``(topic, path, version)``, and a record's value is
+    stripped once for each distinct series of removals on its paths.  Only
+    removing landed copies shuffles.  Works on batches and streams.
+    """
+    if not paths:
+        paths = [{"entry_topic": None, "topic": None, "path": [], "strips": []}]
+    series = sorted({repr(p["strips"]): p["strips"] for p in paths if p["strips"]}.values(), key=repr)
+    by_entry: dict[str, list[dict]] = {}
+    for path in paths:
+        by_entry.setdefault(path["entry_topic"], []).append(path)
+
+    def stops(entry: list[dict]) -> Column:
+        return F.array(*[F.struct(F.lit(p["topic"]).cast("string").alias("topic"), F.array(*map(F.lit, p["path"])).cast("array<int>").alias("path"),
+                                  F.lit(series.index(p["strips"]) + 1 if p["strips"] else 0).alias("version")) for p in entry])
+
+    def stripped(strips: list[list[str]]) -> Column:
+        value = F.col("value")
+        for fields in strips:
+            value = strip_value(value, "json", fields)
+        entries = [t for t, own in by_entry.items() if any(p["strips"] == strips for p in own)]
+        return F.when(F.col("topic").isin(entries), value)
+
+    rows = records.where(F.col("topic").isin(list(by_entry)))
+    if dedupe:
+        rows = distinct_records(rows)
+    stop_lists = F.coalesce(*[F.when(F.col("topic").eqNullSafe(F.lit(t)), stops(own)) for t, own in by_entry.items()])
+    staged = rows.select(msg_id().alias("msg_id"), F.col("topic").alias("entry_topic"), "partition", "offset", "timestamp", "key", "device_id",
+                         F.array(F.col("value"), *map(stripped, series)).alias("_versions"), stop_lists.alias("_stops"))
+    return (staged.select("*", F.inline("_stops"))
+            .select("msg_id", "path", "topic", "entry_topic", "partition", "offset", "timestamp", "key", "device_id",
+                    F.get("_versions", F.col("version")).alias("value")))
+
+
 def topic_rows(routed: DataFrame, topic: str) -> DataFrame:
     """The routed rows on one topic (one per msg_id)."""
     return routed.where(F.col("topic") == F.lit(topic))

@@ -104,6 +104,7 @@ def materialized(df: DataFrame, materialize: bool | None = None) -> DataFrame:
 def running_scan(df: DataFrame, keys: list[str], order: list[str],
                  last_before: dict[str, str] | None = None,
                  max_before: dict[str, str] | None = None,
+                 sum_before: dict[str, str] | None = None,
                  seq_col: str | None = None,
                  rows_per_piece: int | None = None,
                  materialize: bool | None = None) -> DataFrame:
@@ -111,7 +112,8 @@ def running_scan(df: DataFrame, keys: list[str], order: list[str],
 
     * ``seq_col``: 1-based position of the row within its key;
     * ``last_before[out] = src``: the last non-null ``src`` of strictly earlier rows;
-    * ``max_before[out] = src``: the largest ``src`` of strictly earlier rows.
+    * ``max_before[out] = src``: the largest ``src`` of strictly earlier rows;
+    * ``sum_before[out] = src``: the sum of ``src`` over strictly earlier rows, 0 if there are none.
 
     Null keys form a key of their own.  ``rows_per_piece`` (default from the
     ``lampwire.scan.rowsPerPiece`` setting) bounds the rows one window task
@@ -122,6 +124,7 @@ def running_scan(df: DataFrame, keys: list[str], order: list[str],
     """
     last_before = dict(last_before or {})
     max_before = dict(max_before or {})
+    sum_before = dict(sum_before or {})
     spark = df.sparkSession
     if rows_per_piece is None:
         rows_per_piece = int(spark.conf.get(ROWS_PER_PIECE_CONF, str(DEFAULT_ROWS_PER_PIECE)))
@@ -138,11 +141,13 @@ def running_scan(df: DataFrame, keys: list[str], order: list[str],
         local_cols.append(F.last(src, ignorenulls=True).over(before).alias(out_col))
     for out_col, src in max_before.items():
         local_cols.append(F.max(src).over(before).alias(out_col))
+    for out_col, src in sum_before.items():
+        local_cols.append(F.coalesce(F.sum(src).over(before), F.lit(0)).alias(out_col))
     local = rows.select(*local_cols)
     if not any_hot:
         return local.select(*[F.col(c) for c in base_cols],
                             *([F.col("_lseq").cast("long").alias(seq_col)] if seq_col else []),
-                            *[F.col(o) for o in last_before], *[F.col(o) for o in max_before])
+                            *[F.col(o) for o in (*last_before, *max_before, *sum_before)])
 
     order_struct = F.struct(*[F.col(c) for c in order])
     aggs = [F.count(F.lit(1)).alias("_n")]
@@ -150,6 +155,8 @@ def running_scan(df: DataFrame, keys: list[str], order: list[str],
         aggs.append(F.max_by(F.col(src), F.when(F.col(src).isNotNull(), order_struct)).alias(f"_v_{out_col}"))
     for out_col, src in max_before.items():
         aggs.append(F.max(F.col(src)).alias(f"_v_{out_col}"))
+    for out_col, src in sum_before.items():
+        aggs.append(F.sum(F.col(src)).alias(f"_v_{out_col}"))
     summary = rows.where(F.col("_hot")).groupBy(*keys, PIECE).agg(*aggs)
     pw = Window.partitionBy(*keys).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = [F.sum("_n").over(pw).alias("_carry_n")]
@@ -157,9 +164,11 @@ def running_scan(df: DataFrame, keys: list[str], order: list[str],
         carry_cols.append(F.last(f"_v_{out_col}", ignorenulls=True).over(pw).alias(f"_c_{out_col}"))
     for out_col in max_before:
         carry_cols.append(F.max(f"_v_{out_col}").over(pw).alias(f"_c_{out_col}"))
+    for out_col in sum_before:
+        carry_cols.append(F.sum(f"_v_{out_col}").over(pw).alias(f"_c_{out_col}"))
     carry = (summary.select(*keys, PIECE, *carry_cols).where(F.col(PIECE) > 0)
              .select(*[F.col(c).alias(f"_k_{c}") for c in [*keys, PIECE]],
-                     "_carry_n", *[f"_c_{o}" for o in last_before], *[f"_c_{o}" for o in max_before]))
+                     "_carry_n", *[f"_c_{o}" for o in (*last_before, *max_before, *sum_before)]))
     cond = _null_safe_on([*keys, PIECE], "_k_")
     # at most one carry row per hot piece, a count known from the first job
     joined = local.join(F.broadcast(carry) if hot_pieces <= BROADCAST_ROW_LIMIT else carry, cond, "left")
@@ -171,6 +180,8 @@ def running_scan(df: DataFrame, keys: list[str], order: list[str],
         result.append(F.coalesce(F.col(out_col), F.col(f"_c_{out_col}")).alias(out_col))
     for out_col in max_before:
         result.append(F.greatest(F.col(out_col), F.col(f"_c_{out_col}")).alias(out_col))
+    for out_col in sum_before:
+        result.append((F.col(out_col) + F.coalesce(F.col(f"_c_{out_col}"), F.lit(0))).alias(out_col))
     return joined.select(*result)
 
 
@@ -217,3 +228,25 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
         lo, hi = F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
         cols.append((lo + (hi - lo) * frac).alias(name))
     return out.select(*cols)
+
+
+def counted_percentiles(df: DataFrame, group_cols: list[str], value_col: str, percentiles: dict[str, float]) -> DataFrame:
+    """``exact_percentiles`` for values that repeat: equal values are counted first, so no row gets a rank.
+
+    The running sum of the counts tells which ranks a value takes.  Many equal
+    values are one row, however common they are.
+    """
+    counted = materialized(df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n")))
+    totals = counted.groupBy(*group_cols).agg(F.sum("_n").alias("_total")).select(*[F.col(g).alias(f"_g_{g}") for g in group_cols], "_total")
+    placed = (running_scan(counted, group_cols, [value_col], sum_before={"_below": "_n"}, materialize=False)
+              .join(totals, _null_safe_on(group_cols, "_g_")))
+    places = {name: F.lit(float(p)) * (F.col("_total") - 1) for name, p in percentiles.items()}
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_below") <= rank) & (rank < F.col("_below") + F.col("_n")), F.col(value_col).cast("double")))
+
+    found = placed.groupBy(*group_cols).agg(F.first("_total").alias("_total"), *[
+        x for name, place in places.items() for x in (at(F.floor(place)).alias(f"_lo_{name}"), at(F.ceil(place)).alias(f"_hi_{name}"))])
+    return found.select(*group_cols, F.col("_total").alias("count"), *[
+        (F.col(f"_lo_{name}") + (F.col(f"_hi_{name}") - F.col(f"_lo_{name}")) * (place - F.floor(place))).alias(name)
+        for name, place in places.items()])

@@ -9,7 +9,7 @@ from lampwire import schemas, sources
 from lampwire.functions import json as jf
 from lampwire.functions import lenient as lf
 from lampwire.operators import records as rec
-from lampwire.operators import routing
+from lampwire.operators import graph, routing
 
 
 def routed(spark: SparkSession, folder: str, mode: str = "json") -> DataFrame:
@@ -38,6 +38,11 @@ def route_topics_lenient(spark: SparkSession, folder: str) -> DataFrame:
     return routed(spark, folder, "lenient")
 
 
+def route_by_config(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record on its own topic and at the end of each path of enabled routes, loops refused."""
+    return routing.route_by_paths(sources.bus_records(spark, folder), graph.route_paths(sources.read_table(spark, folder, "topic_routes")))
+
+
 def distinct_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct records with their ``topic:partition:offset`` id and value."""
     recs = rec.distinct_records(sources.bus_records(spark, folder).select(*rec.POSITION, "value"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lampwire import schemas, sources
 from lampwire.functions.text import has_content
-from lampwire.operators import bridge, producers
+from lampwire.operators import bridge, producers, repeats
 from lampwire.operators.joins import broadcast_if_small
 
 
@@ -70,3 +70,27 @@ def mqtt_redelivery_dedupe(spark: SparkSession, folder: str, window_s: int = 60)
 def ingest_lines(spark: SparkSession, folder: str, topic: str = schemas.LINES_TOPIC) -> DataFrame:
     """Each document text as a file: one broker record per line."""
     return sources.ingest_lines(sources.read_table(spark, folder, "documents").select("doc_id", "text"), topic)
+
+
+def merge_double_inputs(spark: SparkSession, folder: str, window_ms: int = 3000) -> DataFrame:
+    """One row per code read or form post, with the quick repeats of it counted in ``times``."""
+    scans = repeats.merge_scans(sources.read_table(spark, folder, "qr_scans"), window_ms)
+    posts = repeats.merge_requests(sources.read_table(spark, folder, "web_requests"), window_ms)
+    return (scans.select(F.lit("scan").alias("kind"), F.col("scan_id").alias("id"), "device_id", "content",
+                         F.col("scanned_at").alias("first_at"), "last_at", "times")
+            .unionByName(posts.select(F.lit("web").alias("kind"), F.col("request_id").alias("id"), "device_id", "content",
+                                      F.col("received_at").alias("first_at"), "last_at", "times")))
+
+
+def publish_merged_inputs(spark: SparkSession, folder: str, window_ms: int = 3000) -> DataFrame:
+    """The messages of ``merge_double_inputs``: each read or post is published once, however often it was repeated."""
+    scans = producers.scan_events(repeats.merge_scans(sources.read_table(spark, folder, "qr_scans"), window_ms))
+    posts = producers.web_commands(repeats.merge_requests(sources.read_table(spark, folder, "web_requests"), window_ms))
+    return (scans.select(F.lit("scan").alias("kind"), F.col("scan_id").alias("id"), "device_id", F.col("scanned_at").alias("timestamp"), "topic", "value")
+            .unionByName(posts.select(F.lit("web").alias("kind"), F.col("request_id").alias("id"), "device_id",
+                                      F.col("received_at").alias("timestamp"), "topic", "value")))
+
+
+def code_usage(spark: SparkSession, folder: str) -> DataFrame:
+    scans = sources.read_table(spark, folder, "qr_scans").where(has_content(F.col("content")))
+    return repeats.code_usage(repeats.merge_scans(scans))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lampwire import schemas, sources
 from lampwire.functions.json import is_json_object
-from lampwire.operators import approx, bridge, cursors, delivery, graph, monitoring
+from lampwire.operators import approx, bridge, cursors, delivery, graph, monitoring, storage
 from lampwire.operators import archive as arch
 from lampwire.operators import commands as cmd
 from lampwire.operators import notifications
@@ -251,3 +251,21 @@ def device_receipt_gaps(spark: SparkSession, folder: str) -> DataFrame:
             .groupBy("device_id", "last_receipt_at")
             .agg(F.count(F.lit(1)).alias("unacknowledged"), F.min("timestamp").alias("first_sent_at"),
                  F.max("timestamp").alias("last_sent_at")))
+
+
+def consumer_lag_history(spark: SparkSession, folder: str) -> DataFrame:
+    return cursors.lag_history(_records(spark, folder), _commits(spark, folder))
+
+
+def topic_storage_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return storage.storage_daily(storage.stored_sizes(_records(spark, folder)), sources.read_table(spark, folder, "declared_topics"))
+
+
+def receipt_latency_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.latency_trend(bus.light_commands(spark, folder), _receipts(spark, folder))
+
+
+def refused_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Enabled routes that carry nothing because they lie on a loop."""
+    return (graph.usable_routes(sources.read_table(spark, folder, "topic_routes")).where("refused")
+            .select("route_id", "src_topic", "dst_topic"))

@@ -16,7 +16,7 @@ from lampwire import schemas, sources
 from lampwire.operators.routing import MESSAGE_COLUMNS
 from lampwire.plans import bus
 from lampwire.session import work_dir
-from lampwire.streaming import router
+from lampwire.streaming import devices, router
 from lampwire.functions.time import utc_timestamp
 
 DOCUMENT_COLUMNS = ["msg_id", "device_id", "timestamp", "source", "light", "content", "fields", "error"]
@@ -85,3 +85,27 @@ def resume_routing(spark: SparkSession, folder: str, cut: str = "2024-03-16 00:0
     records.where(F.col("timestamp") >= cut_ts).write.parquet(os.path.join(landing, "drop=2"))
     router.route_by_batch(stream(), out, checkpoint, tag={"run": 2})
     return _routed(spark, folder, out, "run")
+
+
+def _device_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return sources.stream_table(spark, folder, "device_messages", schemas.DEVICE_MESSAGES)
+
+
+def bridge_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows that the running bridge forwarded or rejected, in both directions."""
+    base = work_dir(spark, "bridge-stream")
+    devices.run_bridge(_device_messages(spark, folder), sources.stream_bus_records(spark, folder), base, os.path.join(base, "checkpoint"))
+    schema = devices.bridge_in(sources.read_table(spark, folder, "device_messages")).schema
+    rows = [spark.read.schema(schema).parquet(os.path.join(base, name)) for name in ("in", "out")]
+    return rows[0].unionByName(rows[1]).select(schema.names)
+
+
+def run_bus(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message of phones and web forms with what it did in the archive and on the device."""
+    base = work_dir(spark, "run-bus")
+    out = os.path.join(base, "endpoints")
+    requests = sources.stream_table(spark, folder, "web_requests", schemas.WEB_REQUESTS)
+    devices.run_bus(_device_messages(spark, folder), requests, out, os.path.join(base, "checkpoint"))
+    entered = devices.bus_messages(*(sources.read_table(spark, folder, t) for t in ("device_messages", "web_requests")))
+    schema = devices.bus_endpoints(entered).schema
+    return spark.read.schema(schema).parquet(out).where("endpoint != 'none'").select([c for c in schema.names if c != "value"])

@@ -55,6 +55,16 @@ DEVICE_MESSAGES = T.StructType([
     T.StructField("payload", T.BinaryType()),
 ])
 
+WEB_REQUESTS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("session_id", T.StringType()),
+    T.StructField("device_id", T.StringType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("light", T.StringType()),
+    T.StructField("content", T.StringType()),
+])
+
 # Canonical routed message row.
 MESSAGE_COLUMNS = ("msg_id", "topic", "entry_topic", "partition", "offset",
                    "timestamp", "key", "device_id", "value")

@@ -1,6 +1,10 @@
 """Route reachability and cycle detection on made-up route tables."""
 
-from lampwire.operators import graph
+import datetime as dt
+
+from lampwire import schemas
+from lampwire.operators import graph, routing
+from lampwire.plans import bus
 
 
 def _routes(spark, rows):
@@ -23,3 +27,33 @@ def test_long_chain_and_cycle(spark):
     assert cycles == {**{i: 10 for i in range(1, 11)}, 11: 1}
     enabled_only = {r.route_id for r in graph.route_cycles(routes, include_disabled=False).collect()}
     assert enabled_only == {11}
+
+
+def _record(topic, offset, value):
+    return (topic, 0, offset, dt.datetime(2024, 3, 1), None, value, "dev-1")
+
+
+def test_configured_routes_branch_and_strip(spark):
+    """Two paths to one topic give two rows; a loop carries nothing and does not hold up the rest."""
+    rows = [("a", "b", "copy", True), ("a", "c", "strip", True), ("b", "d", "copy", True), ("c", "d", "strip", True),
+            ("d", "e", "copy", False), ("x", "y", "copy", True), ("y", "x", "copy", True), ("y", "d", "copy", True), ("z", "z", "copy", True)]
+    routes = spark.createDataFrame([(i + 1, s, d, t, {2: ["pin"], 4: ["content"]}.get(i + 1, []), e) for i, (s, d, t, e) in enumerate(rows)],
+                                   "route_id int, src_topic string, dst_topic string, transform string, drop_fields array<string>, enabled boolean")
+    paths = graph.route_paths(routes)
+    value = '{"pin":1,"content":"c","light":"on"}'
+    records = spark.createDataFrame([_record("a", 0, value), _record("a", 0, value), _record("b", 0, "no json"), _record("c", 1, "no json"),
+                                     _record("x", 0, "x"), _record("y", 0, None), _record("z", 0, "z"), _record("q", 0, "q"), _record("d", 5, "d")], schemas.BUS_RECORDS)
+    got = sorted(((r.msg_id, r.path, r.topic, r.value) for r in routing.route_by_paths(records, paths).collect()), key=repr)
+    assert got == sorted([
+        ("a:0:0", [], "a", value), ("a:0:0", [1], "b", value), ("a:0:0", [2], "c", '{"content":"c","light":"on"}'),
+        ("a:0:0", [1, 3], "d", value), ("a:0:0", [2, 4], "d", '{"light":"on"}'), ("b:0:0", [], "b", "no json"), ("b:0:0", [3], "d", "no json"),
+        ("c:0:1", [], "c", "no json"), ("c:0:1", [4], "d", None), ("d:0:5", [], "d", "d"), ("y:0:0", [], "y", None), ("y:0:0", [8], "d", None)], key=repr)
+    assert {r.route_id for r in graph.usable_routes(routes).where("refused").collect()} == {6, 7, 9}
+    assert routing.route_by_paths(records, []).count() == 0
+
+
+def test_four_hops_are_the_router(spark, sf001):
+    """With the chain's routes alone, configured routing equals the fixed router."""
+    columns = ["msg_id", "topic", "entry_topic", "partition", "offset", "timestamp", "key", "device_id", "value"]
+    configured, fixed = bus.route_by_config(spark, sf001).select(columns), bus.route_topics(spark, sf001).select(columns)
+    assert configured.exceptAll(fixed).isEmpty() and fixed.exceptAll(configured).isEmpty()

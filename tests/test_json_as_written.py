@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lampwire.functions import json as jf
-from lampwire.operators import envelopes
+from lampwire.operators import archive, bridge, commands, envelopes, notifications
 
 NUMBERS = ["1.50", "1e5", "-0", "12345678901234567890123.10", "7", "-3", "1E+2"]
 
@@ -39,6 +39,27 @@ def test_struct_fields_and_strict_redaction(spark):
     assert row.r == '{"light":"1.50","source":"{\\"x\\":2.0}"}'
 
 
+REPEATED = '{"x":1.50,"x":"\U0001f600 2.0","y":[{"z":-0,"z":"\\\\"}]}'
+
+
+def test_nested_objects_with_repeated_keys(spark):
+    """Every job that returns payload values gives nested objects back as they stand, repeated keys included."""
+    value = '{"source": "Web", "light": "pisca", "content": %s, "body": %s}' % (REPEATED, REPEATED)
+    df = spark.createDataFrame([("m", value, value.encode(), "d", "qr-code-read-topic", None)],
+                               "msg_id string, value string, payload binary, device_id string, device_topic string, timestamp timestamp_ntz")
+    assert _fields(spark, value)["content"] == REPEATED
+    assert json.loads(df.select(jf.strip_fields_json(F.col("value"), ("body",)).alias("v")).first().v)["content"] == REPEATED
+    assert archive.archive_documents(df).first().content == REPEATED
+    assert bridge.ingest_device_json(df.withColumn("landing_id", F.lit(1)).withColumn("received_at", F.col("timestamp"))).first().content == REPEATED
+    records = df.withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0)).withColumn("topic", F.lit("web-notification-topic"))
+    assert notifications.notification_feed(records).first().message == REPEATED
+    odd = value.replace('"pisca"', REPEATED)
+    assert commands.actuator_actions(records.withColumn("value", F.lit(odd))).first().light == REPEATED
+    envelope = '{"schema": {"name": "scan", "fields": []}, "payload": %s}' % value
+    row = envelopes.unwrap(spark.createDataFrame([(envelope,)], "value string")).first()
+    assert (row.error, row.content, row.light) == (None, REPEATED, "pisca")
+
+
 def test_envelopes_need_real_objects(spark):
     payload, schema = {"source": "mobile", "light": "pisca", "content": {"t": "😀", "n": 1}, "battery": 80}, {"name": "scan", "fields": []}
     values = [json.dumps({"schema": s, "payload": p}) for s, p in

@@ -3,10 +3,13 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lampwire.operators.sequence import exact_percentiles, running_scan
+from lampwire.plans import edge, ops, reference_sql
+from tests.compare import assert_same
 
 
 def _rows(n_hot=900, n_cold=300, seed=7):
@@ -24,14 +27,14 @@ def _rows(n_hot=900, n_cold=300, seed=7):
 
 def test_running_scan_matches_window_with_hot_key(spark):
     df = spark.createDataFrame(_rows(), "k string, t long, o long, s string, v double")
-    got = running_scan(df, ["k"], ["t", "o"], last_before={"lb": "s"}, max_before={"mb": "v"},
+    got = running_scan(df, ["k"], ["t", "o"], last_before={"lb": "s"}, max_before={"mb": "v"}, sum_before={"sb": "t"},
                        seq_col="seq", rows_per_piece=40)
     w = Window.partitionBy("k").orderBy("t", "o")
     wb = w.rowsBetween(Window.unboundedPreceding, -1)
     ref = df.select("k", "o", F.row_number().over(w).alias("seq"), F.last("s", True).over(wb).alias("lb"),
-                    F.max("v").over(wb).alias("mb"))
-    a = sorted((r.k or "", r.o, r.seq, r.lb, r.mb) for r in got.collect())
-    b = sorted((r.k or "", r.o, r.seq, r.lb, r.mb) for r in ref.collect())
+                    F.max("v").over(wb).alias("mb"), F.coalesce(F.sum("t").over(wb), F.lit(0)).alias("sb"))
+    a = sorted((r.k or "", r.o, r.seq, r.lb, r.mb, r.sb) for r in got.collect())
+    b = sorted((r.k or "", r.o, r.seq, r.lb, r.mb, r.sb) for r in ref.collect())
     assert a == b
 
 
@@ -60,3 +63,14 @@ def test_hot_key_is_cut_into_bounded_pieces(spark):
     hot = [r["count"] for r in sizes if r.k == "hot"]
     assert len(hot) >= 10 and max(hot) <= 2 * 200
     assert all(r[PIECE] == 0 for r in sizes if r.k != "hot")
+
+
+@pytest.mark.parametrize("job", [edge.merge_double_inputs, edge.code_usage, ops.consumer_lag_history, ops.receipt_latency_trend])
+def test_hot_keys_cut_into_pieces_give_the_same(spark, odd, job):
+    """Runs, lags and percentiles may cross the pieces of a hot key."""
+    name = "lampwire.scan.rowsPerPiece"
+    spark.conf.set(name, "5")
+    try:
+        assert_same(job(spark, odd), odd, reference_sql.QUERIES[job.__name__])
+    finally:
+        spark.conf.unset(name)
