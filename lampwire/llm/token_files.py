@@ -161,7 +161,7 @@ def _parts(word: str) -> tuple[str, ...]:
     It also lowers case; that is done here for ASCII, so that fewer words are new.
     """
     core = word.rstrip(SIGNS)
-    if not core or not core[-1].isalpha():
+    if not core or not core.lower()[-1].isalpha():  # a capital I with a dot ends in a mark once lowered
         return (word,)
     signs = word[len(core):]
     if core.isascii() and "<" not in core:

@@ -7,10 +7,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lampwire.llm.common import stored, table
+from lampwire.llm.common import one_row_each, stored, table
 
 BLOCK_ROWS, PACK_QUERIES = 8_192, 256
-LARGEST = float(2**40)
+LARGEST = float(2**61)
 
 
 def _slices(values: np.ndarray) -> tuple[np.ndarray, int, int]:
@@ -91,7 +91,7 @@ def _search(values: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
                 ones = (plane[0][at // 64] >> (at % 64).astype(np.uint64)) & np.uint64(1)
                 scores = [s + (int(o) << weight) for s, o in zip(scores, ones, strict=True)]
         # The slices hold value - low, and for negative factors the complement of that.
-        shift = low * int(query.sum()) - ((1 << bits) - 1) * int(size[query < 0].sum())
+        shift = low * sum(query.tolist()) - ((1 << bits) - 1) * sum(size[query < 0].tolist())
         found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[at],
                                    "score": [min(max(s + shift, -2**63), 2**63 - 1) for s in scores]}))
     return pd.concat(found)
@@ -114,15 +114,15 @@ def top_vectors(vectors: DataFrame, every: int = 100, k: int = 10) -> DataFrame:
     so recall is 1.  Each task handles one block and one pack of queries.
 
     Vectors that are null or hold null or non-finite components take no part;
-    shorter vectors count as filled up with zeros.  Components beyond 2^40 and
-    scores beyond 64 bits stop at these limits.  Needs ``vec_id, embedding``.
+    shorter vectors count as filled up with zeros.  Components beyond 2^61 and
+    scores beyond 64 bits stop at these limits.  Of rows with one ``vec_id`` the largest vector counts.  Needs ``vec_id, embedding``.
 
     Returns ``query_id, rank, vec_id, score``.
     """
     x = F.transform("embedding", lambda v: v.cast("double"))
     fit = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     whole = F.transform(x, lambda v: F.floor(F.greatest(F.least(v * 1024, F.lit(LARGEST)), F.lit(-LARGEST))))
-    rows = stored(vectors.where(F.col("embedding").isNotNull() & fit).select("vec_id", whole.alias("v")), "vectors")
+    rows = stored(one_row_each(vectors.where(F.col("embedding").isNotNull() & fit).select("vec_id", whole.alias("v")), "vec_id"), "vectors")
     n, widest, asked = rows.agg(F.count(F.lit(1)), F.max(F.size("v")), F.count_if(F.col("vec_id") % every == 0)).first()
     blocks, packs, width = -(-n // BLOCK_ROWS) or 1, -(-asked // PACK_QUERIES) or 1, widest or 0
     block, pack = (F.pmod(F.xxhash64("vec_id"), F.lit(m)) for m in (blocks, packs))

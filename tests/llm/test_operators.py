@@ -6,6 +6,7 @@ import json
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -96,6 +97,25 @@ def test_shards(docs):
         assert sorted(r.slot for r in rows if r.shard == s) == list(range(sum(r.shard == s for r in rows)))
 
 
+def test_shards_keep_copies_together(spark):
+    """Groups of copies stay whole unless larger than a shard; long source names with one start stay apart."""
+    draw = random.Random(9)
+    texts = [("".join(draw.choices("abcdef ", k=draw.randint(20, 400))), draw.choice([None, "a-long-source-1", "a-long-source-2"])) for _ in range(900)]
+    for i in range(60):
+        texts += [(texts[i][0], draw.choice([None, "b"]))] * draw.randint(1, 25)
+    giant = [("giant " * 50, "c")] * 300
+    rows = [(i, t, None, s) for i, (t, s) in enumerate(texts + giant)]
+    got = shards.split_evenly(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").repartition(5), 8).collect()
+    text = {i: t for i, t, _, _ in rows}
+    total = [sum(r.size for r in got if r.shard == s) for s in range(8)]
+    assert sorted(r.doc_id for r in got) == list(range(len(rows))) and max(total) - min(total) < 0.03 * max(total)
+    homes = {}
+    for r in got:
+        homes.setdefault(text[r.doc_id], set()).add(r.shard)
+        assert r.text_crc32 == zlib.crc32(text[r.doc_id].encode()) and (r.law, r.grown_shard) == ("bytes", None)
+    assert {t for t, own in homes.items() if len(own) > 1} == {"giant " * 50}
+
+
 def test_mixture(docs):
     rows = mixture.mix_sources(docs).collect()
     assert {r.doc_id: r.size for r in rows} == {i: len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t in enumerate(_texts())}
@@ -109,8 +129,9 @@ def test_mixture(docs):
 def test_top_vectors(spark):
     draw = np.random.default_rng(2)
     rows = [(i, [float(x) for x in draw.normal(size=5)]) for i in range(250)]
-    rows += [(250, rows[3][1]), (300, None), (301, [1.0, None]), (302, [float("nan")] * 5), (303, [float("inf")] * 5), (400, [2.0, -3.0])]
-    got = top_vectors.top_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    rows += [(250, rows[3][1]), (300, None), (301, [1.0, None]), (302, [float("nan")] * 5), (303, [float("inf")] * 5), (400, [2.0, -3.0]), (401, [2.0**31]),
+             (500, [-(2.0**20)] * 5)]
+    got = top_vectors.top_vectors(spark.createDataFrame(rows + rows[:3] + rows[100:101], "vec_id long, embedding array<double>")).collect()
     whole = {i: np.floor(1024 * np.array(v + [0.0] * (5 - len(v)))).astype(int) for i, v in rows
              if v and None not in v and np.isfinite(v).all()}
     want = [(q, n, i, s) for q in whole if q % 100 == 0 for n, (s, i) in enumerate(
@@ -132,13 +153,13 @@ def test_token_files(spark, docs):
 
 
 @needs_vocabulary
-def test_tokens_around_unusual_white_space():
-    """Invented texts with each control character and space between, before and after words."""
+def test_tokens_around_unusual_characters():
+    """Invented texts with each control character and space, and letters that change when lowered, around words."""
     from tokenizers import Tokenizer
     path = os.path.join(VOCABULARIES, token_files.VOCABULARY)
     library = Tokenizer.from_file(path)
-    signs = [chr(c) for c in (*range(0x21), *range(0x7F, 0xA1), 0x1680, *range(0x2000, 0x2010), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF)]
-    texts = [f"{c}One{c}two, {c} three.{c}" for c in signs]
+    signs = [chr(c) for c in (*range(0x21), *range(0x7F, 0xA1), 0x1680, *range(0x2000, 0x2010), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF, 0x130, 0x131, 0xDF, 0x1E9E)]
+    texts = [f"{c}One{c}two, {c} three.{c} GEZ{c}!" for c in signs]
     got = token_files._encode(texts, path, 2)
     assert [c for c, t, ids in zip(signs, texts, got, strict=True) if ids.tolist() != [*library.encode(t, add_special_tokens=False).ids, 2]] == []
 
