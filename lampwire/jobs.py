@@ -2,7 +2,7 @@
 
     python -m lampwire.jobs route_topics --data /data/bus --out /data/topics
 
-Jobs whose output is a set of topics are written partitioned by topic; jobs
+Jobs whose output is a set of topics are written by topic, and several may share a folder; jobs
 with an ``error`` column write good rows and rejects separately; line exports
 write text; everything else writes one Parquet table.
 """
@@ -16,8 +16,8 @@ from lampwire import sinks
 from lampwire.plans import bus, devices, edge, ops, streams
 from lampwire.session import build_session
 
-TOPIC_JOBS = {"route_topics", "route_topics_lenient", "publish_web_commands", "forward_topic",
-              "mirror_topics", "ingest_lines"}
+TOPIC_JOBS = {"route_topics", "route_topics_lenient", "route_by_config", "publish_scan_events", "publish_web_commands",
+              "publish_merged_inputs", "forward_topic", "mirror_topics", "ingest_lines", "torch_repair_commands"}
 SPLIT_JOBS = {"archive_saved_messages": "msg_id", "actuator_egress": "msg_id", "actuator_actions": "msg_id",
               "ingest_device_json": "landing_id", "bridge_ingest_scans": "landing_id"}
 LINE_JOBS = {"export_lines"}
@@ -41,7 +41,7 @@ def run(spark, name: str, data: str, out: str, mode: str = "overwrite") -> None:
         sinks.write_split(df, os.path.join(out, "ok"), os.path.join(out, "rejects"), mode=mode,
                           key=SPLIT_JOBS[name])
     elif name in TOPIC_JOBS:
-        sinks.write_topics(df, out, mode=mode)
+        sinks.write_topics(df, out, mode=mode, writer=name)
     else:
         sinks.write_table(df, out, mode=mode)
 

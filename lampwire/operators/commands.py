@@ -89,6 +89,24 @@ def device_state(actions: DataFrame) -> DataFrame:
                     "commands"))
 
 
+def torch_repair(actions: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Each device's torch as commanded and as it is, and the light command that corrects it.
+
+    The intended state follows the last command in message order, the actual one the
+    last command received, where a repeated receipt acts again.  Receipts are first
+    reduced to the latest of each message, so that the join meets one row on either side.
+    """
+    sent = delivered(actions).where(F.col("action").isin(*KNOWN_ACTIONS))
+    latest = receipts.groupBy("msg_id").agg(F.max(F.struct("received_at", "receipt_id")).alias("_got"))
+    lit = F.struct("msg_id", (F.col("action") == "on").alias("on"))
+    last = sent.join(latest, "msg_id", "left").groupBy("device_id").agg(
+        F.max_by(lit, F.struct(*MESSAGE_ORDER)).alias("_intended"), F.max_by(lit, F.col("_got")).alias("_actual"))
+    intended, actual = F.col("_intended.on"), F.coalesce("_actual.on", F.lit(False))
+    return last.select("device_id", intended.alias("intended_on"), F.col("_intended.msg_id").alias("intended_msg_id"),
+                       actual.alias("actual_on"), F.col("_actual.msg_id").alias("actual_msg_id"),
+                       F.when(intended & ~actual, F.lit(schemas.LIGHT_ON)).when(~intended & actual, F.lit(schemas.LIGHT_OFF)).alias("light"))
+
+
 def torch_schedule(actions: DataFrame) -> DataFrame:
     """Timed torch switches: one for on/off, six alternating 500 ms steps for a blink."""
     blink = F.array(*[F.lit(i % 2 == 0) for i in range(schemas.BLINK_STEPS)])

@@ -148,3 +148,14 @@ def device_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_devices(spark: SparkSession, folder: str) -> DataFrame:
     from lampwire.operators import approx
     return approx.heavy_devices(bus.light_commands(spark, folder))
+
+
+def torch_repair(spark: SparkSession, folder: str) -> DataFrame:
+    return cmd.torch_repair(actuator_actions(spark, folder), sources.read_table(spark, folder, "delivery_receipts"))
+
+
+def torch_repair_commands(spark: SparkSession, folder: str) -> DataFrame:
+    """The corrections of ``torch_repair`` as messages for the light-control topic."""
+    wrong = torch_repair(spark, folder).where("light is not null")
+    return wrong.select("device_id", F.lit(schemas.LIGHT_TOPIC).alias("topic"), F.lit(None).cast("string").alias("key"),
+                        producers.web_command_value(F.col("light"), F.lit(None).cast("string")).alias("value"))

@@ -8,21 +8,32 @@ give exactly-once appends across restarts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_topics(routed: DataFrame, path: str, mode: str = "append") -> None:
-    """Each topic's rows under ``path/topic=<name>`` (the topic each row names, unchecked).
+def write_topics(routed: DataFrame, path: str, mode: str = "append", writer: str | None = None) -> None:
+    """Each row under ``path`` in the topic that it names, unchecked.
 
-    With ``mode="overwrite"`` only the topics present in ``routed`` are
-    replaced (dynamic partition overwrite), so rerunning a job is idempotent
-    and leaves other topics alone.
+    Several jobs may write one topic: each ``writer`` has files of its own, and
+    ``mode="overwrite"`` replaces only the writer's rows on the topics present in ``routed``.  So
+    rerunning a job adds nothing and leaves other jobs and topics alone.  ``read_topics`` gives all rows back.
     """
-    writer = routed.write.mode(mode).partitionBy("topic")
+    # Folder names cannot tell a null name from an empty one, so they get a prefix and the name stays a column too.
+    folder = F.when(F.col("topic").isNull(), F.lit("none")).otherwise(F.concat(F.lit("topic "), "topic"))
+    out = (routed.withColumns({"written_by": F.lit(writer or "any"), "on_topic": folder}).write.mode(mode)
+           .partitionBy("written_by", "on_topic"))
     if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+        out = out.option("partitionOverwriteMode", "dynamic")
+    out.parquet(path)
+
+
+def read_topics(spark: SparkSession, path: str, *topics: str | None) -> DataFrame:
+    """All writers' rows on ``topics``, or on every topic; only the files of these topics are read."""
+    rows = spark.read.option("mergeSchema", "true").parquet(path)
+    if topics:
+        rows = rows.where(F.col("on_topic").isin(["none" if t is None else f"topic {t}" for t in topics]))
+    return rows.drop("written_by", "on_topic")
 
 
 def _stored(spark, path: str) -> DataFrame | None:

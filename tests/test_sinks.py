@@ -3,6 +3,7 @@
 import os
 
 from lampwire import jobs, sinks
+from lampwire.plans import bus, edge
 
 
 def test_archive_rerun_appends_nothing_twice(spark, sf001, tmp_path):
@@ -31,3 +32,18 @@ def test_append_to_missing_and_empty_folders(spark, tmp_path):
         for _ in range(2):
             sinks.append_new(rows, str(tmp_path / folder), "id")
         assert spark.read.parquet(str(tmp_path / folder)).count() == 1
+
+
+def test_two_jobs_write_one_topic(spark, sf001, tmp_path):
+    """Both jobs' rows survive, a rerun adds nothing, and null and empty names stay apart."""
+    path = str(tmp_path / "topics")
+    for job in ("forward_topic", "publish_web_commands", "forward_topic", "publish_web_commands"):
+        jobs.run(spark, job, sf001, path)
+    stored = sinks.read_topics(spark, path)
+    posts = edge.publish_web_commands(spark, sf001)
+    forwarded = bus.forward_topic(spark, sf001)
+    assert stored.count() == posts.count() + forwarded.count()
+    got = {r.topic: r["count"] for r in stored.where("request_id is not null").groupBy("topic").count().collect()}
+    assert got == {r.topic: r["count"] for r in posts.groupBy("topic").count().collect()} and {None, ""} <= set(got)
+    assert sinks.read_topics(spark, path, None).where("topic is not null").isEmpty()
+    assert sinks.read_topics(spark, path, "").count() == got[""]
