@@ -118,7 +118,8 @@ def split_evenly(docs: DataFrame, shards: int = 16) -> DataFrame:
         whole = {n: sum(room[n:n + k]) for n, k in leaves.items()}
         cuts = _weighted_medians(placed, {r["node"]: r["total"] * below[r["node"]] // max(1, whole[r["node"]]) for r in spans})
         upper = _by_node({n: n + leaves[n] // 2 for n in cuts})
-        placed = placed.withColumn("node", F.when(F.col("code") >= _by_node(cuts), upper).otherwise(F.col("node"))).drop("code")
+        # Written, since each node's place depends on the one before several times over.
+        placed = stored(placed.withColumn("node", F.when(F.col("code") >= _by_node(cuts), upper).otherwise(F.col("node"))).drop("code"), "shard-nodes")
         leaves = {m: k for n, k in leaves.items() for m, k in ((n, max(1, k // 2)), (n + k // 2, k - k // 2))}
     columns = ["doc_id", "size", "text_crc32"]
     split = placed.select(*columns, F.col("node").alias("shard")).unionByName(
