@@ -19,7 +19,8 @@ from lampwire.session import build_session
 TOPIC_JOBS = {"route_topics", "route_topics_lenient", "route_by_config", "publish_scan_events", "publish_web_commands",
               "publish_merged_inputs", "forward_topic", "mirror_topics", "ingest_lines", "torch_repair_commands"}
 SPLIT_JOBS = {"archive_saved_messages": "msg_id", "actuator_egress": "msg_id", "actuator_actions": "msg_id",
-              "ingest_device_json": "landing_id", "bridge_ingest_scans": "landing_id"}
+              "ingest_device_json": "landing_id", "bridge_ingest_scans": "landing_id",
+              "bridge_ingest_once": "landing_id"}
 LINE_JOBS = {"export_lines"}
 
 

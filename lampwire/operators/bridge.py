@@ -65,15 +65,20 @@ def drop_redeliveries(messages: DataFrame, window_s: int = 60) -> DataFrame:
     """Drop MQTT redeliveries (dup true) of a message already received within ``window_s`` seconds.
 
     A redelivery repeats the device, topic and payload, so rows are compared
-    within the key (device_id, device_topic, payload), nulls equal to nulls.
+    within the key (device_id, device_topic, SHA-256 of the payload), nulls equal to nulls.
     The latest earlier receipt of the key, in (received_at, landing_id)
     order, comes from the skew-safe ``running_scan`` -- one device may send
     the same payload very many times -- and a dup row is dropped when that
     receipt lies within the window.  No pairs of rows are ever formed.
     """
-    rows = messages.select("landing_id", "device_id", "device_topic", "received_at", "dup", "payload")
-    scanned = running_scan(rows, ["device_id", "device_topic", "payload"], ["received_at", "landing_id"],
+    rows = messages.select("landing_id", "device_id", "device_topic", "received_at", "dup", F.sha2("payload", 256).alias("_payload"))
+    scanned = running_scan(rows, ["device_id", "device_topic", "_payload"], ["received_at", "landing_id"],
                            max_before={"_prev": "received_at"})
     within = (micros("received_at") - micros("_prev")) <= F.lit(window_s * 1_000_000)
     return (scanned.where(~(F.col("dup") & F.coalesce(within, F.lit(False))))
             .select("landing_id", "device_id", "device_topic", "received_at", "dup"))
+
+
+def forward_once(messages: DataFrame, window_s: int = 60) -> DataFrame:
+    """``bridge_ingest`` of the messages that ``drop_redeliveries`` keeps."""
+    return bridge_ingest(messages.join(drop_redeliveries(messages, window_s).select("landing_id"), "landing_id", "left_semi"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lampwire.functions.time import utc_day
 from lampwire.operators.joins import broadcast_if_small
 from lampwire.operators.records import POSITION, distinct_records, msg_id
-from lampwire.operators.sequence import running_scan
+from lampwire.operators.sequence import materialized, running_scan
 
 CURSOR_KEY = ["group_id", "topic", "partition"]
 
@@ -54,14 +54,19 @@ def _cursor_side(cursors: DataFrame) -> DataFrame:
 def consumer_lag(records: DataFrame, cursors: DataFrame) -> DataFrame:
     """Unread records behind each cursor, counted (offsets may skip numbers).
 
-    Counts come from the pending join aggregated per cursor, left-joined back
-    so cursors with nothing pending show 0.
+    The cursors of a partition cut its offsets into steps.  Records are counted
+    per step, which combines map-side, and a cursor's lag is the sum of the steps from its own
+    on.  So no record is repeated for the groups that read it.
     """
-    pend = (pending_records(records, cursors).groupBy("group_id", "topic", "partition")
-            .agg(F.count(F.lit(1)).alias("lag")))
-    return (cursors.select(*CURSOR_KEY, "committed_offset")
-            .join(pend, CURSOR_KEY, "left")
-            .select(*CURSOR_KEY, "committed_offset", F.coalesce("lag", F.lit(0)).cast("long").alias("lag")))
+    place = ["topic", "partition"]
+    cuts = broadcast_if_small(cursors.groupBy(*place).agg(F.sort_array(F.collect_set("committed_offset")).alias("_cuts")))
+    step = F.size(F.filter("_cuts", lambda cut: cut <= F.col("offset"))).alias("_step")
+    counts = _partition_records(records).join(cuts, place).groupBy(*place, step).agg(F.count(F.lit(1)).alias("_n"))
+    steps = counts.groupBy(*place).agg(F.collect_list(F.struct("_step", "_n")).alias("_steps"))
+    own = F.array_position("_cuts", F.col("committed_offset"))
+    unread = F.aggregate(F.filter("_steps", lambda x: x["_step"] >= own), F.lit(0).cast("long"), lambda total, x: total + x["_n"])
+    return (cursors.join(cuts, place).join(steps, place, "left")
+            .select(*CURSOR_KEY, "committed_offset", F.coalesce(unread, F.lit(0)).cast("long").alias("lag")))
 
 
 def lag_history(records: DataFrame, commits: DataFrame) -> DataFrame:
@@ -90,20 +95,13 @@ def lag_history(records: DataFrame, commits: DataFrame) -> DataFrame:
 def next_messages(records: DataFrame, cursors: DataFrame, n: int = 1) -> DataFrame:
     """The next ``n`` records of every cursor at once (lowest offsets at or above its position).
 
-    Per cursor only ``n`` rows survive: the pending rows are ranked within the
-    cursor with a window whose per-partition work is bounded by a pre-filter
-    -- a record can be among a cursor's next ``n`` only if fewer than ``n``
-    records of its partition lie between the cursor and it, which the
-    partition-wide rank over distinct records tells us without grouping rows
-    per cursor.
+    Positions alone are ranked, and each task passes on at most ``n`` of a cursor; payloads are
+    fetched for the records returned.
     """
-    recs = distinct_records(records.select(*POSITION, "timestamp", "value"))
-    cur = _cursor_side(cursors)
-    joined = recs.join(cur, (recs["topic"] == cur._ct) & (recs["partition"] == cur._cp)
-                       & (recs["offset"] >= cur.committed_offset))
-    w = Window.partitionBy("group_id", "topic", "partition").orderBy("offset")
-    ranked = joined.select("group_id", "topic", "partition", "offset", "timestamp", "value",
-                           F.row_number().over(w).alias("rank"))
-    return (ranked.where(F.col("rank") <= n)
-            .select("group_id", "topic", "partition", F.col("rank").cast("int").alias("rank"),
-                    "offset", "timestamp", "value"))
+    w = Window.partitionBy(*CURSOR_KEY).orderBy("offset")
+    ranked = (pending_records(records, cursors).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+              .select(*CURSOR_KEY, F.col("rank").cast("int").alias("rank"), "offset"))
+    found = materialized(ranked)
+    payloads = distinct_records(records.select(*POSITION, "timestamp", "value").join(
+        broadcast_if_small(found.select(*POSITION).distinct()), POSITION, "left_semi"))
+    return found.join(payloads, POSITION).select(*CURSOR_KEY, "rank", "offset", "timestamp", "value")

@@ -67,6 +67,11 @@ def mqtt_redelivery_dedupe(spark: SparkSession, folder: str, window_s: int = 60)
     return bridge.drop_redeliveries(sources.read_table(spark, folder, "device_messages"), window_s)
 
 
+def bridge_ingest_once(spark: SparkSession, folder: str, window_s: int = 60) -> DataFrame:
+    """Scans forwarded to the broker without MQTT redeliveries."""
+    return bridge.forward_once(sources.read_table(spark, folder, "device_messages"), window_s)
+
+
 def ingest_lines(spark: SparkSession, folder: str, topic: str = schemas.LINES_TOPIC) -> DataFrame:
     """Each document text as a file: one broker record per line."""
     return sources.ingest_lines(sources.read_table(spark, folder, "documents").select("doc_id", "text"), topic)
