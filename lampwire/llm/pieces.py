@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import math
 import os
 import re
 from array import array
@@ -10,16 +11,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import regex
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lampwire.llm.common import stored, table, text_or_empty
 from lampwire.operators.joins import broadcast_if_small
+from lampwire.session import work_dir
 
 VOCABULARY = "piece_bpe_32k.model"
-#: Bytes of text that are put together at a time.
-BUNDLE_BYTES = 4_000_000
+#: Most rows, and about as many bytes of text, that share one list of units.
+PART_ROWS, PART_BYTES = 8192, 1 << 25
 
 #: A word with the spaces before it.
 CHUNK = re.compile(" *[^ ]+| +")
@@ -27,6 +32,8 @@ CHUNK = re.compile(" *[^ ]+| +")
 UNIT = regex.compile(r"▁*\p{L}+|▁*[^\p{L}▁]+|▁+")
 #: Longer units are encoded by the library; a bit of a BIGINT marks each position of shorter ones.
 LONGEST = 48
+#: This bit of the borders says that merging once from best to worst is not enough.
+AGAIN = 62
 
 
 @functools.lru_cache(maxsize=1)
@@ -51,12 +58,16 @@ def read_pieces(path: str) -> tuple[list[tuple[str, int, float]], str]:
 
 
 def _chunks(text: str) -> list[str]:
-    return CHUNK.findall(" " + text.replace("▁", " ")) if text else []
+    """Words without the space that stands, or is thought to stand, before each; further spaces stay."""
+    if not text:
+        return []
+    text = " " + text.replace("▁", " ")
+    return [c[1:] for c in CHUNK.findall(text)] if "  " in text else text[1:].split(" ")
 
 
 def _units(chunk: str) -> list[str]:
-    marked = chunk.replace(" ", "▁")
-    return [marked] if chunk[1:].isalpha() else UNIT.findall(marked)
+    marked = "▁" + chunk.replace(" ", "▁")
+    return [marked] if chunk.isalpha() else UNIT.findall(marked)
 
 
 def _bit(at: Column) -> Column:
@@ -66,22 +77,43 @@ def _bit(at: Column) -> Column:
 def merge_path(edges: Column, length: Column) -> Column:
     """Borders that are left when neighbours merge in order of score, as BPE models do.
 
-    The fold starts from single characters and takes away one border at a time:
-    that inside the best piece whose two parts stand next to each other, the
-    leftmost of equals.  Borders are the bits of a number.
+    A piece can merge when its two parts stand next to each other; the best goes
+    first, the leftmost of equals.  Borders are the bits of a number, and a merge takes
+    one away.  Going once through the pieces from best to worst gives the same, unless a
+    merge makes way for a better piece than itself.  Only pieces marked ``late`` can
+    do so; where one does, the best piece is searched anew for each merge.
     """
+    characters = _bit(length + 1) - 1
+
+    def ready(cuts: Column, e: Column) -> Column:
+        return (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(cuts.bitwiseAND(e["inside"])) == 1)
+
+    def merged(cuts: Column, e: Column) -> Column:
+        return cuts.bitwiseAND(F.bitwise_not(e["inside"]))
+
+    def once(ordered: Column) -> Column:
+        def step(cuts: Column, e: Column) -> Column:
+            better = e["late"] & F.exists(ordered, lambda f: (f["cost"] < e["cost"]) & ready(merged(cuts, e), f))
+            return F.when(~ready(cuts, e), cuts).when(better, merged(cuts, e).bitwiseOR(_bit(F.lit(AGAIN)))).otherwise(merged(cuts, e))
+        return F.aggregate(ordered, characters, step)
+
+    def anew(ordered: Column) -> Column:
+        def step(cuts: Column, _: Column) -> Column:
+            best = F.get(F.filter(ordered, lambda e: ready(cuts, e)), F.lit(0))
+            return F.coalesce(merged(cuts, best), cuts)
+        return F.aggregate(F.sequence(F.lit(1), length), characters, step)
+
     ordered = F.array_sort(F.transform(edges, lambda e: F.struct(
         e["cost"], e["start"], _bit(e["start"]).bitwiseOR(_bit(e["end"])).alias("ends"),
-        (_bit(e["end"]) - _bit(e["start"] + 1)).alias("inside"))))
+        (_bit(e["end"]) - _bit(e["start"] + 1)).alias("inside"), e["late"])))
+    tried = F.transform(F.array(ordered), lambda o: F.struct(o.alias("edges"), once(o).alias("cuts")))
+    return F.get(F.transform(tried, lambda t: F.when(t["cuts"] < _bit(F.lit(AGAIN)), t["cuts"]).otherwise(anew(t["edges"]))), F.lit(0))
+
 
-    def merged(state: Column, _: Column) -> Column:
-        cuts = state["cuts"]
-        ready = F.filter(state["edges"], lambda e: (cuts.bitwiseAND(e["ends"]) == e["ends"])
-                         & (F.bit_count(cuts.bitwiseAND(e["inside"])) == 1))
-        gone = F.coalesce(F.get(ready, F.lit(0))["inside"], F.lit(0).cast("long"))
-        return F.struct(cuts.bitwiseAND(F.bitwise_not(gone)).alias("cuts"), state["edges"].alias("edges"))
-    start = F.struct((_bit(length + 1) - 1).alias("cuts"), ordered.alias("edges"))
-    return F.aggregate(F.sequence(F.lit(1), length), start, merged, lambda state: state["cuts"])
+def late_pieces(costs: dict[str, float]) -> set[str]:
+    """Pieces that start or end one which is as good as themselves or better."""
+    return {part for piece, cost in costs.items() for i in range(1, len(piece)) for part in (piece[:i], piece[i:])
+            if costs.get(part, -math.inf) >= cost}
 
 
 def viterbi_path(edges: Column, length: Column, unknown: float = 1e6) -> Column:
@@ -110,13 +142,15 @@ def cut_units(units: DataFrame, pieces: list[tuple[str, int, float]], kind: str)
     BPE models, units without any piece for unigram models: they fall into characters.
     """
     shortest = 2 if kind == "bpe" else 1
-    known = units.sparkSession.createDataFrame([(p, -s) for p, _, s in pieces if len(p) >= shortest], "piece string, cost double")
+    costs = {p: -s for p, _, s in pieces if len(p) >= shortest}
+    late = late_pieces(costs)
+    known = units.sparkSession.createDataFrame([(p, c, p in late) for p, c in costs.items()], "piece string, cost double, late boolean")
     longest = max((len(p) for p, _, _ in pieces), default=1)
     length = F.char_length("unit")
     starts = units.where(length >= shortest).withColumn("start", F.explode(F.sequence(F.lit(0), length - shortest)))
     parts = starts.withColumn("end", F.explode(F.sequence(F.col("start") + shortest, F.least(length, F.col("start") + longest))))
     found = parts.withColumn("piece", F.substring("unit", F.col("start") + 1, F.col("end") - F.col("start"))).join(F.broadcast(known), "piece")
-    lattice = found.groupBy("unit").agg(F.collect_list(F.struct("cost", "start", "end")).alias("edges"))
+    lattice = found.groupBy("unit").agg(F.collect_list(F.struct("cost", "start", "end", "late")).alias("edges"))
     path = {"bpe": merge_path, "unigram": viterbi_path}[kind]
     return lattice.select("unit", path(F.col("edges"), length).alias("cuts"))
 
@@ -139,6 +173,29 @@ def _borders(cuts: int) -> list[tuple[int, int]]:
     return list(zip(ends, ends[1:], strict=False))
 
 
+class Encoder(dict):
+    """Ids of words as bytes, put together from the borders of their units when first asked for."""
+
+    def __init__(self, model: str, cuts: dict[str, int]):
+        self.processor, _, self.numbers = _model(model)
+        self.cuts = cuts
+
+    def __missing__(self, chunk: str) -> bytes:
+        found = array("i")
+        for unit in _units(chunk):
+            if len(unit) > LONGEST:
+                found.extend(encode_alone(self.processor, unit))
+                continue
+            for a, b in _borders(self.cuts.get(unit) or (2 << len(unit)) - 1):  # without borders, each character is a piece
+                piece = self.numbers.get(unit[a:b])
+                if piece is None:
+                    found.extend([self.processor.piece_to_id(f"<0x{x:02X}>") for x in unit[a:b].encode()])
+                else:
+                    found.append(piece)
+        self[chunk] = ids = found.tobytes()
+        return ids
+
+
 class Decoder:
     """Joins the bytes of many pieces at once."""
 
@@ -155,71 +212,76 @@ class Decoder:
         return self.bytes[np.repeat(moved, sizes) + np.arange(sizes.sum())].tobytes().decode("utf-8", "replace")[1:]
 
 
-def _bundled(rows: DataFrame) -> DataFrame:
-    """Add ``span, part``: bundles of neighbouring ids with about ``BUNDLE_BYTES`` of text.
+def _in_parts(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, part``: a number for each stretch of neighbouring rows in the files that ``docs`` is read from.
 
-    Ids are cut into spans of equal width; where ids lie so close, or texts are so
-    long, that a span holds much more, a hash deals it into parts.
+    It is the same each time the rows are read, however Spark deals the files to tasks.
+    A stretch of long texts is dealt into parts of about ``PART_BYTES``.
     """
-    size = F.octet_length("text") + 1
-    low, high, total = rows.agg(F.min("doc_id"), F.max("doc_id"), F.sum(size)).first()
-    width = max(1, (high - low + 1) * BUNDLE_BYTES // total) if total else 1
-    rows = rows.withColumn("span", F.floor((F.col("doc_id") - (low or 0)) / width))
-    heavy = stored(rows.groupBy("span").agg(F.round(F.sum(size) / BUNDLE_BYTES).cast("int").alias("parts")).where("parts > 1"), "heavy-spans")
-    return rows.join(broadcast_if_small(heavy), "span", "left").select(
-        "doc_id", "text", "span", F.coalesce(F.pmod(F.hash("doc_id"), "parts"), F.lit(0)).alias("part"))
+    try:
+        rows = docs.select("doc_id", text_or_empty().alias("text"), "_metadata.file_path", "_metadata.row_index")
+    except AnalysisException:  # not read from Parquet files, or grouped since
+        return _in_parts(stored(docs.select("doc_id", "text"), "texts"))
+    rows = rows.withColumn("stretch", F.xxhash64("file_path", F.floor(F.col("row_index") / PART_ROWS)))
+    parts = F.ceil(F.sum(F.octet_length("text")) / PART_BYTES).cast("int")
+    heavy = stored(rows.groupBy("stretch").agg(parts.alias("parts")).where("parts > 1"), "long-stretches")
+    part = F.when(F.col("parts").isNull(), F.col("stretch")).otherwise(F.xxhash64("stretch", F.pmod("row_index", "parts")))
+    return rows.join(broadcast_if_small(heavy), "stretch", "left").select("doc_id", "text", part.alias("part"))
+
+
+@functools.lru_cache(maxsize=1)
+def _read_cuts(folder: str, part: int) -> dict[str, int]:
+    """Borders of the units of a part, as ``encode_documents`` stored them."""
+    store, root = FileSystem.from_uri(folder)
+    found = {}
+    for file in store.get_file_info(FileSelector(f"{root}/part={part}", allow_not_found=True)):
+        if file.base_name.endswith(".parquet"):
+            with store.open_input_file(file.path) as data:
+                units = pq.ParquetFile(data).read()
+            found.update(zip(units["unit"].to_pylist(), units["cuts"].to_pylist(), strict=True))
+    return found
 
 
 def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     """Encode all texts with a SentencePiece model and decode them again.
 
-    Documents lie in bundles of neighbouring ids.  Each bundle's distinct units,
-    words without the signs around them, are listed; every unit is cut into pieces
-    once for the whole corpus and goes back to the bundles that use it.  A null text
+    Texts are read twice and never shuffled.  First, the distinct units of each part
+    of the files are listed: words without the signs around them.  Every unit is cut into
+    pieces once for the whole corpus, and the borders are stored by part in the shared
+    work folder, where the tasks that encode the texts find them.  A null text
     counts as empty and has no ids.  Characters without a piece become bytes.
-    Needs ``doc_id, text``; repeated ids are encoded one by one.
+    Needs ``doc_id, text``; repeated ids are encoded one by one.  Texts that do not
+    come straight from Parquet files are written to some first.
 
     Returns ``doc_id, ids, n_pieces, round_trip``: whether the ids decode to the text.
     """
     pieces, kind = read_pieces(model)
+    folder = work_dir(docs.sparkSession, "cuts")
 
     def list_units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for (span, part), texts in batch.groupby(["span", "part"])["text"]:
-                for i in range(0, len(texts), 500):  # bounds the words held at a time
-                    chunks = {c for t in texts.iloc[i:i + 500] for c in _chunks(t)}
-                    yield pd.DataFrame({"span": span, "part": part, "unit": list({u for c in chunks for u in _units(c) if len(u) <= LONGEST})})
-
-    def put_together(docs: pd.DataFrame, units: pd.DataFrame) -> pd.DataFrame:
-        processor, decoder, numbers = _model(model)
-        cuts = dict(zip(units["unit"], units["cuts"], strict=True))
-
-        def ids_of(chunk: str) -> bytes:
-            found = array("i")
-            for unit in _units(chunk):
-                if len(unit) > LONGEST:
-                    found.extend(encode_alone(processor, unit))
-                    continue
-                for a, b in _borders(cuts.get(unit) or (2 << len(unit)) - 1):
-                    piece = numbers.get(unit[a:b])
-                    found.extend([piece] if piece is not None else [processor.piece_to_id(f"<0x{x:02X}>") for x in unit[a:b].encode()])
-            return found.tobytes()
-
-        known, rows = {}, []
-        for doc_id, text in zip(docs["doc_id"], docs["text"], strict=True):
-            chunks = _chunks(text)
-            for c in chunks:
-                if c not in known:
-                    known[c] = ids_of(c)
-            ids = np.frombuffer(b"".join([known[c] for c in chunks]), np.int32)
-            rows.append((doc_id, ids, len(ids), decoder.text(ids) == text.replace("▁", " ")))
-        return pd.DataFrame(rows, columns=["doc_id", "ids", "n_pieces", "round_trip"])
-
-    rows = _bundled(docs.select("doc_id", text_or_empty().alias("text")))
-    used = stored(rows.mapInPandas(list_units, "span long, part int, unit string"), "units")
-    cut = cut_units(used.select("unit").distinct(), pieces, kind)
-    return (rows.groupBy("span", "part").cogroup(used.join(cut, "unit", "left").fillna(0, "cuts").groupBy("span", "part"))
-            .applyInPandas(put_together, "doc_id long, ids array<int>, n_pieces int, round_trip boolean"))
+            for part, texts in batch.groupby("part", sort=False)["text"]:
+                chunks = set()
+                for text in texts:
+                    chunks.update(_chunks(text))
+                yield pd.DataFrame({"part": part, "unit": sorted({u for c in chunks for u in _units(c) if 1 < len(u) <= LONGEST})})
+
+    def put_together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        decoder = _model(model)[1]
+        for batch in batches:
+            for part, docs in batch.groupby("part", sort=False):
+                known, rows = Encoder(model, _read_cuts(folder, part)), []
+                for doc_id, text in zip(docs["doc_id"], docs["text"], strict=True):
+                    ids = np.frombuffer(b"".join(map(known.__getitem__, _chunks(text))), np.int32)
+                    rows.append((doc_id, ids, len(ids), decoder.text(ids) == text.replace("▁", " ")))
+                yield pd.DataFrame(rows, columns=["doc_id", "ids", "n_pieces", "round_trip"])
+
+    rows = _in_parts(docs)
+    used = stored(rows.select("part", "text").mapInPandas(list_units, "part long, unit string"), "units").repartition("unit")
+    # Keeping a part of each unit lets Spark use the same shuffle for the distinct units and for the join.
+    cut = cut_units(used.groupBy("unit").agg(F.min("part").alias("part")).where("part is not null").select("unit"), pieces, kind)
+    used.join(cut, "unit").repartition("part").sortWithinPartitions("part", "unit").write.partitionBy("part").parquet(folder)
+    return rows.mapInPandas(put_together, "doc_id long, ids array<int>, n_pieces int, round_trip boolean")
 
 
 def document_pieces(spark: SparkSession, data: str, model: str | None = None) -> DataFrame:
