@@ -24,7 +24,7 @@ from lampwire.session import work_dir
 
 VOCABULARY = "piece_bpe_32k.model"
 #: Most rows, and about as many bytes of text, that share one list of units.
-PART_ROWS, PART_BYTES = 8192, 1 << 25
+PART_ROWS, PART_BYTES = 4096, 1 << 24
 
 #: A word with the spaces before it.
 CHUNK = re.compile(" *[^ ]+| +")
@@ -229,7 +229,6 @@ def _in_parts(docs: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(heavy), "stretch", "left").select("doc_id", "text", part.alias("part"))
 
 
-@functools.lru_cache(maxsize=1)
 def _read_cuts(folder: str, part: int) -> dict[str, int]:
     """Borders of the units of a part, as ``encode_documents`` stored them."""
     store, root = FileSystem.from_uri(folder)
@@ -238,7 +237,8 @@ def _read_cuts(folder: str, part: int) -> dict[str, int]:
         if file.base_name.endswith(".parquet"):
             with store.open_input_file(file.path) as data:
                 units = pq.ParquetFile(data).read()
-            found.update(zip(units["unit"].to_pylist(), units["cuts"].to_pylist(), strict=True))
+            for some in units.to_batches(max_chunksize=10_000):
+                found.update(zip(some["unit"].to_pylist(), some["cuts"].to_pylist(), strict=True))
     return found
 
 
@@ -270,11 +270,13 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
         decoder = _model(model)[1]
         for batch in batches:
             for part, docs in batch.groupby("part", sort=False):
-                known, rows = Encoder(model, _read_cuts(folder, part)), []
-                for doc_id, text in zip(docs["doc_id"], docs["text"], strict=True):
-                    ids = np.frombuffer(b"".join(map(known.__getitem__, _chunks(text))), np.int32)
-                    rows.append((doc_id, ids, len(ids), decoder.text(ids) == text.replace("▁", " ")))
-                yield pd.DataFrame(rows, columns=["doc_id", "ids", "n_pieces", "round_trip"])
+                known = Encoder(model, _read_cuts(folder, part))
+                for i in range(0, len(docs), 500):  # bounds the ids held at a time
+                    rows = []
+                    for doc_id, text in zip(docs["doc_id"].iloc[i:i + 500], docs["text"].iloc[i:i + 500], strict=True):
+                        ids = np.frombuffer(b"".join(map(known.__getitem__, _chunks(text))), np.int32)
+                        rows.append((doc_id, ids, len(ids), decoder.text(ids) == text.replace("▁", " ")))
+                    yield pd.DataFrame(rows, columns=["doc_id", "ids", "n_pieces", "round_trip"])
 
     rows = _in_parts(docs)
     used = stored(rows.select("part", "text").mapInPandas(list_units, "part long, unit string"), "units").repartition("unit")
