@@ -15,10 +15,11 @@ from lampwire.operators.joins import broadcast_if_small
 
 HOST = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 
-#: Comments, elements whose content is no markup, then tags; a tag may be cut off by the end of the page.
+#: Comments, elements whose content is no markup or not shown, then tags; a tag may be cut off by the end of the page.
+#: A quote holds a value together only right after the equals sign.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[|\]\]>|<[!?][^>]*(?:>|\Z)
-    |<(?P<raw>script|style|title|textarea|template|iframe|noscript|svg|math|select|object)\b[^>]*(?:/>|>.*?(?:</(?P=raw)\s*>|\Z)|\Z)
-    |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:"[^"]*"|'[^']*'|[^>"']|["'])*?)(?:>|\Z)""", re.S | re.I | re.X)
+    |<(?P<raw>script|style|title|textarea|template|iframe|noscript|svg|annotation-xml|annotation|select|object)\b[^>]*(?:/>|>.*?(?:</(?P=raw)\s*>|\Z)|\Z)
+    |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)""", re.S | re.I | re.X)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 CONTAINERS = frozenset("html body main article section div header footer nav aside form ul ol dl table tbody thead tr td th "
                        "figure fieldset dialog menu details center blockquote".split())
@@ -213,10 +214,15 @@ class Page:
 
 
 def extract(html: str | None, path: str | None) -> str:
-    """A page's text by its host's path, or by its own best container if the path leaves out any of that one's text."""
+    """A page's text by its host's path, or by its own best container.
+
+    The latter holds if the path leaves out any of that container's text, or lies around
+    a ``main`` or ``article``: what stands outside these is not the article.
+    """
     page = Page(html or "")
     own, score = page.best()
-    if path and path != own:
+    named = own.rpartition("/")[2].split(".")[0] in ("main", "article")
+    if path and path != own and not (named and own.startswith(f"{path}/")):
         text, found = page.text(path)
         if found >= score > 0:
             return text

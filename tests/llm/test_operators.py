@@ -213,6 +213,20 @@ def test_viterbi_path(spark):
         assert sum(scores[unit[a:b]] for a, b in itertools.pairwise(found)) == best
 
 
+def test_page_markup():
+    """Invented pages: an apostrophe in an unquoted value, a quoted sign in a tag, and formulas."""
+    assert pages.extract("<article><p><a title=Bob's>it is</a> all here, don't worry, and more</p></article>", None) == "it is all here, don't worry, and more"
+    assert pages.extract("""<article><p title="a > b" lang='x>y'>one <b class = "c>d">two</b></p></article>""", None) == "one two"
+    formula = "<math><mi>x</mi><mo>+</mo><mn>1</mn><annotation-xml>no</annotation-xml><annotation>no</annotation></math>"
+    assert pages.extract(f"<article><p>Let {formula} be</p></article>", None) == "Let x+1 be"
+
+
+def test_host_path_around_main():
+    """What stands outside a page's ``main`` stays out, though the host's other pages have none."""
+    page = "<div class=wrap><div>The site</div><p>Its claim in a few words</p><main><p>{}</p></main></div>".format("An article with enough text. " * 9)
+    assert pages.extract(page, "/div.wrap") == ("An article with enough text. " * 9).strip()
+
+
 def test_warc(spark):
     html = ["<p>é</p>", None, "<p>é</p>", "", "x\r\n\r\nWARC/1.1\r\n", "<p>é</p>"]
     rows = spark.createDataFrame([(i, None if i == 4 else f"http://h/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
