@@ -57,14 +57,15 @@ def write_archives(pages: DataFrame, folder: str, smallest: int = 0,
     payloads of at least ``smallest`` bytes, the one with the smallest
     ``page_id`` becomes a response and the others revisit it.  Each task writes one
     archive under a name of its own, and only archives of finished tasks are
-    listed, so a repeated task does no harm.  Needs ``page_id, url, html``.
+    listed, so a repeated task does no harm.  A row given twice gives two equal
+    records.  Needs ``page_id, url, html``.
     """
     body = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     hashed = stored(pages.select("page_id", F.sha2(body, 256).alias("hash"), F.length(body).alias("n")), "payloads")
     first = hashed.where(F.col("n") >= smallest).groupBy("hash").agg(
         F.min("page_id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1").drop("copies")
     revisits = stored(hashed.where(F.col("n") >= smallest).join(first, "hash").where("page_id != first")
-                      .select("page_id", "first"), "revisits")
+                      .select("page_id", "first").distinct(), "revisits")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(folder)

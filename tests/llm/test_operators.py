@@ -198,6 +198,14 @@ def test_pieces_of_long_runs(spark):
     assert len(rows) == len(texts)
 
 
+def test_archives_of_repeated_pages(spark):
+    """Each row gives one record, also when a page that revisits another is given twice."""
+    given = [(1, "http://h/1", "<p>same</p>"), (2, "http://h/2", "<p>same</p>"), (2, "http://h/2", "<p>same</p>"), (1, "http://h/1", "<p>same</p>")]
+    paths = warc.write_archives(spark.createDataFrame(given, "page_id long, url string, html string"), work_dir(spark, "warc"))
+    got = [(r.record_id, r.record_type) for r in warc.read_archives(spark, paths).collect()]
+    assert sorted(got) == [("urn:page:1", "response")] * 2 + [("urn:page:2", "revisit")] * 2
+
+
 def test_viterbi_path(spark):
     """Against all ways to cut a word into pieces."""
     table = [(p, i, -float(i % 7) - 1) for i, p in enumerate(["a", "b", "c", "ab", "bc", "abc", "ca", "cab", "bb"])]
