@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,13 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def joined_slices(values: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slices of ``values``, which lie there one after another with these sizes, joined in another order; and their sizes."""
+    own = sizes[order]
+    moved = (np.cumsum(sizes) - sizes)[order] - (np.cumsum(own) - own)
+    return values[np.repeat(moved, own) + np.arange(own.sum())], own
+
+
 def one_row_each(df: DataFrame, key: str) -> DataFrame:
     """``df`` with one row, the largest, for each value of ``key``.  Only rows whose key is repeated are shuffled."""
     repeated = stored(df.groupBy(key).count().where("count > 1").select(key), "repeated")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import uuid
@@ -11,12 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lampwire.llm.common import stored, table, text_or_empty
+from lampwire.llm.common import joined_slices, stored, table, text_or_empty
 from lampwire.session import work_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -25,9 +27,6 @@ BLOCK = 4096
 #: Words whose ids a worker remembers.
 REMEMBERED = 1_000_000
 SIGNS = "!#$%&*,.:;?"
-#: White space to ``str.split``, but not to Unicode and the tokenizers library, which gives these characters ids.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
-WORD = regex.compile(r"\P{White_Space}+")
 
 
 class WaveletMatrix:
@@ -44,26 +43,28 @@ class WaveletMatrix:
     @classmethod
     def of(cls, numbers: np.ndarray) -> WaveletMatrix:
         n, planes, zeros, counts = len(numbers), [], [], []
-        for bit in reversed(range(max(1, int(numbers.max(initial=0)).bit_length()))):
+        bits = max(1, int(numbers.max(initial=0)).bit_length())
+        numbers = numbers.astype(np.uint16 if bits <= 16 else np.uint32)
+        for bit in reversed(range(bits)):
             ones = (numbers >> bit) & 1 > 0
             plane = np.packbits(ones, bitorder="little")
             planes.append(np.pad(plane, (0, -len(plane) % (BLOCK // 8))))
             zeros.append(n - int(ones.sum()))
             per_block = np.bitwise_count(planes[-1].reshape(-1, BLOCK // 8)).sum(axis=1, dtype=np.uint32)
             counts.append(np.concatenate([[0], np.cumsum(per_block)]).astype(np.uint32))
-            numbers = np.concatenate([numbers[~ones], numbers[ones]])
+            numbers = np.concatenate([numbers[np.flatnonzero(~ones)], numbers[np.flatnonzero(ones)]])  # twice as fast as by masks
         return cls(n, planes, zeros, counts)
 
     def numbers(self) -> np.ndarray:
         """The whole sequence."""
-        out = np.zeros(self.n, np.uint32)
+        out = np.zeros(self.n, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for bit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros), strict=True)):
             ones = np.unpackbits(plane, count=self.n, bitorder="little").view(bool)
             before = np.empty_like(out)
-            before[~ones] = out[:zeros]
-            before[ones] = out[zeros:] | np.uint32(1 << bit)
+            before[np.flatnonzero(~ones)] = out[:zeros]
+            before[np.flatnonzero(ones)] = out[zeros:] | out.dtype.type(1 << bit)
             out = before
-        return out
+        return out.astype(np.uint32)
 
     def _ones(self, level: int, at: int) -> int:
         """Ones before position ``at`` of a plane."""
@@ -147,45 +148,68 @@ def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
 
 @functools.lru_cache(maxsize=1)
 def _tokenizer(path: str):
+    """The library's tokenizer and the ids of words that a worker remembers."""
     from tokenizers import Tokenizer
     return Tokenizer.from_file(path), {}
 
 
-def _words(text: str) -> list[str]:
-    return WORD.findall(text) if any(c in text for c in SEPARATORS) else text.split()
+def _parts(words: pa.Array) -> pa.Array:
+    """Two strings for each word: the word without the signs after it, and these.
 
-
-def _parts(word: str) -> tuple[str, ...]:
-    """A word without the signs after it, and these: the vocabulary keeps letters and signs apart.
-
-    It also lowers case; that is done here for ASCII, so that fewer words are new.
+    The vocabulary keeps letters and signs apart.  It also lowers case, where a capital I with
+    a dot becomes a letter and a mark that stays with signs; such a word is not cut.
     """
-    core = word.rstrip(SIGNS)
-    if not core or not core.lower()[-1].isalpha():  # a capital I with a dot ends in a mark once lowered
-        return (word,)
-    signs = word[len(core):]
-    if core.isascii() and "<" not in core:
-        core = core.lower()
-    return (core, signs) if signs else (core,)
+    core = pc.ascii_rtrim(words, SIGNS)
+    last = pc.utf8_slice_codeunits(core, -1, None)
+    cut = pc.and_(pc.utf8_is_alpha(last), pc.not_equal(last, "İ")).to_numpy(zero_copy_only=False)
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(words).to_numpy())])
+    borders = np.empty(2 * len(words) + 1, np.int32)
+    borders[::2] = ends
+    borders[1::2] = np.where(cut, ends[:-1] + pc.binary_length(core).to_numpy(), ends[1:])
+    return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(borders), words.buffers()[2] or pa.py_buffer(b""))
+
+
+def _lowered(words: pa.Array) -> pa.Array:
+    """ASCII words in lower case, so that fewer are new; ``<`` may start a name whose case counts."""
+    plain = pc.and_(pc.string_is_ascii(words), pc.invert(pc.match_substring(words, "<")))
+    return pc.if_else(plain, pc.ascii_lower(words), words)
+
+
+def _ids_of(words: list[str], tokenizer) -> Iterator[tuple[str, bytes]]:
+    """Each word with its ids.  Words of letters alone are encoded many at a time, with spaces between."""
+    alone = [w for w in words if not w.isalpha()]
+    letters = [w for w in words if w.isalpha()]
+    for i in range(0, len(letters), 1000):
+        some = letters[i:i + 1000]
+        found = tokenizer.encode_batch([" ".join(some)], add_special_tokens=False)[0]
+        ends = np.flatnonzero(np.diff(found.word_ids, append=-1)) + 1
+        if len(ends) == len(some):
+            ids, ends = np.array(found.ids, "<u4").tobytes(), (4 * ends).tolist()
+            yield from zip(some, [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)], strict=True)
+        else:  # the library cuts one of them
+            alone += some
+    for i in range(0, len(alone), 10_000):
+        some = alone[i:i + 10_000]
+        for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+            yield word, np.array(found.ids, "<u4").tobytes()
 
 
 def _encode(texts: list[str], path: str, end: int) -> list[np.ndarray]:
     """Ids of each text with the end id.  No token spans white space, so each word is encoded once."""
     tokenizer, known = _tokenizer(path)
-    words = [_words(t) for t in texts]
-    missing = {w for ws in words for w in ws if w not in known}
-    if len(known) + 2 * len(missing) > REMEMBERED:
-        known.clear()
-        missing = {w for ws in words for w in ws}
-    parts = {w: _parts(w) for w in missing}
-    new = list({p for ps in parts.values() for p in ps if p not in known})
-    for i in range(0, len(new), 10_000):
-        part = new[i:i + 10_000]
-        known.update((w, np.array(e.ids, "<u4").tobytes())
-                     for w, e in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True))
-    known.update((w, b"".join([known[p] for p in ps])) for w, ps in parts.items())
-    last = np.array([end], "<u4").tobytes()
-    return [np.frombuffer(b"".join([*map(known.__getitem__, ws), last]), "<u4") for ws in words]
+    split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+    words = split.flatten().dictionary_encode()
+    parts = _parts(words.dictionary).dictionary_encode()
+    names = _lowered(parts.dictionary).to_numpy(zero_copy_only=False).tolist()
+    new = dict(_ids_of(list({n for n in names if n not in known}), tokenizer))
+    found = [new[n] if n in new else known[n] for n in names]
+    known.update(itertools.islice(new.items(), max(0, REMEMBERED - len(known))))  # words met early are the frequent ones
+    ids, sizes = joined_slices(np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64) // 4, parts.indices.to_numpy())
+    ids, sizes = np.append(ids, np.uint32(end)), np.append(sizes.reshape(-1, 2).sum(axis=1), 1)
+    ends = split.offsets.to_numpy()[1:]
+    ids, sizes = joined_slices(ids, sizes, np.insert(words.indices.to_numpy(), ends, len(sizes) - 1))
+    ends = np.cumsum(sizes)[ends + np.arange(len(ends))].tolist()
+    return [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end: int = 2,
@@ -213,8 +237,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end: int =
             return pd.DataFrame({"file": [f"{folder}/{name}"], "first": doc_ids[:1], "tokens": [size]})
 
         for batch in batches:
-            for i in range(0, len(batch), 256):
-                part = batch.iloc[i:i + 256]
+            for i in range(0, len(batch), 1000):
+                part = batch.iloc[i:i + 1000]
                 for doc_id, own in zip(part["doc_id"], _encode(part["text"].tolist(), vocabulary, end), strict=True):
                     doc_ids.append(doc_id)
                     ids.append(own)

@@ -164,6 +164,22 @@ def test_tokens_around_unusual_characters():
     assert [c for c, t, ids in zip(signs, texts, got, strict=True) if ids.tolist() != [*library.encode(t, add_special_tokens=False).ids, 2]] == []
 
 
+@needs_vocabulary
+def test_tokens_of_many_new_words(monkeypatch):
+    """Invented words, ever new ones, take no more memory than allowed, and texts without words have the end id alone."""
+    from tokenizers import Tokenizer
+    path, draw = os.path.join(VOCABULARIES, token_files.VOCABULARY), random.Random(5)
+    library = Tokenizer.from_file(path)
+    monkeypatch.setattr(token_files, "REMEMBERED", 100)
+    token_files._tokenizer.cache_clear()
+    assert [x.tolist() for x in token_files._encode(["", " \n"], path, 2)] == [[2], [2]]
+    for _ in range(5):
+        texts = [" ".join("".join(draw.choices("abcdeéßñA7'.", k=draw.randint(1, 9))) + draw.choice(["", ",", "?!"]) for _ in range(90)) for _ in range(3)]
+        assert [x.tolist() for x in token_files._encode(texts, path, 2)] == [[*library.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+        assert len(token_files._tokenizer(path)[1]) <= 100
+    token_files._tokenizer.cache_clear()
+
+
 def test_wavelet_matrix_lookups():
     numbers = np.random.default_rng(1).integers(0, 700, 9000).astype(np.uint32)
     _, _, matrix = token_files.unpack(token_files.pack(np.array([1]), np.array([9000]), numbers))
