@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 import os
-import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import regex
 from pyarrow.fs import FileSelector, FileSystem
@@ -18,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lampwire.llm.common import stored, table, text_or_empty
+from lampwire.llm.common import joined_slices, stored, table, text_or_empty
 from lampwire.operators.joins import broadcast_if_small
 from lampwire.session import work_dir
 
@@ -26,10 +27,10 @@ VOCABULARY = "piece_bpe_32k.model"
 #: Most rows, and about as many bytes of text, that share one list of units.
 PART_ROWS, PART_BYTES = 4096, 1 << 24
 
-#: A word with the spaces before it.
-CHUNK = re.compile(" *[^ ]+| +")
-#: No piece holds both letters and other characters, so these parts are encoded one by one.
-UNIT = regex.compile(r"▁*\p{L}+|▁*[^\p{L}▁]+|▁+")
+#: Most texts whose units and ids a task holds at a time.
+TEXTS = 1000
+#: Kinds of characters, beside 0 for signs.  ``▁`` stands for a space.
+LETTER, SPACE = 1, 2
 #: Longer units are encoded by the library; a bit of a BIGINT marks each position of shorter ones.
 LONGEST = 48
 #: This bit of the borders says that merging once from best to worst is not enough.
@@ -38,10 +39,12 @@ AGAIN = 62
 
 @functools.lru_cache(maxsize=1)
 def _model(path: str):
-    """The library's model, a decoder and the ids of ordinary pieces."""
+    """The library's model, a decoder, ordinary pieces with their ids, and the ids of the 256 bytes."""
     from sentencepiece import SentencePieceProcessor
     processor = SentencePieceProcessor(model_file=path)
-    return processor, Decoder(processor), {p: i for p, i, _ in read_pieces(path)[0]}
+    pieces = read_pieces(path)[0]
+    return (processor, Decoder(processor), pa.array([p for p, _, _ in pieces], pa.string()), np.array([i for _, i, _ in pieces], np.int32),
+            np.array([processor.piece_to_id(f"<0x{x:02X}>") for x in range(256)], np.int32))
 
 
 def read_pieces(path: str) -> tuple[list[tuple[str, int, float]], str]:
@@ -57,17 +60,43 @@ def read_pieces(path: str) -> tuple[list[tuple[str, int, float]], str]:
     return pieces, "unigram" if model.trainer_spec.model_type == proto.TrainerSpec.UNIGRAM else "bpe"
 
 
-def _chunks(text: str) -> list[str]:
-    """Words without the space that stands, or is thought to stand, before each; further spaces stay."""
-    if not text:
-        return []
-    text = " " + text.replace("▁", " ")
-    return [c[1:] for c in CHUNK.findall(text)] if "  " in text else text[1:].split(" ")
+@functools.lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """The kind of each character."""
+    kinds = np.fromiter((chr(c).isalpha() for c in range(0x110000)), np.uint8, 0x110000) * np.uint8(LETTER)
+    kinds[ord("▁")] = SPACE
+    return kinds
+
 
+def _units(texts: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Units of all texts in order, their lengths in characters, and where those of each text end.
 
-def _units(chunk: str) -> list[str]:
-    marked = "▁" + chunk.replace(" ", "▁")
-    return [marked] if chunk.isalpha() else UNIT.findall(marked)
+    A unit is a run of letters or of signs with the spaces before it, or spaces at the end.
+    No piece holds both letters and signs, so units are encoded one by one.
+    """
+    marked = ["▁" + t.replace(" ", "▁") if t else "" for t in texts]
+    ends = np.cumsum([len(m) for m in marked])
+    whole = "".join(marked)
+    points = np.frombuffer(whole.encode("utf-32-le"), "<u4")
+    kinds = _kinds()[points]
+    first = np.ones(len(points) + 1, bool)
+    first[1:-1] = (kinds[1:] != kinds[:-1]) & (kinds[:-1] != SPACE)
+    first[ends] = True
+    borders = np.flatnonzero(first)
+    n_bytes = 1 + (points > 0x7F).astype(np.int32) + (points > 0x7FF) + (points > 0xFFFF)
+    offsets = np.concatenate([[0], np.cumsum(n_bytes)]).astype(np.int32)[borders]
+    units = pa.StringArray.from_buffers(len(borders) - 1, pa.py_buffer(offsets), pa.py_buffer(whole.encode()))
+    return units, np.diff(borders), np.searchsorted(borders, ends)
+
+
+def _distinct_units(texts: list[str]) -> pa.Array:
+    """Units of more than one character that are short enough to be cut by ``cut_units``."""
+    found = []
+    for i in range(0, len(texts), TEXTS):
+        units, lengths, _ = _units(texts[i:i + TEXTS])
+        found.append(units.filter(pa.array((lengths > 1) & (lengths <= LONGEST))).unique())
+    units = pa.chunked_array(found, pa.string()).unique()
+    return units.take(pc.sort_indices(units))
 
 
 def _bit(at: Column) -> Column:
@@ -167,33 +196,42 @@ def encode_alone(processor, unit: str) -> list[int]:
     return processor.encode(before + unit)[len(processor.encode(before)):]
 
 
-@functools.lru_cache(maxsize=100_000)
-def _borders(cuts: int) -> list[tuple[int, int]]:
-    ends = [i for i in range(cuts.bit_length()) if cuts >> i & 1]
-    return list(zip(ends, ends[1:], strict=False))
-
-
-class Encoder(dict):
-    """Ids of words as bytes, put together from the borders of their units when first asked for."""
-
-    def __init__(self, model: str, cuts: dict[str, int]):
-        self.processor, _, self.numbers = _model(model)
-        self.cuts = cuts
-
-    def __missing__(self, chunk: str) -> bytes:
-        found = array("i")
-        for unit in _units(chunk):
-            if len(unit) > LONGEST:
-                found.extend(encode_alone(self.processor, unit))
-                continue
-            for a, b in _borders(self.cuts.get(unit) or (2 << len(unit)) - 1):  # without borders, each character is a piece
-                piece = self.numbers.get(unit[a:b])
-                if piece is None:
-                    found.extend([self.processor.piece_to_id(f"<0x{x:02X}>") for x in unit[a:b].encode()])
-                else:
-                    found.append(piece)
-        self[chunk] = ids = found.tobytes()
-        return ids
+def _ids_of_short(units: pa.Array, cuts: np.ndarray, model: str) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of units, one after another, and how many each has, from the borders of their pieces."""
+    _, _, pieces, numbers, of_bytes = _model(model)
+    letters = np.frombuffer(b"".join(units.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint8)
+    characters = np.append(np.flatnonzero(letters & 0xC0 != 0x80), len(letters))
+    lengths = pc.utf8_length(units).to_numpy().astype(np.int64)
+    unit, at = np.nonzero(np.unpackbits(cuts.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
+    inside = at < lengths[unit]  # the last border of a unit is the first of the next
+    unit, at = unit[inside], at[inside]
+    offsets = np.append(characters[(np.cumsum(lengths) - lengths)[unit] + at], len(letters)).astype(np.int32)
+    found = pc.index_in(pa.StringArray.from_buffers(len(unit), pa.py_buffer(offsets), pa.py_buffer(letters)), value_set=pieces)
+    missing = found.is_null().to_numpy(zero_copy_only=False)
+    n_bytes = np.diff(offsets)
+    sizes = np.where(missing, n_bytes, 1)
+    ids = np.repeat(numbers[found.fill_null(0).to_numpy()], sizes)
+    ids[np.repeat(missing, sizes)] = of_bytes[letters[np.repeat(missing, n_bytes)]]
+    return ids, np.bincount(unit, sizes, len(units)).astype(np.int64)
+
+
+def _encode(texts: list[str], model: str, known: dict[str, int]) -> list[np.ndarray]:
+    """Ids of each text; ``known`` has the borders of its units, as ``cut_units`` found them."""
+    units, _, ends = _units(texts)
+    units = units.dictionary_encode()
+    lengths = pc.utf8_length(units.dictionary).to_numpy()
+    short, long = np.flatnonzero(lengths <= LONGEST), np.flatnonzero(lengths > LONGEST)
+    names = units.dictionary.take(pa.array(short))
+    cuts = np.fromiter(map(known.get, names.to_numpy(zero_copy_only=False), itertools.repeat(0)), np.int64, len(names))
+    cuts = np.where(cuts > 0, cuts, (2 << lengths[short].astype(np.int64)) - 1)  # without borders, each character is a piece
+    ids, sizes = _ids_of_short(names, cuts, model)
+    alone = [np.array(encode_alone(_model(model)[0], u), np.int32) for u in units.dictionary.take(pa.array(long)).to_pylist()]
+    place = np.empty(len(lengths), np.int64)
+    place[np.concatenate([short, long])] = np.arange(len(lengths))
+    ids, sizes = joined_slices(np.concatenate([ids, *alone]), np.concatenate([sizes, [len(a) for a in alone]]).astype(np.int64),
+                               place[units.indices.to_numpy()])
+    ends = np.concatenate([[0], np.cumsum(sizes)])[ends].tolist()
+    return [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
 
 class Decoder:
@@ -237,8 +275,7 @@ def _read_cuts(folder: str, part: int) -> dict[str, int]:
         if file.base_name.endswith(".parquet"):
             with store.open_input_file(file.path) as data:
                 units = pq.ParquetFile(data).read()
-            for some in units.to_batches(max_chunksize=10_000):
-                found.update(zip(some["unit"].to_pylist(), some["cuts"].to_pylist(), strict=True))
+            found.update(zip(units["unit"].to_numpy().tolist(), units["cuts"].to_numpy().tolist(), strict=True))
     return found
 
 
@@ -261,21 +298,18 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     def list_units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part, texts in batch.groupby("part", sort=False)["text"]:
-                chunks = set()
-                for text in texts:
-                    chunks.update(_chunks(text))
-                yield pd.DataFrame({"part": part, "unit": sorted({u for c in chunks for u in _units(c) if 1 < len(u) <= LONGEST})})
+                yield pd.DataFrame({"part": part, "unit": _distinct_units(texts.tolist()).to_numpy(zero_copy_only=False)})
 
     def put_together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         decoder = _model(model)[1]
         for batch in batches:
             for part, docs in batch.groupby("part", sort=False):
-                known = Encoder(model, _read_cuts(folder, part))
-                for i in range(0, len(docs), 500):  # bounds the ids held at a time
-                    rows = []
-                    for doc_id, text in zip(docs["doc_id"].iloc[i:i + 500], docs["text"].iloc[i:i + 500], strict=True):
-                        ids = np.frombuffer(b"".join(map(known.__getitem__, _chunks(text))), np.int32)
-                        rows.append((doc_id, ids, len(ids), decoder.text(ids) == text.replace("▁", " ")))
+                known = _read_cuts(folder, part)
+                for i in range(0, len(docs), TEXTS):
+                    some = docs.iloc[i:i + TEXTS]
+                    texts = some["text"].tolist()
+                    rows = [(doc_id, ids, len(ids), decoder.text(ids) == text.replace("▁", " "))
+                            for doc_id, text, ids in zip(some["doc_id"], texts, _encode(texts, model, known), strict=True)]
                     yield pd.DataFrame(rows, columns=["doc_id", "ids", "n_pieces", "round_trip"])
 
     rows = _in_parts(docs)

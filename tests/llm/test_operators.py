@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from lampwire.llm import (exact_copies, mixture, near_copies, pages, pieces, quality, shards, token_files, top_vectors,
@@ -214,6 +215,18 @@ def test_pieces_of_long_runs(spark):
     assert len(rows) == len(texts)
 
 
+@needs_vocabulary
+def test_units_of_many_texts_at_once():
+    """Invented texts of letters, signs and spaces: their units are those that a pattern finds in each text by itself."""
+    draw = random.Random(6)
+    texts = ["", " ", "▁", *("".join(draw.choices("abé東😀\u0301 ▁\n7.(", k=draw.randint(0, 25))) for _ in range(2000)), "  ", ""]
+    units, lengths, ends = pieces._units(texts)
+    found = units.to_pylist()
+    want = [regex.findall(r"▁*\p{L}+|▁*[^\p{L}▁]+|▁+", "▁" + t.replace(" ", "▁")) if t else [] for t in texts]
+    assert [found[a:b] for a, b in zip([0, *ends], ends, strict=False)] == want
+    assert lengths.tolist() == [len(u) for u in found]
+
+
 def test_archives_of_repeated_pages(spark):
     """Each row gives one record, also when a page that revisits another is given twice."""
     given = [(1, "http://h/1", "<p>same</p>"), (2, "http://h/2", "<p>same</p>"), (2, "http://h/2", "<p>same</p>"), (1, "http://h/1", "<p>same</p>")]
