torch_on_time: parse each payload once to check it and read its fields

Symptom: torch_on_time spends most of its CPU time parsing payloads before any torch time is counted.
Evidence: On 0.04 GB, the stage that strips and reads payloads took 25 of 34 JVM CPU seconds. Its plan has six JSON calls per message to strip the content and four more to read the command.
Fix: One from_json call on the payload in array brackets now proves that it is a single object and gives its fields; a second parse is left for texts with a closing bracket. The search for numbers and characters that need care is skipped for payloads that hold only strings.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 819 -> 660 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 38 -> 24 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 3837 -> 2757 s, shuffle 7.73 -> 7.73 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.48 GB, longest task 44 -> 25 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 842 -> 647 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 38 -> 23 s, peak JVM execution memory of a task 404 -> 404 MB.

@@ -5,18 +5,18 @@ NaN, keeps the last of repeated keys and, like ``parse_json``, ignores text
 after the first value.  A payload counts as a JSON object here only when it is
 exactly one strict JSON object with no repeated key:
 
-* ``from_json`` with single quotes and NaN switched off rejects non-standard
-  tokens, and distinct ``json_object_keys`` reject repeated top-level keys
-  (skipped where a job lets the last of repeated keys win);
-* wrapping the text as ``[v]`` and ``[v,0]`` and asking ``json_array_length``
-  for 1 and 2 elements proves nothing follows the first value (a stray ``]``
-  ends the wrapped array early, a stray ``,`` adds elements, anything else is
-  a syntax error);
-* the first non-blank character is ``{``.
-
-Field values then come from ``from_json(..., map<string,string>)``, which
-returns strings as themselves, numbers and booleans as text as written, JSON null as
-null and nested objects or arrays as compact JSON text with their key order.
+* the first non-blank character is ``{``;
+* ``from_json`` with single quotes and NaN switched off reads ``[v]`` as an
+  array of one map, which rejects non-standard tokens and anything that follows
+  the object (a stray ``,`` adds elements, other text is a syntax error);
+* only a stray ``]`` can end that array early, so texts with a ``]`` must also
+  give ``[v,0]`` two elements;
+* the map keeps repeated keys, which are rejected (unless a job lets the last of
+  them win).
+
+The same map has the field values, so a payload is parsed once: strings as
+themselves, numbers and booleans as text as written, JSON null as null and
+nested objects or arrays as compact JSON text with their key order.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 # Numbers that the parser would print differently: 1.50, 1e5, -0.
 _ODD_NUMBER = r"-0|[0-9][.eE]"
+# Before every value that is a number, an object or an array.
+_UNQUOTED = r":[ \t\n\r]*[-0-9{\[]"
 # The next number outside of any string, after whatever stands before it.
 _NUMBER = r'\G((?:[^"\-0-9]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
 # U+0001 marks numbers turned into strings ("\u0001n1.50"); its own occurrences become "\u0001s".
@@ -110,32 +112,22 @@ def bind(value: Column, fn) -> Column:
     return F.transform(F.array(value), fn)[0]
 
 
-def _field_map(value: Column) -> Column:
-    """The field map with all values as written.
+def _object_map(value: Column, allow_duplicate_keys: bool = False) -> Column:
+    """Top-level fields as Spark parses them; null unless ``value`` is exactly one strict JSON object."""
+    objects = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<{JSON_MAP}>", STRICT)
+    two = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2
 
-    Only payloads with a number that would be printed differently, or a character
-    outside the Basic Multilingual Plane (raw or as an escaped surrogate), can
-    need the fix, so the per-entry pass runs for those alone.
-    """
-    odd = value.rlike(_ODD_NUMBER + r"|[\x{10000}-\x{10FFFF}]|\\u[dD][89abAB]")
-    fixed = bind(_strict_map(mark_strings(value)), lambda kinds: F.map_from_entries(F.transform(
-        F.map_entries(_strict_map(keep_numbers(value))), lambda e: bind(
-            F.replace(e["key"], F.lit("\x01s"), F.lit("\x01")),
-            lambda key: F.struct(key.alias("key"), as_written(e["value"], F.try_element_at(kinds, F.concat(F.lit("\x01"), key))).alias("value"))))))
-    return F.when(odd, fixed).otherwise(_strict_map(value))
+    def only(found: Column) -> Column:
+        keys = F.map_keys(found[0])
+        one = F.size(found) == 1
+        return F.when(one if allow_duplicate_keys else one & (F.size(F.array_distinct(keys)) == F.size(keys)), found[0])
+
+    return F.when(value.rlike(r"^[ \t\n\r]*\{") & (~value.contains("]") | two), bind(objects, only))
 
 
 def is_json_object(value: Column, allow_duplicate_keys: bool = False) -> Column:
     """True when ``value`` is exactly one strict JSON object; false otherwise (also for null)."""
-    wrapped_one = F.json_array_length(F.concat(F.lit("["), value, F.lit("]")))
-    wrapped_two = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]")))
-    ok = (value.rlike(r"^[ \t\n\r]*\{")
-          & (wrapped_one == 1) & (wrapped_two == 2)
-          & _strict_map(value).isNotNull())
-    if not allow_duplicate_keys:
-        keys = F.json_object_keys(value)
-        ok = ok & (F.size(F.array_distinct(keys)) == F.size(keys))
-    return F.coalesce(ok, F.lit(False))
+    return _object_map(value, allow_duplicate_keys).isNotNull()
 
 
 def json_fields(value: Column) -> Column:
@@ -143,7 +135,15 @@ def json_fields(value: Column) -> Column:
 
     Null unless the payload is exactly one strict JSON object without repeated keys.
     """
-    return F.when(is_json_object(value), _field_map(value))
+    # Only numbers that would be printed differently, nested characters outside the Basic
+    # Multilingual Plane (raw or as an escaped surrogate) and U+0001 need the pass per entry.
+    # Most payloads have strings alone, which the first two tests tell cheaply.
+    odd = (value.rlike(_UNQUOTED) | value.contains(r"\u0001")) & value.rlike(_ODD_NUMBER + r"|[\x{10000}-\x{10FFFF}]|\\u[dD][89abAB]")
+    fixed = bind(_strict_map(mark_strings(value)), lambda kinds: F.map_from_entries(F.transform(
+        F.map_entries(_strict_map(keep_numbers(value))), lambda e: bind(
+            F.replace(e["key"], F.lit("\x01s"), F.lit("\x01")),
+            lambda key: F.struct(key.alias("key"), as_written(e["value"], F.try_element_at(kinds, F.concat(F.lit("\x01"), key))).alias("value"))))))
+    return F.when(odd, F.when(is_json_object(value), fixed)).otherwise(_object_map(value))
 
 
 def object_struct(value: Column, names, allow_duplicate_keys: bool = True) -> Column:

@@ -68,3 +68,14 @@ def test_envelopes_need_real_objects(spark):
     rows = {r.i: r for r in envelopes.unwrap(df).collect()}
     assert [rows[i].error for i in range(4)] == [None, "not_envelope", "not_envelope", "not_envelope"]
     assert (rows[0].content, rows[0].battery) == ('{"t":"😀","n":1}', 80)
+
+
+def test_one_parse_checks_a_payload_and_gives_its_fields(spark):
+    # made-up payloads, some of them deliberately broken
+    found = {'{"a":"x]","b":null}': {"a": "x]", "b": None}, ' {"a":{"b":[1]}} ': {"a": '{"b":[1]}'}, "{}": {}, '{"a":"12:30 -0"}': {"a": "12:30 -0"},
+             '{"a":1}]': None, '{"a":1},0]': None, '{"a":1},': None, '{"a":1} {}': None, '[{"a":1}]': None, '{"a":1,"a":2}': None, "": None, None: None}
+    df = spark.createDataFrame([(v,) for v in found], "value string")
+    fields = df.select("value", jf.json_fields(F.col("value")).alias("f"), jf.is_json_object(F.col("value"), True).alias("one"))
+    assert {r.value: r.f for r in fields.collect()} == found
+    assert {r.value for r in fields.collect() if r.one} == {v for v, f in found.items() if f is not None} | {'{"a":1,"a":2}'}
+    assert "jsonObjectKeys" not in fields._jdf.queryExecution().optimizedPlan().toString()
