device_state_stream: take a command's fields from the parse that checks it

Symptom: device_state_stream spends most of its CPU time reading the source and light of commands, not keeping state.
Evidence: On 0.04 GB, the stage that removes copies and reads commands took 21 of 24 JVM CPU seconds. object_struct parsed each payload once to check it and again to take its fields.
Fix: object_struct looks the fields up in the map that the check has already parsed. Only payloads with unusual numbers, nested characters or marks are parsed again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 738 -> 698 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3388 -> 2266 s, shuffle 4.99 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.48 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 139 -> 139 MB; with hot keys, at 1 GB of input CPU 820 -> 605 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -37,6 +37,8 @@ _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 # Numbers that the parser would print differently: 1.50, 1e5, -0.
 _ODD_NUMBER = r"-0|[0-9][.eE]"
+# These, and characters outside the Basic Multilingual Plane, raw or as an escaped surrogate.
+_ODD = _ODD_NUMBER + r"|[\x{10000}-\x{10FFFF}]|\\u[dD][89abAB]"
 # Before every value that is a number, an object or an array.
 _UNQUOTED = r":[ \t\n\r]*[-0-9{\[]"
 # The next number outside of any string, after whatever stands before it.
@@ -138,7 +140,7 @@ def json_fields(value: Column) -> Column:
     # Only numbers that would be printed differently, nested characters outside the Basic
     # Multilingual Plane (raw or as an escaped surrogate) and U+0001 need the pass per entry.
     # Most payloads have strings alone, which the first two tests tell cheaply.
-    odd = (value.rlike(_UNQUOTED) | value.contains(r"\u0001")) & value.rlike(_ODD_NUMBER + r"|[\x{10000}-\x{10FFFF}]|\\u[dD][89abAB]")
+    odd = (value.rlike(_UNQUOTED) | value.contains(r"\u0001")) & value.rlike(_ODD)
     fixed = bind(_strict_map(mark_strings(value)), lambda kinds: F.map_from_entries(F.transform(
         F.map_entries(_strict_map(keep_numbers(value))), lambda e: bind(
             F.replace(e["key"], F.lit("\x01s"), F.lit("\x01")),
@@ -156,7 +158,14 @@ def object_struct(value: Column, names, allow_duplicate_keys: bool = True) -> Co
     kinds = F.from_json(mark_strings(value), marked_struct({n: T.StringType() for n in names}), STRICT)
     fixed = bind(F.from_json(keep_numbers(value), schema, STRICT),
                  lambda parsed: F.struct(*[as_written(parsed[n], kinds[f"\x01{n}"]).alias(n) for n in names]))
-    return F.when(is_json_object(value, allow_duplicate_keys), fixed)
+
+    def last(fields: Column, name: str) -> Column:
+        return F.try_element_at(F.filter(F.map_entries(fields), lambda e: e["key"] == F.lit(name)), F.lit(-1))["value"].alias(name)
+
+    plain = bind(_object_map(value, allow_duplicate_keys), lambda fields: F.when(
+        fields.isNotNull(), F.struct(*[last(fields, n) for n in names])))
+    marked = value.contains(r"\u0001") | value.rlike(_UNQUOTED) & value.rlike(_ODD)
+    return F.when(marked, F.when(is_json_object(value, allow_duplicate_keys), fixed)).otherwise(plain)
 
 
 def object_has_key(value: Column, name: str) -> Column:

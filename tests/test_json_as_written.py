@@ -79,3 +79,14 @@ def test_one_parse_checks_a_payload_and_gives_its_fields(spark):
     assert {r.value: r.f for r in fields.collect()} == found
     assert {r.value for r in fields.collect() if r.one} == {v for v, f in found.items() if f is not None} | {'{"a":1,"a":2}'}
     assert "jsonObjectKeys" not in fields._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_struct_fields_come_from_the_parse_that_checks_the_payload(spark):
+    # made-up payloads, some of them deliberately broken
+    found = {'{"light":"on","source":"Web","light":"off"}': ("off", "Web"), '{"light":"on","light":null}': (None, None), '{"Light":"on"}': (None, None), "{}": (None, None),
+             '{"light":"\\u0001s","source":"x"}': ("\x01", "x"), '{"light":{"a":1.50},"source":-0}': ('{"a":1.50}', "-0"), '{"light":"on"}]': None, "": None, None: None}
+    df = spark.createDataFrame([(v,) for v in found], "value string")
+    fields = df.select("value", jf.object_struct(F.col("value"), ["light", "source"]).alias("s"))
+    assert {r.value: r.s and tuple(r.s) for r in fields.collect()} == found
+    usual = fields._jdf.queryExecution().optimizedPlan().toString().rpartition("ELSE")[2]
+    assert usual.count("from_json(") == 1
