@@ -53,7 +53,7 @@ def delivery_report(sent: DataFrame, receipts: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(~is_sent, F.col("receipts"))), F.lit(0)).cast("long").alias("unexpected"))
     lat = (joined.where(is_sent & F.col("receipts").isNotNull())
            .select("topic", millis_between(F.col("first_received_at"), F.col("timestamp")).alias("latency_ms")))
-    pct = exact_percentiles(lat, ["topic"], "latency_ms", {"p50_ms": 0.5, "p99_ms": 0.99}, materialize=False)
+    pct = exact_percentiles(lat, ["topic"], "latency_ms", {"p50_ms": 0.5, "p99_ms": 0.99}, materialize=False, fixed_groups=True)
     pct = pct.select(F.col("topic").alias("_pt"), "p50_ms", "p99_ms")
     return (counts.join(pct, counts.topic.eqNullSafe(pct._pt), "left")
             .select("topic", "sent", "received", "lost", "duplicated", "unexpected", "p50_ms", "p99_ms"))

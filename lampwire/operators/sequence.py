@@ -25,6 +25,8 @@ one value of it (such a run stays in one piece).
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -187,22 +189,29 @@ def running_scan(df: DataFrame, keys: list[str], order: list[str],
 
 def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
                       percentiles: dict[str, float], rows_per_piece: int | None = None,
-                      materialize: bool | None = None) -> DataFrame:
+                      materialize: bool | None = None, fixed_groups: bool = False) -> DataFrame:
     """Exact percentiles with linear interpolation between closest ranks, per group.
 
     Position ``p * (count - 1)`` in ascending order, interpolated between the
     neighbouring ranks.  Ranks come from ``running_scan``, so no group is
     gathered into a single task; only the rows at the target ranks survive
-    to the final aggregate.  Null values are ignored.
+    to the final aggregate.  Null values are ignored.  With ``fixed_groups``,
+    for groups whose number does not grow with the data (such as the router's topics), their
+    sizes are read first and stand in the plan, so the ranked rows are not shuffled again to meet them.
     """
     vals = materialized(df.where(F.col(value_col).isNotNull()).select(*group_cols, value_col), materialize)
     ranked = running_scan(vals, group_cols, [value_col], seq_col="_rank", rows_per_piece=rows_per_piece,
                           materialize=False)
     counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
-    renamed = counts.select(*[F.col(g).alias(f"_g_{g}") for g in group_cols], "_cnt")
-    # one row per group: adaptive execution broadcasts it when small and
-    # splits skewed partitions of the ranked side otherwise
-    with_n = ranked.join(renamed, _null_safe_on(group_cols, "_g_"), "inner").drop(*[f"_g_{g}" for g in group_cols])
+    if fixed_groups:
+        sizes = [F.when(reduce(and_, [F.col(g).eqNullSafe(F.lit(row[g])) for g in group_cols]), F.lit(row["_cnt"]))
+                 for row in counts.collect()]
+        with_n = ranked.withColumn("_cnt", F.coalesce(*sizes, F.lit(None).cast("long")))
+    else:
+        renamed = counts.select(*[F.col(g).alias(f"_g_{g}") for g in group_cols], "_cnt")
+        # one row per group: adaptive execution broadcasts it when small and
+        # splits skewed partitions of the ranked side otherwise
+        with_n = ranked.join(renamed, _null_safe_on(group_cols, "_g_"), "inner").drop(*[f"_g_{g}" for g in group_cols])
 
     def position(p):
         return F.lit(float(p)) * (F.col("_cnt") - 1)
@@ -221,7 +230,12 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
     for name, p in percentiles.items():
         aggs.append(F.max(F.when(F.col("_rank") == lo_rank(p), value)).alias(f"_lo_{name}"))
         aggs.append(F.max(F.when(F.col("_rank") == hi_rank(p), value)).alias(f"_hi_{name}"))
-    out = with_n.where(needed).groupBy(*group_cols).agg(*aggs)
+    found = with_n.where(needed)
+    if fixed_groups:
+        # two rows per percentile and group at most: summing them up elsewhere
+        # keeps the aggregate's memory out of the tasks that sort for the ranks
+        found = found.repartition(1)
+    out = found.groupBy(*group_cols).agg(*aggs)
     cols = [*group_cols, F.col("_cnt").alias("count")]
     for name, p in percentiles.items():
         frac = position(p) - F.floor(position(p))

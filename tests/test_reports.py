@@ -3,7 +3,7 @@
 import datetime as dt
 
 from lampwire import schemas
-from lampwire.operators import commands
+from lampwire.operators import commands, delivery
 from lampwire.plans import ops
 
 
@@ -29,3 +29,24 @@ def test_audit_has_a_row_for_silent_stages(spark, tmp_path):
     assert got == {schemas.SCAN_TOPIC: (0, 0), schemas.SOURCE_DB_TOPIC: (0, 0), schemas.SAVE_TOPIC: (1, 0),
                    schemas.SOURCE_LIGHT_TOPIC: (1, 0), schemas.LIGHT_TOPIC: (1, 0), "archive": (1, 0),
                    "bridge_out": (1, 0), "bridge_in": (0, 0)}
+
+
+def test_delivery_report_shuffles_ranked_latencies_once(spark):
+    """No join follows the ranks but the last one, of a row per topic."""
+    at = dt.datetime(2024, 3, 1)
+    sent = spark.createDataFrame([("a:0:1", "a", at), ("a:0:2", "a", at), ("a:0:3", "a", at), ("b:0:1", "b", at)],
+                                 "msg_id string, entry_topic string, timestamp timestamp_ntz")
+    got = [("a:0:1", 10), ("a:0:1", 90), ("a:0:2", 20), ("x", 5), ("x", 6)]
+    receipts = spark.createDataFrame([(m, at + dt.timedelta(milliseconds=ms)) for m, ms in got], "msg_id string, received_at timestamp_ntz")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = delivery.delivery_report(sent, receipts)
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        rows = {tuple(r) for r in report.collect()}
+        silent = {tuple(r) for r in delivery.delivery_report(sent, receipts.limit(0)).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert rows == {("a", 3, 2, 1, 1, 0, 15.0, 19.9), ("b", 1, 0, 1, 0, 0, None, None), (None, 0, 0, 0, 0, 2, None, None)}
+    assert plan.count("SortMergeJoin") == 1
+    assert silent == {("a", 3, 0, 3, 0, 0, None, None), ("b", 1, 0, 1, 0, 0, None, None)}
